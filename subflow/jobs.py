@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import gold, silver
+from subflow.operators import gold, kpis, rules, silver
 from subflow.session import output_root
 from subflow.sources import read_catalog, read_raw, write_table
 
@@ -111,3 +111,107 @@ def email_churn_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(
         spark, folder, "gold", "email_churn_correlation", gold.email_churn_correlation(quartiles)
     )
+
+
+def _gold_frames(src: Inputs) -> dict[str, DataFrame]:
+    subs, emails, tx = src.subscribers, src.emails, src.transactions
+    quartiles = gold.engagement_quartiles(subs, gold.email_stats(emails))
+    return {
+        "mrr": gold.mrr_monthly(tx, subs),
+        "churn": gold.churn_by_segment(subs),
+        "ltv": gold.ltv_by_channel(subs, gold.subscriber_ltv(tx)),
+        "corr": gold.email_churn_correlation(quartiles),
+    }
+
+
+# --- KPIs -----------------------------------------------------------------
+
+def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriber rows per value segment."""
+    return kpis.segment_distribution(Inputs(spark, folder).subscribers)
+
+
+def avg_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean engagement score of all e-mails."""
+    return kpis.avg_engagement(Inputs(spark, folder).emails)
+
+
+def payment_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed share of all payment attempts."""
+    return kpis.payment_failure_rate(Inputs(spark, folder).transactions)
+
+
+def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Total cash collected, from the monthly revenue table."""
+    src = Inputs(spark, folder)
+    return kpis.total_revenue(gold.mrr_monthly(src.transactions, src.subscribers))
+
+
+def latest_month_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest month and its revenue."""
+    src = Inputs(spark, folder)
+    return kpis.latest_month_mrr(gold.mrr_monthly(src.transactions, src.subscribers))
+
+
+def global_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn of the whole converted base."""
+    return kpis.global_churn(gold.churn_by_segment(Inputs(spark, folder).subscribers))
+
+
+def best_ltv_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel with the highest mean lifetime value."""
+    src = Inputs(spark, folder)
+    return kpis.best_ltv_channel(gold.ltv_by_channel(src.subscribers, gold.subscriber_ltv(src.transactions)))
+
+
+def engagement_churn_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn gap between the lowest and highest open-rate quartiles."""
+    src = Inputs(spark, folder)
+    quartiles = gold.engagement_quartiles(src.subscribers, gold.email_stats(src.emails))
+    return kpis.engagement_churn_gap(gold.email_churn_correlation(quartiles))
+
+
+def top_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """The three partner names with the most collected revenue."""
+    src = Inputs(spark, folder)
+    return kpis.top_partners(gold.mrr_monthly(src.transactions, src.subscribers), 3)
+
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row KPI report built from this run's gold tables."""
+    g = _gold_frames(Inputs(spark, folder))
+    return kpis.executive_summary(g["mrr"], g["churn"], g["ltv"], g["corr"])
+
+
+# --- rules ----------------------------------------------------------------
+
+def enrich_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog partner name, plan price and billing period per subscriber row."""
+    src = Inputs(spark, folder)
+    return rules.enrich_catalog(src.subscribers, src.catalog("partners"), src.catalog("plan_catalog"))
+
+
+def lifecycle_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifecycle and contact window per subscriber row."""
+    return rules.lifecycle_status(Inputs(spark, folder).subscribers, AS_OF)
+
+
+def churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-based churn risk of converted subscribers."""
+    return rules.churn_risk(Inputs(spark, folder).subscribers, AS_OF)
+
+
+def billing_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected charge dates of converted subscribers."""
+    return rules.billing_schedule(Inputs(spark, folder).subscribers, AS_OF)
+
+
+def retry_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned retries of failed first attempts."""
+    return rules.retry_schedule(Inputs(spark, folder).transactions)
+
+
+def status_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw status counts, attempts and strictly successful amount."""
+    src = Inputs(spark, folder)
+    return rules.status_profile(src.raw("subscribers_raw"), src.raw("transactions_raw"))

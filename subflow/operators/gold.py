@@ -187,68 +187,67 @@ def email_churn_correlation(quartiles: DataFrame, labels: dict[int, str] | None
     )
 
 
-# --- Statements of the same tables in DuckDB SQL over the raw views.
+# --- The same tables as DuckDB SQL over the raw views.  Each ``*_CTE``
+# appends one named table to ``SILVER_CTES``; the ``*_SQL`` constants are
+# complete statements.
 
-MRR_MONTHLY_SQL = SILVER_CTES + f"""
+MRR_CTE = f"""
 , names AS (SELECT DISTINCT subscriber_id, partner_name FROM silver_subscribers)
-SELECT CAST(date_trunc('month', t.transaction_date) AS DATE) AS month, t.partner_id,
-  max(n.partner_name) AS partner_name,
-  CAST(count(DISTINCT t.subscriber_id) AS BIGINT) AS active_subscribers,
-  {sql_money_sum('t.revenue')} AS mrr,
-  {sql_round(sql_money_sum('t.revenue') + ' / count(DISTINCT t.subscriber_id)', 2)} AS arpu
-FROM silver_transactions t LEFT JOIN names n ON t.subscriber_id = n.subscriber_id
-WHERE t.revenue > 0
-GROUP BY 1, 2"""
-
-CHURN_BY_SEGMENT_SQL = SILVER_CTES + f"""
-SELECT segment, plan_type, CAST(count(*) AS BIGINT) AS total_subscribers,
-  CAST(count(*) FILTER (WHERE status = 'churned') AS BIGINT) AS churned_count,
-  {sql_pct("count(*) FILTER (WHERE status = 'churned')", 'count(*)')} AS churn_rate_pct,
-  {sql_round(sql_money_avg('monthly_amount'), 2)} AS avg_monthly_amount
-FROM silver_subscribers WHERE is_converted GROUP BY 1, 2"""
-
-SUBSCRIBER_LTV_SQL = SILVER_CTES + f"""
-SELECT subscriber_id, {sql_money_sum('revenue')} AS lifetime_revenue
-FROM silver_transactions GROUP BY 1"""
-
-_LTV_CTE = f"""
-, ltv AS (SELECT subscriber_id, {sql_money_sum('revenue')} AS lifetime_revenue FROM silver_transactions GROUP BY 1)
-, joined AS (
-  SELECT s.subscriber_id, s.acquisition_channel, l.lifetime_revenue
-  FROM silver_subscribers s JOIN ltv l ON s.subscriber_id = l.subscriber_id
-  WHERE s.is_converted)"""
+, gold_mrr_monthly AS (
+  SELECT CAST(date_trunc('month', t.transaction_date) AS DATE) AS month, t.partner_id,
+    max(n.partner_name) AS partner_name,
+    CAST(count(DISTINCT t.subscriber_id) AS BIGINT) AS active_subscribers,
+    {sql_money_sum('t.revenue')} AS mrr,
+    {sql_round(sql_money_sum('t.revenue') + ' / count(DISTINCT t.subscriber_id)', 2)} AS arpu
+  FROM silver_transactions t LEFT JOIN names n ON t.subscriber_id = n.subscriber_id
+  WHERE t.revenue > 0
+  GROUP BY 1, 2)"""
+
+CHURN_CTE = f"""
+, gold_churn_by_segment AS (
+  SELECT segment, plan_type, CAST(count(*) AS BIGINT) AS total_subscribers,
+    CAST(count(*) FILTER (WHERE status = 'churned') AS BIGINT) AS churned_count,
+    {sql_pct("count(*) FILTER (WHERE status = 'churned')", 'count(*)')} AS churn_rate_pct,
+    {sql_round(sql_money_avg('monthly_amount'), 2)} AS avg_monthly_amount
+  FROM silver_subscribers WHERE is_converted GROUP BY 1, 2)"""
 
-LTV_BY_CHANNEL_SQL = SILVER_CTES + _LTV_CTE + f"""
-SELECT acquisition_channel, CAST(count(DISTINCT subscriber_id) AS BIGINT) AS subscribers,
-  {sql_round(sql_money_avg('lifetime_revenue'), 2)} AS avg_ltv,
-  {sql_round('CAST(median(CAST(lifetime_revenue AS DECIMAL(38,10))) AS DOUBLE)', 2)} AS median_ltv,
-  {sql_round('max(lifetime_revenue)', 2)} AS max_ltv,
-  {sql_round('min(lifetime_revenue)', 2)} AS min_ltv
-FROM joined GROUP BY 1"""
+SUBSCRIBER_LTV_CTE = f"""
+, subscriber_ltv AS (
+  SELECT subscriber_id, {sql_money_sum('revenue')} AS lifetime_revenue
+  FROM silver_transactions GROUP BY 1)"""
 
-_EMAIL_STATS_CTE = f"""
-, stats AS (
+LTV_CHANNEL_CTE = SUBSCRIBER_LTV_CTE + f"""
+, ltv_joined AS (
+  SELECT s.subscriber_id, s.acquisition_channel, l.lifetime_revenue
+  FROM silver_subscribers s JOIN subscriber_ltv l ON s.subscriber_id = l.subscriber_id
+  WHERE s.is_converted)
+, gold_ltv_by_channel AS (
+  SELECT acquisition_channel, CAST(count(DISTINCT subscriber_id) AS BIGINT) AS subscribers,
+    {sql_round(sql_money_avg('lifetime_revenue'), 2)} AS avg_ltv,
+    {sql_round('CAST(median(CAST(lifetime_revenue AS DECIMAL(38,10))) AS DOUBLE)', 2)} AS median_ltv,
+    {sql_round('max(lifetime_revenue)', 2)} AS max_ltv,
+    {sql_round('min(lifetime_revenue)', 2)} AS min_ltv
+  FROM ltv_joined GROUP BY 1)"""
+
+EMAIL_STATS_CTE = f"""
+, email_stats AS (
   SELECT subscriber_id, CAST(count(*) AS BIGINT) AS emails_received,
     {sql_round('avg(CAST(opened AS INTEGER))', 4)} AS open_rate,
     {sql_round('avg(CAST(clicked AS INTEGER))', 4)} AS click_rate,
     {sql_round('avg(engagement_score)', 4)} AS avg_engagement_score
   FROM silver_email_events GROUP BY 1)"""
 
-EMAIL_STATS_SQL = SILVER_CTES + _EMAIL_STATS_CTE + "\nSELECT * FROM stats"
-
-_QUARTILES_CTE = _EMAIL_STATS_CTE + """
-, quartiles AS (
+QUARTILES_CTE = EMAIL_STATS_CTE + """
+, engagement_quartiles AS (
   SELECT s.subscriber_id, s.status, s.segment, s.plan_type, e.open_rate, e.click_rate,
     e.avg_engagement_score, e.emails_received,
     CAST(ntile(4) OVER (ORDER BY e.open_rate ASC NULLS LAST, s.subscriber_id ASC NULLS LAST) AS BIGINT)
       AS open_rate_quartile
-  FROM silver_subscribers s JOIN stats e ON s.subscriber_id = e.subscriber_id
+  FROM silver_subscribers s JOIN email_stats e ON s.subscriber_id = e.subscriber_id
   WHERE s.is_converted)"""
 
-ENGAGEMENT_QUARTILES_SQL = SILVER_CTES + _QUARTILES_CTE + "\nSELECT * FROM quartiles"
-
-_CORRELATION_CTE = _QUARTILES_CTE + f"""
-, corr AS (
+CORRELATION_CTE = QUARTILES_CTE + f"""
+, gold_email_churn_correlation AS (
   SELECT open_rate_quartile,
     CASE open_rate_quartile WHEN 1 THEN '{ENGAGEMENT_TIERS[1]}' WHEN 2 THEN '{ENGAGEMENT_TIERS[2]}'
       WHEN 3 THEN '{ENGAGEMENT_TIERS[3]}' WHEN 4 THEN '{ENGAGEMENT_TIERS[4]}' END AS engagement_tier,
@@ -259,6 +258,14 @@ _CORRELATION_CTE = _QUARTILES_CTE + f"""
     {sql_round('avg(emails_received)', 1)} AS avg_emails_received,
     CAST(count(*) FILTER (WHERE status = 'churned') AS BIGINT) AS churned_count,
     {sql_pct("count(*) FILTER (WHERE status = 'churned')", 'count(*)')} AS churn_rate_pct
-  FROM quartiles GROUP BY 1)"""
+  FROM engagement_quartiles GROUP BY 1)"""
+
+GOLD_CTES = SILVER_CTES + MRR_CTE + CHURN_CTE + LTV_CHANNEL_CTE + CORRELATION_CTE
 
-EMAIL_CHURN_CORRELATION_SQL = SILVER_CTES + _CORRELATION_CTE + "\nSELECT * FROM corr"
+MRR_MONTHLY_SQL = SILVER_CTES + MRR_CTE + "\nSELECT * FROM gold_mrr_monthly"
+CHURN_BY_SEGMENT_SQL = SILVER_CTES + CHURN_CTE + "\nSELECT * FROM gold_churn_by_segment"
+SUBSCRIBER_LTV_SQL = SILVER_CTES + SUBSCRIBER_LTV_CTE + "\nSELECT * FROM subscriber_ltv"
+LTV_BY_CHANNEL_SQL = SILVER_CTES + LTV_CHANNEL_CTE + "\nSELECT * FROM gold_ltv_by_channel"
+EMAIL_STATS_SQL = SILVER_CTES + EMAIL_STATS_CTE + "\nSELECT * FROM email_stats"
+ENGAGEMENT_QUARTILES_SQL = SILVER_CTES + QUARTILES_CTE + "\nSELECT * FROM engagement_quartiles"
+EMAIL_CHURN_CORRELATION_SQL = SILVER_CTES + CORRELATION_CTE + "\nSELECT * FROM gold_email_churn_correlation"
