@@ -8,10 +8,11 @@ and return what was written, read back from storage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import gold, kpis, rules, silver
+from subflow.operators import current, gold, kpis, lifecycle, rules, silver
 from subflow.session import output_root
 from subflow.sources import read_catalog, read_raw, write_table
 
@@ -38,6 +39,11 @@ class Inputs:
     def emails(self) -> DataFrame:
         return silver.clean_email_events(self.raw("email_events_raw"), self.ingested_at)
 
+    @property
+    def current(self) -> DataFrame:
+        """Latest exported state of each subscriber."""
+        return current.subscriber_upsert(self.raw("subscribers_raw"))
+
     @property
     def transactions(self) -> DataFrame:
         return silver.clean_transactions(self.raw("transactions_raw"), self.ingested_at)
@@ -215,3 +221,82 @@ def status_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Raw status counts, attempts and strictly successful amount."""
     src = Inputs(spark, folder)
     return rules.status_profile(src.raw("subscribers_raw"), src.raw("transactions_raw"))
+
+
+# --- current subscriber state and base analytics ---------------------------
+
+def subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-state subscriber table keyed by subscriber_id.
+
+    The exports are merged into the table already published for this input
+    (if any), so replaying the same exports leaves it unchanged.
+    """
+    src = Inputs(spark, folder)
+    path = f"{output_root(spark, folder)}/silver/current_subscribers"
+    incoming = current.subscriber_states(src.raw("subscribers_raw"))
+    try:
+        existing = spark.read.parquet(path)
+        merged = current.merge_states(existing, incoming).checkpoint(eager=True)
+    except AnalysisException:
+        merged = current.latest_state(incoming)
+    write_table(merged, path)
+    return spark.read.parquet(path)
+
+
+def churn_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Churned subscribers per plan and stated reason."""
+    return lifecycle.churn_reason_mix(Inputs(spark, folder).current)
+
+
+def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn of converted subscribers per country."""
+    return lifecycle.churn_by_country(Inputs(spark, folder).current)
+
+
+def conversion_lag_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from first contact to conversion per channel."""
+    return lifecycle.conversion_lag_by_channel(Inputs(spark, folder).current)
+
+
+def active_base_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly conversions, churns and active base per partner."""
+    return lifecycle.active_base_monthly(Inputs(spark, folder).current, AS_OF)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of monthly conversion cohorts."""
+    return lifecycle.cohort_retention(Inputs(spark, folder).current, AS_OF)
+
+
+def retention_curve_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Kaplan-Meier survival per plan at fixed tenures."""
+    return lifecycle.retention_curve_by_plan(Inputs(spark, folder).current, AS_OF)
+
+
+def ltv_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime revenue per conversion month."""
+    src = Inputs(spark, folder)
+    return lifecycle.ltv_by_cohort(src.current, gold.subscriber_ltv(src.transactions))
+
+
+def engagement_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail engagement per lifecycle stage."""
+    src = Inputs(spark, folder)
+    return lifecycle.engagement_by_status(src.current, gold.email_stats(src.emails))
+
+
+def revenue_at_risk_by_partner(spark: SparkSession, folder: str) -> DataFrame:
+    """Active base and risk-weighted revenue per partner."""
+    return lifecycle.revenue_at_risk_by_partner(Inputs(spark, folder).current, AS_OF)
+
+
+def channel_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion, churn and lifetime value per acquisition channel."""
+    src = Inputs(spark, folder)
+    return lifecycle.channel_scorecard(src.current, gold.subscriber_ltv(src.transactions))
+
+
+def partner_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Base, churn, revenue, failures and opens per catalog partner."""
+    src = Inputs(spark, folder)
+    return lifecycle.partner_scorecard(src.catalog("partners"), src.current, src.transactions, src.emails)

@@ -99,20 +99,28 @@ def monthly_hazard(plan: Column, channel: Column, country: Column) -> Column:
     return base * ch * co
 
 
-def churn_risk(subs: DataFrame, as_of: date = AS_OF, cap: float = RISK_CAP) -> DataFrame:
-    """Cumulative churn risk 1 - (1 - h)^months of converted rows, capped.
+def tenure_months(as_of: date = AS_OF) -> Column:
+    """Fractional months from acquisition to ``as_of``, at least 1."""
+    days = F.datediff(F.lit(as_of), F.col("acquisition_date"))
+    return F.when(days.isNotNull(), F.greatest(F.lit(1.0), days / F.lit(30.0)))
 
-    ``months`` is the fractional tenure since acquisition, at least 1.
-    """
+
+def risk_expr(as_of: date = AS_OF, cap: float = RISK_CAP) -> Column:
+    """1 - (1 - h)^months, capped at ``cap`` and rounded to 6 decimals."""
+    h = monthly_hazard(F.col("plan_type"), F.col("acquisition_channel"), F.col("country"))
+    risk = F.least(F.lit(1.0) - F.pow(F.lit(1.0) - h, tenure_months(as_of)), F.lit(cap))
+    return round_half_away(risk, 6)
+
+
+def churn_risk(subs: DataFrame, as_of: date = AS_OF, cap: float = RISK_CAP) -> DataFrame:
+    """Cumulative churn risk of converted rows from plan, channel, country
+    and tenure."""
     h = monthly_hazard(F.col("plan_type"), F.col("acquisition_channel"), F.col("country"))
-    days = F.datediff(F.lit(as_of), F.col("acquisition_date"))
-    months = F.when(days.isNotNull(), F.greatest(F.lit(1.0), days / F.lit(30.0)))
-    risk = F.least(F.lit(1.0) - F.pow(F.lit(1.0) - h, months), F.lit(cap))
     return subs.where(F.col("is_converted")).select(
         "subscriber_id",
         h.alias("monthly_hazard"),
-        months.alias("months"),
-        round_half_away(risk, 6).alias("churn_risk"),
+        tenure_months(as_of).alias("months"),
+        risk_expr(as_of, cap).alias("churn_risk"),
     )
 
 
@@ -214,6 +222,8 @@ _MONTHS_SQL = (
     f"greatest(CAST(1.0 AS DOUBLE), datediff('day', acquisition_date, {_AS_OF_SQL}) / CAST(30.0 AS DOUBLE)) END"
 )
 
+RISK_SQL = sql_round(f'least(1.0 - pow(1.0 - {_HAZARD_SQL}, {_MONTHS_SQL}), {RISK_CAP!r})', 6)
+
 CHURN_RISK_SQL = SILVER_CTES + f"""
 SELECT subscriber_id, {_HAZARD_SQL} AS monthly_hazard, CAST({_MONTHS_SQL} AS DOUBLE) AS months,
   {sql_round(f'least(1.0 - pow(1.0 - {_HAZARD_SQL}, {_MONTHS_SQL}), {RISK_CAP!r})', 6)} AS churn_risk

@@ -71,6 +71,7 @@ def clean_subscribers(
     ingested_at: str | None = None,
     premium: float = PREMIUM_FROM,
     standard: float = STANDARD_FROM,
+    extra: list | None = None,
 ) -> DataFrame:
     """Typed subscriber rows with value segment and conversion flag.
 
@@ -91,6 +92,7 @@ def clean_subscribers(
         value_segment(amount, premium, standard).alias("segment"),
         (raw_conv.isNotNull() & (raw_conv != F.lit(""))).alias("is_converted"),
         *_stamp(ingested_at),
+        *(extra or []),
     )
 
 
@@ -131,20 +133,29 @@ def clean_transactions(raw: DataFrame, ingested_at: str | None = None) -> DataFr
 
 # --- The same rules as DuckDB SQL over the raw views, used as test oracles.
 
+_AMOUNT_SQL = sql_number("monthly_amount")
+SUBSCRIBER_SELECT_SQL = f"""subscriber_id, partner_id, partner_name, acquisition_channel,
+    {sql_date('acquisition_date')} AS acquisition_date,
+    {sql_date('conversion_date')} AS conversion_date,
+    {sql_date('churn_date')} AS churn_date,
+    plan_type, {_AMOUNT_SQL} AS monthly_amount, status, churn_reason, country,
+    CASE WHEN {_AMOUNT_SQL} >= 30 THEN 'premium' WHEN {_AMOUNT_SQL} >= 15 THEN 'standard' ELSE 'basic' END AS segment,
+    (conversion_date IS NOT NULL AND conversion_date <> '') AS is_converted"""
+
 def silver_sql_ctes(ingested_at: str | None = None) -> str:
     """``WITH`` clause defining silver_subscribers, silver_email_events and
     silver_transactions over the raw views."""
     stamp = f", '{ingested_at}' AS _ingested_at" if ingested_at is not None else ""
-    amt = sql_number("monthly_amount")
     return f"""WITH silver_subscribers AS (
-  SELECT subscriber_id, partner_id, partner_name, acquisition_channel,
-    {sql_date('acquisition_date')} AS acquisition_date,
-    {sql_date('conversion_date')} AS conversion_date,
-    {sql_date('churn_date')} AS churn_date,
-    plan_type, {amt} AS monthly_amount, status, churn_reason, country,
-    CASE WHEN {amt} >= 30 THEN 'premium' WHEN {amt} >= 15 THEN 'standard' ELSE 'basic' END AS segment,
-    (conversion_date IS NOT NULL AND conversion_date <> '') AS is_converted{stamp}
+  SELECT {SUBSCRIBER_SELECT_SQL}{stamp}
+  FROM subscribers_raw
+), subscriber_states AS (
+  SELECT {SUBSCRIBER_SELECT_SQL}, CAST(updated_at AS TIMESTAMP) AS updated_at
   FROM subscribers_raw
+), current_subscribers AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY updated_at DESC) AS _rn
+    FROM subscriber_states) WHERE _rn = 1
 ), silver_email_events AS (
   SELECT event_id, subscriber_id, partner_id, {sql_date('sent_date')} AS sent_date, email_type,
     {sql_flag('opened')} AS opened, {sql_flag('clicked')} AS clicked,
