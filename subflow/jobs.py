@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import current, gold, kpis, lifecycle, rules, silver
+from subflow.operators import current, engagement, gold, kpis, lifecycle, payments, quality, rules, silver
 from subflow.session import output_root
 from subflow.sources import read_catalog, read_raw, write_table
 
@@ -300,3 +300,79 @@ def partner_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Base, churn, revenue, failures and opens per catalog partner."""
     src = Inputs(spark, folder)
     return lifecycle.partner_scorecard(src.catalog("partners"), src.current, src.transactions, src.emails)
+
+
+# --- raw data checks ------------------------------------------------------
+
+def _raws(src: Inputs) -> dict[str, DataFrame]:
+    return {name: src.raw(name) for name in ("subscribers_raw", "email_events_raw", "transactions_raw")}
+
+
+def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, unparseable and non-canonical values per raw column."""
+    return quality.raw_quality_report(_raws(Inputs(spark, folder)))
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, copied and conflicting keys per raw export."""
+    return quality.duplicate_key_report(_raws(Inputs(spark, folder)))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows naming unknown subscribers or partners."""
+    src = Inputs(spark, folder)
+    return quality.orphan_references(_raws(src), src.catalog("partners"))
+
+
+def partner_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner names that differ from the catalog."""
+    src = Inputs(spark, folder)
+    return quality.partner_name_conflicts(src.raw("subscribers_raw"), src.catalog("partners"))
+
+
+def raw_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected, missing and extra columns of each raw export."""
+    return quality.raw_schema_check(spark, _raws(Inputs(spark, folder)))
+
+
+def payments_after_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected payments dated after the payer churned."""
+    src = Inputs(spark, folder)
+    return quality.payments_after_churn(src.transactions, src.subscribers)
+
+
+# --- payments and e-mail ----------------------------------------------------
+
+def failure_rate_by_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate per payment method."""
+    return payments.failure_rate_by_method(Inputs(spark, folder).transactions)
+
+
+def retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed first attempts recovered by a retry within a week, per month."""
+    return payments.retry_recovery(Inputs(spark, folder).transactions)
+
+
+def missed_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected charges with no collected payment within the grace period."""
+    src = Inputs(spark, folder)
+    return payments.missed_charges(rules.billing_schedule(src.subscribers, AS_OF), src.transactions)
+
+
+def billing_vs_collected_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected billing against collected cash per month."""
+    src = Inputs(spark, folder)
+    return payments.billing_vs_collected_monthly(
+        rules.billing_schedule(src.subscribers, AS_OF),
+        gold.mrr_monthly(src.transactions, src.subscribers),
+    )
+
+
+def email_engagement_by_type_month(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail performance per month and type."""
+    return engagement.email_engagement_by_type_month(Inputs(spark, folder).emails)
+
+
+def unsubscribe_rate_by_partner(spark: SparkSession, folder: str) -> DataFrame:
+    """Unsubscribe pressure per sending partner."""
+    return engagement.unsubscribe_rate_by_partner(Inputs(spark, folder).emails)
