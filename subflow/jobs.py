@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import current, engagement, gold, kpis, lifecycle, payments, quality, rules, silver
+from subflow.operators import approx, current, engagement, gold, kpis, lifecycle, models, payments, quality, rules, silver
 from subflow.session import output_root
 from subflow.sources import read_catalog, read_raw, write_table
 
@@ -376,3 +376,38 @@ def email_engagement_by_type_month(spark: SparkSession, folder: str) -> DataFram
 def unsubscribe_rate_by_partner(spark: SparkSession, folder: str) -> DataFrame:
     """Unsubscribe pressure per sending partner."""
     return engagement.unsubscribe_rate_by_partner(Inputs(spark, folder).emails)
+
+
+# --- approximate reports and models ---------------------------------------
+
+def approx_ltv_quantiles_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate lifetime-value quantiles per channel."""
+    src = Inputs(spark, folder)
+    return approx.approx_ltv_quantiles_by_channel(src.subscribers, gold.subscriber_ltv(src.transactions))
+
+
+def approx_monthly_payers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct payers per month and partner."""
+    return approx.approx_monthly_payers(Inputs(spark, folder).transactions)
+
+
+def approx_open_rate_quartile_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate open-rate quartile cut points."""
+    src = Inputs(spark, folder)
+    return approx.approx_open_rate_quartile_cuts(src.subscribers, gold.email_stats(src.emails))
+
+
+def approx_heavy_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Inboxes with at least 1 % of all e-mails."""
+    return approx.heavy_recipients(Inputs(spark, folder).raw("email_events_raw"))
+
+
+def churn_hazard_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Poisson re-estimate of the plan, channel and country hazard factors."""
+    return models.churn_hazard_calibration(Inputs(spark, folder).current, AS_OF)
+
+
+def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic churn score of converted subscribers with e-mail history."""
+    src = Inputs(spark, folder)
+    return models.churn_propensity_model(src.current, gold.email_stats(src.emails), AS_OF)
