@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+import os
+
 from subflow.defaults import AS_OF, RUN_STAMP
 from subflow.operators import approx, current, engagement, gold, kpis, lifecycle, models, payments, quality, rules, silver
+from subflow.plans import incremental, refresh
 from subflow.session import output_root
 from subflow.sources import read_catalog, read_raw, write_table
 
@@ -411,3 +415,47 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic churn score of converted subscribers with e-mail history."""
     src = Inputs(spark, folder)
     return models.churn_propensity_model(src.current, gold.email_stats(src.emails), AS_OF)
+
+
+# --- multi-table runs -----------------------------------------------------
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the three raw exports as bronze tables; rows per table."""
+    src = Inputs(spark, folder)
+    paths = refresh.bronze_ingest(spark, _raws(src), output_root(spark, folder), src.ingested_at)
+    return refresh.row_counts(spark, paths)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all bronze, silver and gold tables; rows per written table."""
+    src = Inputs(spark, folder)
+    return refresh.full_refresh(spark, _raws(src), output_root(spark, folder), src.ingested_at)
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the ten tables a run writes, computed without writing."""
+    src = Inputs(spark, folder)
+    subs, emails, tx = src.subscribers, src.emails, src.transactions
+    tables = {f"bronze_{short}": src.raw(raw) for raw, short in refresh.RAW_TABLES.items()}
+    tables.update({"silver_subscribers": subs, "silver_email_events": emails, "silver_transactions": tx})
+    tables.update({f"gold_{n}": df for n, df in refresh.gold_tables(subs, emails, tx).items()})
+    return kpis.table_row_counts(tables)
+
+
+def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the raw tables as CSV folders; rows read back per table."""
+    return refresh.export_raw_csv(spark, _raws(Inputs(spark, folder)), output_root(spark, folder))
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exports in ``folder`` as one batch on top of earlier loads
+    and return the monthly revenue over everything loaded.
+
+    The batch identity is derived from the folder, so loading the same
+    folder again is recognised and skipped.
+    """
+    src = Inputs(spark, folder)
+    root = f"{output_root(spark, folder)}/incremental"
+    batch_id = "export-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    incremental.apply_batch(spark, _raws(src), root, batch_id, src.ingested_at)
+    return incremental.gold_table(spark, root, "mrr_monthly")

@@ -1,5 +1,6 @@
 """Readers and writers: raw exports, layer tables and CSV exchange files."""
 
+from subflow.sources.csv import read_raw_csv, write_raw_csv
 from subflow.sources.tables import (
     RAW_TABLES,
     read_catalog,
@@ -13,7 +14,9 @@ __all__ = [
     "RAW_TABLES",
     "read_catalog",
     "read_raw",
+    "read_raw_csv",
     "read_table",
     "stamp_ingestion",
+    "write_raw_csv",
     "write_table",
 ]
