@@ -27,7 +27,7 @@ from subflow.operators.stats import exact_median
 CHURN_REASONS = ["price", "content", "competitor", "inactive", "payment_failed"]
 # Tenures, in days, at which the survival curve is read.
 SURVIVAL_HORIZONS = [30, 90, 180, 365, 730]
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
 
 
 def _lifecycle() -> Column:
@@ -101,7 +101,7 @@ def _month_spine(keys: DataFrame, key: str, first_col: str, last_month: Column)
     return keys.withColumn("_start", F.min(first_col).over(Window.partitionBy())).select(
         key,
         F.explode(
-            F.when(start <= last_month, F.sequence(start, last_month, ONE_MONTH)).otherwise(
+            F.when(start <= last_month, F.sequence(start, last_month, F.expr("INTERVAL 1 MONTH"))).otherwise(
                 F.array().cast("array<date>")
             )
         ).alias("month"),
