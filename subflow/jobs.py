@@ -18,6 +18,7 @@ from subflow.defaults import AS_OF, RUN_STAMP
 from subflow.operators import approx, current, engagement, gold, kpis, lifecycle, models, payments, quality, rules, silver
 from subflow.plans import incremental, refresh
 from subflow.session import output_root
+from subflow.streaming import feeds
 from subflow.sources import read_catalog, read_raw, write_table
 
 
@@ -459,3 +460,46 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     batch_id = "export-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
     incremental.apply_batch(spark, _raws(src), root, batch_id, src.ingested_at)
     return incremental.gold_table(spark, root, "mrr_monthly")
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, folder: str) -> str:
+    return f"{output_root(spark, folder)}/streams"
+
+
+def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw exports into bronze; rows landed per table."""
+    paths = feeds.bronze_ingest_stream(spark, folder, _stream_root(spark, folder))
+    return refresh.row_counts(spark, paths)
+
+
+def streaming_mrr_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per partner maintained from streamed payments."""
+    subs = Inputs(spark, folder).subscribers
+    return spark.read.parquet(feeds.mrr_monthly_stream(spark, folder, subs, _stream_root(spark, folder)))
+
+
+def streaming_email_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-recipient e-mail statistics maintained from streamed sends."""
+    return spark.read.parquet(feeds.email_stats_stream(spark, folder, _stream_root(spark, folder)))
+
+
+def streaming_daily_payment_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily payment attempts and failures maintained from streamed payments."""
+    return spark.read.parquet(feeds.daily_payment_failures_stream(spark, folder, _stream_root(spark, folder)))
+
+
+def streaming_email_engagement_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sends, opens and clicks per partner from streamed sends."""
+    return spark.read.parquet(feeds.email_engagement_daily_stream(spark, folder, _stream_root(spark, folder)))
+
+
+def streaming_subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-state subscriber table maintained from streamed exports."""
+    return spark.read.parquet(feeds.subscriber_upsert_stream(spark, folder, _stream_root(spark, folder)))
+
+
+def streaming_dedup_email_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver e-mail rows with re-delivered events dropped."""
+    return spark.read.parquet(feeds.dedup_email_events_stream(spark, folder, _stream_root(spark, folder)))

@@ -39,15 +39,10 @@ def subscriber_names(subs: DataFrame) -> DataFrame:
     )
 
 
-def mrr_monthly(tx: DataFrame, subs: DataFrame) -> DataFrame:
-    """Cash collected per month and billed partner.
-
-    Payments with revenue > 0 are summed per (month, partner, subscriber)
-    before the join; each subscriber then joins a single row carrying how
-    many distinct partner names it has (a payment counts once per name, an
-    unknown payer once with no name) and the greatest name.
-    """
-    paid = (
+def paid_per_subscriber(tx: DataFrame) -> DataFrame:
+    """Revenue > 0 summed (exactly, as decimal) per month, billed partner
+    and payer: the input of the monthly revenue table."""
+    return (
         tx.where(F.col("revenue") > 0)
         .groupBy(
             month_start("transaction_date").alias("month"),
@@ -56,6 +51,15 @@ def mrr_monthly(tx: DataFrame, subs: DataFrame) -> DataFrame:
         )
         .agg(F.sum(money("revenue")).alias("revenue"))
     )
+
+
+def mrr_from_paid(paid: DataFrame, subs: DataFrame) -> DataFrame:
+    """Monthly revenue per partner from per-payer sums.
+
+    Each payer joins a single row carrying how many distinct partner names
+    it has (a payment counts once per name, an unknown payer once with no
+    name) and the greatest name.
+    """
     joined = paid.join(subscriber_names(subs), "subscriber_id", "left")
     weight = F.coalesce(F.col("name_count"), F.lit(1))
     return (
@@ -73,6 +77,15 @@ def mrr_monthly(tx: DataFrame, subs: DataFrame) -> DataFrame:
     )
 
 
+def mrr_monthly(tx: DataFrame, subs: DataFrame) -> DataFrame:
+    """Cash collected per month and billed partner.
+
+    Payments are summed per (month, partner, payer) before the join, so the
+    join sees one row per payer and month instead of one per payment.
+    """
+    return mrr_from_paid(paid_per_subscriber(tx), subs)
+
+
 def churn_by_segment(subs: DataFrame) -> DataFrame:
     """Churn of converted rows by value segment and plan (raw text)."""
     return (
