@@ -121,9 +121,12 @@ def active_base_monthly(current: DataFrame, as_of: date = AS_OF) -> DataFrame:
         F.trunc("conversion_date", "month").alias("conv_m"),
         F.trunc("churn_date", "month").alias("churn_m"),
     )
-    event = lambda month, new, churn, delta: F.struct(
-        month.alias("month"), F.lit(new).alias("new"), F.lit(churn).alias("churn"), F.lit(delta).alias("delta")
-    )
+
+    def event(month: Column, new: int, churn: int, delta: int) -> Column:
+        return F.struct(
+            month.alias("month"), F.lit(new).alias("new"), F.lit(churn).alias("churn"), F.lit(delta).alias("delta")
+        )
+
     events = (
         base.select(
             "partner_id",
