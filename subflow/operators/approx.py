@@ -21,11 +21,12 @@ HEAVY_SHARE = 0.01
 
 def approx_ltv_quantiles_by_channel(subs: DataFrame, ltv: DataFrame) -> DataFrame:
     """Approximate quartiles and 90th percentile of lifetime value per channel
-    (population as the gold lifetime-value table)."""
+    (population as the gold lifetime-value table, NULL values left out)."""
     joined = (
         subs.where(F.col("is_converted"))
         .select("subscriber_id", "acquisition_channel")
         .join(ltv, "subscriber_id", "inner")
+        .where(F.col("lifetime_revenue").isNotNull())
     )
     q = F.percentile_approx(
         "lifetime_revenue", [0.25, 0.5, 0.75, 0.9], QUANTILE_ACCURACY
