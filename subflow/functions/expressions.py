@@ -29,9 +29,10 @@ def _col(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Text to date by the lenient rule; anything else, or an impossible
     calendar day such as 2023-02-30, gives NULL."""
-    t = F.trim(_col(c))
-    ymd = F.regexp_replace(F.regexp_extract(t, DATE_PART, 1), "/", "-")
-    return F.when(t.rlike(DATE_SHAPE), ymd.try_cast("date"))
+    # One regex pass: the whole-text pattern captures the date part, and a
+    # text that does not match extracts '' which casts to NULL.
+    ymd = F.translate(F.regexp_extract(F.trim(_col(c)), DATE_SHAPE, 1), "/", "-")
+    return ymd.try_cast("date")
 
 
 def parse_number(c: Column | str) -> Column:

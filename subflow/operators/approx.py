@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subflow.functions import month_start
+from subflow.operators.joins import join_null_safe
 
 # Relative rank accuracy of quantile sketches: 1 / 10000 of the group.
 QUANTILE_ACCURACY = 10_000
@@ -31,13 +32,15 @@ def approx_ltv_quantiles_by_channel(subs: DataFrame, ltv: DataFrame) -> DataFram
     q = F.percentile_approx(
         "lifetime_revenue", [0.25, 0.5, 0.75, 0.9], QUANTILE_ACCURACY
     )
-    return (
-        joined.groupBy("acquisition_channel")
-        .agg(F.count_distinct("subscriber_id").alias("subscribers"), q.alias("_q"))
-        .select(
-            "acquisition_channel", "subscribers",
-            *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25_ltv", "p50_ltv", "p75_ltv", "p90_ltv"])],
-        )
+    # Kept apart from the distinct count: in one aggregate Spark would group
+    # by (channel, subscriber) first and build one sketch per subscriber.
+    sketches = joined.groupBy("acquisition_channel").agg(q.alias("_q"))
+    counts = joined.groupBy("acquisition_channel").agg(
+        F.count_distinct("subscriber_id").alias("subscribers")
+    )
+    return join_null_safe(counts, sketches, ["acquisition_channel"]).select(
+        "acquisition_channel", "subscribers",
+        *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25_ltv", "p50_ltv", "p75_ltv", "p90_ltv"])],
     )
 
 

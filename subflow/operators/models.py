@@ -56,7 +56,9 @@ def churn_hazard_calibration(current: DataFrame, as_of: date = AS_OF) -> DataFra
     """Maximum-likelihood hazard = base[plan] * channel factor * country
     factor for events over exposure months, with organic_search and the
     home country as reference levels (factor 1)."""
-    cells = _exposure_cells(current, as_of).cache()
+    # At most (plans x channels x 2) rows: one task fits it without
+    # scheduling a wave of empty tasks per optimiser iteration.
+    cells = _exposure_cells(current, as_of).coalesce(1).cache()
     levels = cells.select("plan", "channel", "country").distinct().collect()
     plans = sorted({r["plan"] for r in levels})
     channels = sorted({r["channel"] for r in levels} - {REFERENCE_CHANNEL})
@@ -156,7 +158,7 @@ def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = A
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(maxIter=200, regParam=0.001, elasticNetParam=0.0, standardization=True)
+    lr = LogisticRegression(maxIter=100, tol=1e-6, regParam=0.001, elasticNetParam=0.0, standardization=True)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where(~F.col("is_holdout")))
     scored = model.transform(data)
     return scored.select(

@@ -13,13 +13,29 @@ RAW_TABLES = {
 }
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over the cluster's cores.
+
+    A Parquet file splits only at row-group boundaries, so an export written
+    as a few large row groups scans in a few tasks and every row-wise step
+    after it (parsing, typing) runs nearly single-threaded.  Such a scan is
+    redistributed round-robin to the default parallelism; a scan that
+    already has that many splits, as any large input does, is left as is
+    and costs no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw export, every column cast to text.
 
     The exports are text already; the cast only guards against a writer
     that typed a column, so that silver always parses text.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = balanced(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 

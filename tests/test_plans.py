@@ -6,7 +6,7 @@ import re
 import pytest
 
 from subflow import jobs
-from subflow.operators import gold
+from subflow.operators import gold, silver
 
 LAZY_JOBS = [
     "subscriber_ltv", "email_stats", "engagement_quartiles", "segment_distribution", "avg_engagement",
@@ -35,11 +35,16 @@ def test_no_python_and_no_global_window(spark, sf001, name):
     assert not re.search(r"\bntile\(", plan)
 
 
-def test_silver_is_narrow(spark, sf001):
+def test_silver_is_narrow(spark, sf001, tmp_path):
     src = jobs.Inputs(spark, sf001)
     for df in (src.subscribers, src.emails, src.transactions):
         plan = plan_text(df)
-        assert "Exchange" not in plan and "Sort" not in plan
+        # Only the round-robin spread of an under-split file may appear.
+        assert "hashpartitioning" not in plan and "Sort" not in plan
+    split = str(tmp_path / "emails")
+    src.raw("email_events_raw").repartition(16).write.parquet(split)
+    typed = silver.clean_email_events(spark.read.parquet(split))
+    assert "Exchange" not in plan_text(typed)
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
