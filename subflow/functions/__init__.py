@@ -1,6 +1,7 @@
 """Column expressions shared by every layer: lenient parsing and rounding."""
 
 from subflow.functions.expressions import (
+    COUNT,
     DATE_SHAPE,
     NUMBER_SHAPE,
     MONEY,
@@ -16,6 +17,7 @@ from subflow.functions.expressions import (
 )
 
 __all__ = [
+    "COUNT",
     "DATE_SHAPE",
     "NUMBER_SHAPE",
     "MONEY",

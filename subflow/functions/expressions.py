@@ -67,7 +67,11 @@ def pct(numerator: Column | str, denominator: Column | str, digits: int = 2) ->
 # Money is summed as exact decimals with ten fractional digits and returned
 # as double: a double sum depends on the order of its terms, which would let
 # a value sitting on a half cent round either way from one run to the next.
-MONEY = "decimal(38,10)"
+# Values are held as decimal(28,10) (up to 10^18), so a value times a count
+# of up to nine digits still fits Spark's 38 digits without losing scale;
+# sums widen to decimal(38,10).
+MONEY = "decimal(28,10)"
+COUNT = "decimal(9,0)"
 
 
 def money(c: Column | str) -> Column:

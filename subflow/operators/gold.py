@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subflow.functions import money, money_avg, money_sum, month_start, pct, round_half_away
+from subflow.functions import COUNT, money, money_avg, money_sum, month_start, pct, round_half_away
 from subflow.functions.sql import sql_money_avg, sql_money_sum, sql_pct, sql_round
 from subflow.operators.joins import join_null_safe
 from subflow.operators.silver import SILVER_CTES
@@ -49,7 +49,7 @@ def paid_per_subscriber(tx: DataFrame) -> DataFrame:
             "partner_id",
             "subscriber_id",
         )
-        .agg(F.sum(money("revenue")).alias("revenue"))
+        .agg(money(F.sum(money("revenue"))).alias("revenue"))
     )
 
 
@@ -61,13 +61,20 @@ def mrr_from_paid(paid: DataFrame, subs: DataFrame) -> DataFrame:
     name) and the greatest name.
     """
     joined = paid.join(subscriber_names(subs), "subscriber_id", "left")
-    weight = F.coalesce(F.col("name_count"), F.lit(1))
+    weight = F.coalesce(F.col("name_count"), F.lit(1)).cast(COUNT)
+    # Group by name first: the big aggregate has only numeric buffers and
+    # stays hash-based; the string maximum runs over the few distinct
+    # (month, partner, name) rows.
+    per_name = joined.groupBy("month", "partner_id", "max_name").agg(
+        F.count("subscriber_id").alias("_payers"),
+        F.sum(F.col("revenue") * weight).alias("_revenue"),
+    )
     return (
-        joined.groupBy("month", "partner_id")
+        per_name.groupBy("month", "partner_id")
         .agg(
             F.max("max_name").alias("partner_name"),
-            F.count("subscriber_id").alias("active_subscribers"),
-            money_sum(F.col("revenue") * weight).alias("mrr"),
+            F.sum("_payers").cast("long").alias("active_subscribers"),
+            money_sum("_revenue").alias("mrr"),
         )
         .withColumn(
             "arpu",
