@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.operators.quality import require_columns
-from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, gold_tables, layer_path
+from subflow.plans.concurrency import run_all
+from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, gold_builders, layer_path
 from subflow.sources import RAW_TABLES, stamp_ingestion, write_table
 
 LEDGER = "loaded_batches"
@@ -59,7 +60,8 @@ def apply_batch(
         return False
     for name, df in raws.items():
         require_columns(df, name)
-    for raw_name, short in RAW_TABLES.items():
+
+    def load(raw_name: str, short: str) -> None:
         bronze_path = layer_path(root, "bronze", short)
         _write_partition(
             stamp_ingestion(raws[raw_name], ingested_at).withColumn("batch_id", F.lit(batch_id)),
@@ -68,13 +70,14 @@ def apply_batch(
         bronze = spark.read.parquet(bronze_path).where(F.col("batch_id") == batch_id)
         typed = SILVER_BUILDERS[raw_name](bronze.drop("_ingested_at", "batch_id"), ingested_at)
         _write_partition(typed.withColumn("batch_id", F.lit(batch_id)), layer_path(root, "silver", short))
+
+    run_all({short: (lambda r=raw_name, s=short: load(r, s)) for raw_name, short in RAW_TABLES.items()})
     silver = {
         short: spark.read.parquet(layer_path(root, "silver", short)).drop("batch_id")
         for short in RAW_TABLES.values()
     }
-    tables = gold_tables(silver["subscribers"], silver["email_events"], silver["transactions"])
-    for name in GOLD_TABLES:
-        write_table(tables[name], layer_path(root, "gold", name))
+    builders = gold_builders(silver["subscribers"], silver["email_events"], silver["transactions"])
+    run_all({name: (lambda n=name: write_table(builders[n](), layer_path(root, "gold", n))) for name in GOLD_TABLES})
     record = spark.range(1).select(
         F.lit(batch_id).alias("batch_id"), F.lit(ingested_at).alias("ingested_at")
     )

@@ -10,6 +10,7 @@ uninterrupted run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from subflow.operators import gold, silver
 from subflow.operators.quality import require_columns
+from subflow.plans.concurrency import run_all
 from subflow.sources import RAW_TABLES, read_raw_csv, stamp_ingestion, write_raw_csv, write_table
 
 SILVER_BUILDERS = {
@@ -52,24 +54,32 @@ def bronze_ingest(
 ) -> dict[str, str]:
     """Land each raw export unchanged, plus ``_ingested_at``; returns the
     path of each bronze table by its short name."""
-    paths = {}
-    for raw_name, short in RAW_TABLES.items():
-        path = layer_path(root, "bronze", short)
-        write_table(stamp_ingestion(raws[raw_name], ingested_at), path)
-        paths[short] = path
+    paths = {short: layer_path(root, "bronze", short) for short in RAW_TABLES.values()}
+    run_all({
+        short: (lambda raw_name=raw_name, short=short: write_table(
+            stamp_ingestion(raws[raw_name], ingested_at), paths[short]))
+        for raw_name, short in RAW_TABLES.items()
+    })
     return paths
 
 
-def gold_tables(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str, DataFrame]:
-    quartiles = gold.engagement_quartiles(subs, gold.email_stats(emails))
+def gold_builders(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The four gold tables as builders, so that each is planned (and the
+    quartile numbering checkpointed) inside its own concurrent job."""
     return {
-        "mrr_monthly": gold.mrr_monthly(tx, subs),
-        "churn_by_segment": gold.churn_by_segment(subs),
-        "ltv_by_channel": gold.ltv_by_channel(subs, gold.subscriber_ltv(tx)),
-        "email_churn_correlation": gold.email_churn_correlation(quartiles),
+        "mrr_monthly": lambda: gold.mrr_monthly(tx, subs),
+        "churn_by_segment": lambda: gold.churn_by_segment(subs),
+        "ltv_by_channel": lambda: gold.ltv_by_channel(subs, gold.subscriber_ltv(tx)),
+        "email_churn_correlation": lambda: gold.email_churn_correlation(
+            gold.engagement_quartiles(subs, gold.email_stats(emails))
+        ),
     }
 
 
+def gold_tables(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str, DataFrame]:
+    return {name: build() for name, build in gold_builders(subs, emails, tx).items()}
+
+
 def full_refresh(
     spark: SparkSession, raws: dict[str, DataFrame], root: str, ingested_at: str
 ) -> DataFrame:
@@ -82,19 +92,23 @@ def full_refresh(
     bronze_paths = bronze_ingest(spark, raws, root, ingested_at)
     for short, path in bronze_paths.items():
         written[f"bronze_{short}"] = path
-    stored_silver = {}
-    for raw_name, short in RAW_TABLES.items():
+
+    def build_silver(raw_name: str, short: str) -> DataFrame:
         bronze = spark.read.parquet(bronze_paths[short])
         # _ingested_at of bronze is the run's stamp; silver re-stamps it.
         typed = SILVER_BUILDERS[raw_name](bronze.drop("_ingested_at"), ingested_at)
-        path = layer_path(root, "silver", short)
-        stored_silver[short] = _store(spark, typed, path)
-        written[f"silver_{short}"] = path
-    tables = gold_tables(stored_silver["subscribers"], stored_silver["email_events"], stored_silver["transactions"])
-    for name in GOLD_TABLES:
-        path = layer_path(root, "gold", name)
-        write_table(tables[name], path)
-        written[f"gold_{name}"] = path
+        return _store(spark, typed, layer_path(root, "silver", short))
+
+    stored_silver = run_all({
+        short: (lambda raw_name=raw_name, short=short: build_silver(raw_name, short))
+        for raw_name, short in RAW_TABLES.items()
+    })
+    for short in RAW_TABLES.values():
+        written[f"silver_{short}"] = layer_path(root, "silver", short)
+    builders = gold_builders(stored_silver["subscribers"], stored_silver["email_events"], stored_silver["transactions"])
+    gold_paths = {name: layer_path(root, "gold", name) for name in GOLD_TABLES}
+    run_all({name: (lambda name=name: write_table(builders[name](), gold_paths[name])) for name in GOLD_TABLES})
+    written.update({f"gold_{name}": path for name, path in gold_paths.items()})
     return row_counts(spark, written)
 
 
