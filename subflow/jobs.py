@@ -373,6 +373,16 @@ def billing_vs_collected_monthly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mrr_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash collected and payers per month and plan."""
+    return payments.mrr_by_plan(Inputs(spark, folder).transactions)
+
+
+def net_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected, refunded and net revenue per month."""
+    return payments.net_revenue_monthly(Inputs(spark, folder).transactions)
+
+
 def email_engagement_by_type_month(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail performance per month and type."""
     return engagement.email_engagement_by_type_month(Inputs(spark, folder).emails)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subflow.defaults import AS_OF
-from subflow.functions import money_sum, month_start, pct
-from subflow.functions.sql import sql_money_sum, sql_pct
+from subflow.functions import money_sum, month_start, pct, round_half_away
+from subflow.functions.sql import sql_money_sum, sql_pct, sql_round
 from subflow.operators.gold import MRR_CTE
 from subflow.operators.rules import BILLING_SCHEDULE_CTE
 from subflow.operators.silver import SILVER_CTES
@@ -127,6 +127,40 @@ def billing_vs_collected_monthly(schedule: DataFrame, mrr: DataFrame) -> DataFra
     )
 
 
+def mrr_by_plan(tx: DataFrame) -> DataFrame:
+    """Cash collected and paying subscribers per month and plan of the
+    payment (raw text); payers are not joined to subscribers, so no
+    partner-name fan-out applies."""
+    return (
+        tx.where(F.col("revenue") > 0)
+        .groupBy(month_start("transaction_date").alias("month"), "plan_type")
+        .agg(
+            F.count_distinct("subscriber_id").alias("payers"),
+            money_sum("revenue").alias("revenue"),
+        )
+    )
+
+
+def net_revenue_monthly(tx: DataFrame) -> DataFrame:
+    """Per month: cash collected, refunds paid back (negative revenue, as a
+    positive amount), net revenue and the attempts that failed."""
+    revenue = F.col("revenue")
+    sums = tx.groupBy(month_start("transaction_date").alias("month")).agg(
+        money_sum(F.when(revenue > 0, revenue)).alias("_in"),
+        money_sum(F.when(revenue < 0, -revenue)).alias("_out"),
+        F.count_if(F.col("is_failed")).alias("failed_attempts"),
+    )
+    collected = F.coalesce(F.col("_in"), F.lit(0.0))
+    refunded = F.coalesce(F.col("_out"), F.lit(0.0))
+    return sums.select(
+        "month",
+        round_half_away(collected, 2).alias("collected"),
+        round_half_away(refunded, 2).alias("refunded"),
+        round_half_away(collected - refunded, 2).alias("net_revenue"),
+        "failed_attempts",
+    )
+
+
 # --- The same reports as DuckDB SQL over the raw views.
 
 FAILURE_RATE_BY_METHOD_SQL = SILVER_CTES + f"""
@@ -171,3 +205,19 @@ SELECT coalesce(x.month, c.month) AS month, CAST(coalesce(x.n, 0) AS BIGINT) AS
   coalesce(x.amount, 0.0) AS expected_amount, coalesce(c.collected, 0.0) AS collected,
   {sql_pct('coalesce(c.collected, 0.0)', 'coalesce(x.amount, 0.0)')} AS collection_rate_pct
 FROM x FULL OUTER JOIN c ON x.month = c.month"""
+
+MRR_BY_PLAN_SQL = SILVER_CTES + f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, plan_type,
+  CAST(count(DISTINCT subscriber_id) AS BIGINT) AS payers, {sql_money_sum('revenue')} AS revenue
+FROM silver_transactions WHERE revenue > 0 GROUP BY 1, 2"""
+
+_IN = sql_money_sum("CASE WHEN revenue > 0 THEN revenue END")
+_OUT = sql_money_sum("CASE WHEN revenue < 0 THEN -revenue END")
+
+NET_REVENUE_MONTHLY_SQL = SILVER_CTES + f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+  {sql_round(f'coalesce({_IN}, 0.0)', 2)} AS collected,
+  {sql_round(f'coalesce({_OUT}, 0.0)', 2)} AS refunded,
+  {sql_round(f'coalesce({_IN}, 0.0) - coalesce({_OUT}, 0.0)', 2)} AS net_revenue,
+  CAST(count(*) FILTER (WHERE is_failed) AS BIGINT) AS failed_attempts
+FROM silver_transactions GROUP BY 1"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.operators import gold, silver
-from subflow.operators.quality import require_columns
+from subflow.operators.quality import raw_quality_report, require_columns
 from subflow.plans.concurrency import run_all
 from subflow.sources import RAW_TABLES, read_raw_csv, stamp_ingestion, write_raw_csv, write_table
 
@@ -33,6 +33,10 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{layer}_{name}"
 
 
+def quality_path(root: str) -> str:
+    return f"{root.rstrip('/')}/quality/raw_quality_report"
+
+
 def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return spark.read.parquet(path)
@@ -85,13 +89,17 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild all ten tables under ``root``; returns each written table's
     row count.  A raw export missing a column that silver needs stops the
-    run before anything is written."""
+    run before anything is written; the raw value-problem report is written
+    after bronze and before silver."""
     for name, df in raws.items():
         require_columns(df, name)
     written: dict[str, str] = {}
     bronze_paths = bronze_ingest(spark, raws, root, ingested_at)
     for short, path in bronze_paths.items():
         written[f"bronze_{short}"] = path
+    # The value-problem report is published before any silver table.
+    landed = {raw: spark.read.parquet(bronze_paths[short]).drop("_ingested_at") for raw, short in RAW_TABLES.items()}
+    write_table(raw_quality_report(landed), quality_path(root))
 
     def build_silver(raw_name: str, short: str) -> DataFrame:
         bronze = spark.read.parquet(bronze_paths[short])

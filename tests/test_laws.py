@@ -72,6 +72,8 @@ def test_full_refresh_rerun_gives_same_tables(spark, odd):
     second = as_rows(refresh.full_refresh(spark, raws, root, "T"))
     assert first == second
     assert as_rows(spark.read.parquet(refresh.layer_path(root, "gold", "mrr_monthly"))) == mrr_first
+    report = spark.read.parquet(refresh.quality_path(root))
+    assert report.columns == ["table_name", "column_name", "issue", "rows"] and report.count() > 0
     silver_subs = spark.read.parquet(refresh.layer_path(root, "silver", "subscribers"))
     assert silver_subs.columns[-1] == "_ingested_at"
     assert silver_subs.where(F.col("_ingested_at") != "T").count() == 0
