@@ -147,6 +147,48 @@ def ltv_by_channel(subs: DataFrame, ltv: DataFrame) -> DataFrame:
     )
 
 
+def email_sums(emails: DataFrame) -> DataFrame:
+    """Additive per-recipient counts behind ``email_stats``: rows, opened
+    true / non-NULL, clicked true / non-NULL and the score total.  Sums of
+    these over any split of the rows give the same statistics."""
+    return emails.groupBy("subscriber_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("opened").cast("int")).alias("o"),
+        F.count("opened").alias("on"),
+        F.sum(F.col("clicked").cast("int")).alias("c"),
+        F.count("clicked").alias("cn"),
+        F.sum("engagement_score").alias("s"),
+    )
+
+
+def email_stats_from_sums(sums: DataFrame) -> DataFrame:
+    """``email_stats`` from (possibly re-summed) ``email_sums`` rows."""
+    return sums.select(
+        "subscriber_id",
+        F.col("n").cast("long").alias("emails_received"),
+        round_half_away(F.try_divide(F.col("o").cast("double"), F.col("on")), 4).alias("open_rate"),
+        round_half_away(F.try_divide(F.col("c").cast("double"), F.col("cn")), 4).alias("click_rate"),
+        round_half_away(F.col("s").cast("double") / F.col("n"), 4).alias("avg_engagement_score"),
+    )
+
+
+def ltv_sums(tx: DataFrame) -> DataFrame:
+    """Additive per-payer revenue total (exact) and count of non-NULL
+    revenues behind ``subscriber_ltv``."""
+    return tx.groupBy("subscriber_id").agg(
+        money(F.sum(money("revenue"))).alias("revenue"),
+        F.count("revenue").alias("priced"),
+    )
+
+
+def ltv_from_sums(sums: DataFrame) -> DataFrame:
+    """``subscriber_ltv`` from (possibly re-summed) ``ltv_sums`` rows."""
+    return sums.select(
+        "subscriber_id",
+        F.when(F.col("priced") > 0, F.col("revenue").cast("double")).alias("lifetime_revenue"),
+    )
+
+
 def email_stats(emails: DataFrame) -> DataFrame:
     """Per recipient: e-mails received, open and click rates per e-mail sent
     (NULL flags skipped) and mean engagement score, all at 4 decimals."""

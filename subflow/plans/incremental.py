@@ -2,12 +2,17 @@
 
 Bronze and silver are partitioned by ``batch_id``; a batch writes only its
 own partitions (dynamic partition overwrite), so writing a batch again
-replaces exactly what it wrote before.  The gold tables are then rebuilt
-from all silver partitions, which makes them equal to a full refresh over
-every row loaded so far, late rows for old months included.  A batch is
-recorded in the ``loaded_batches`` ledger only after all of its tables are
-written: a batch found in the ledger is skipped, and a batch interrupted
-part-way is simply written again on restart.
+replaces exactly what it wrote before.
+
+The large fact tables are not rescanned to refresh gold.  Each batch also
+writes additive partial aggregates of its own rows, per batch partition:
+e-mail counts per recipient, revenue totals per payer and paid revenue per
+(month, partner, payer).  Gold is rebuilt from the sum of those deltas and
+the subscriber dimension, which equals a full refresh over every row
+loaded so far (sums are exact decimals and counts), late rows for old
+months included.  A batch is recorded in the ``loaded_batches`` ledger
+only after all of its tables are written: a batch found in the ledger is
+skipped, and a batch interrupted part-way is simply written again.
 """
 
 from __future__ import annotations
@@ -16,9 +21,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subflow.functions import money
+from subflow.operators import gold
 from subflow.operators.quality import require_columns
 from subflow.plans.concurrency import run_all
-from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, gold_builders, layer_path
+from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, layer_path
 from subflow.sources import RAW_TABLES, stamp_ingestion, write_table
 
 LEDGER = "loaded_batches"
@@ -72,12 +79,20 @@ def apply_batch(
         _write_partition(typed.withColumn("batch_id", F.lit(batch_id)), layer_path(root, "silver", short))
 
     run_all({short: (lambda r=raw_name, s=short: load(r, s)) for raw_name, short in RAW_TABLES.items()})
-    silver = {
-        short: spark.read.parquet(layer_path(root, "silver", short)).drop("batch_id")
-        for short in RAW_TABLES.values()
+
+    def batch_silver(short: str) -> DataFrame:
+        return spark.read.parquet(layer_path(root, "silver", short)).where(F.col("batch_id") == batch_id)
+
+    deltas = {
+        "email_sums": lambda: gold.email_sums(batch_silver("email_events")),
+        "ltv_sums": lambda: gold.ltv_sums(batch_silver("transactions")),
+        "paid": lambda: gold.paid_per_subscriber(batch_silver("transactions")),
     }
-    builders = gold_builders(silver["subscribers"], silver["email_events"], silver["transactions"])
-    run_all({name: (lambda n=name: write_table(builders[n](), layer_path(root, "gold", n))) for name in GOLD_TABLES})
+    run_all({
+        name: (lambda n=name: _write_partition(deltas[n]().withColumn("batch_id", F.lit(batch_id)), delta_path(root, n)))
+        for name in deltas
+    })
+    write_gold(spark, root)
     record = spark.range(1).select(
         F.lit(batch_id).alias("batch_id"), F.lit(ingested_at).alias("ingested_at")
     )
@@ -85,5 +100,38 @@ def apply_batch(
     return True
 
 
+def delta_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/deltas/{name}"
+
+
+def _summed(spark: SparkSession, root: str, name: str, keys: list[str], columns: list[str]) -> DataFrame:
+    deltas = spark.read.parquet(delta_path(root, name))
+    return deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def write_gold(spark: SparkSession, root: str) -> None:
+    """Rebuild the four gold tables from the summed deltas and silver
+    subscribers."""
+    subs = spark.read.parquet(layer_path(root, "silver", "subscribers")).drop("batch_id")
+    stats = gold.email_stats_from_sums(
+        _summed(spark, root, "email_sums", ["subscriber_id"], ["n", "o", "on", "c", "cn", "s"])
+    )
+    ltv = gold.ltv_from_sums(
+        _summed(spark, root, "ltv_sums", ["subscriber_id"], ["revenue", "priced"]).withColumn(
+            "revenue", money("revenue")
+        )
+    )
+    paid = _summed(spark, root, "paid", ["month", "partner_id", "subscriber_id"], ["revenue"]).withColumn(
+        "revenue", money("revenue")
+    )
+    builders = {
+        "mrr_monthly": lambda: gold.mrr_from_paid(paid, subs),
+        "churn_by_segment": lambda: gold.churn_by_segment(subs),
+        "ltv_by_channel": lambda: gold.ltv_by_channel(subs, ltv),
+        "email_churn_correlation": lambda: gold.email_churn_correlation(gold.engagement_quartiles(subs, stats)),
+    }
+    run_all({name: (lambda n=name: write_table(builders[n](), layer_path(root, "gold", n))) for name in GOLD_TABLES})
+
+
 def gold_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(layer_path(root, "gold", name))

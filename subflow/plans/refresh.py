@@ -120,6 +120,22 @@ def full_refresh(
     return row_counts(spark, written)
 
 
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the stored layer tables of a run as temporary views named
+    bronze_*, silver_* and gold_*; returns the view names."""
+    names = [f"bronze_{s}" for s in RAW_TABLES.values()] + [f"silver_{s}" for s in RAW_TABLES.values()]
+    names += [f"gold_{g}" for g in GOLD_TABLES]
+    for name in names:
+        layer, table = name.split("_", 1)
+        spark.read.parquet(layer_path(root, layer, table)).createOrReplaceTempView(name)
+    return names
+
+
+def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three raw exports as CSV folders or files ``<folder>/<name>``."""
+    return {name: read_raw_csv(spark, f"{folder.rstrip('/')}/{name}") for name in RAW_TABLES}
+
+
 def export_raw_csv(spark: SparkSession, raws: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each raw table as a CSV folder and count what reads back."""
     counts = []

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subflow.functions import pct, round_half_away
+from subflow.functions import pct
 from subflow.functions.sql import sql_pct
 from subflow.operators import gold, silver
 from subflow.operators.current import subscriber_states
@@ -104,24 +104,8 @@ def mrr_monthly_stream(spark: SparkSession, folder: str, subs: DataFrame, root:
 def email_stats_stream(spark: SparkSession, folder: str, root: str) -> str:
     """Per-recipient e-mail statistics kept current from streamed sends."""
     emails = silver.clean_email_events(raw_stream(spark, folder, "email_events_raw"))
-    sums = emails.groupBy("subscriber_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("opened").cast("int")).alias("o"),
-        F.count("opened").alias("on"),
-        F.sum(F.col("clicked").cast("int")).alias("c"),
-        F.count("clicked").alias("cn"),
-        F.sum("engagement_score").alias("s"),
-    )
-
-    def finish(state: DataFrame) -> DataFrame:
-        return state.select(
-            "subscriber_id",
-            F.col("n").alias("emails_received"),
-            round_half_away(F.try_divide(F.col("o").cast("double"), F.col("on")), 4).alias("open_rate"),
-            round_half_away(F.try_divide(F.col("c").cast("double"), F.col("cn")), 4).alias("click_rate"),
-            round_half_away(F.col("s").cast("double") / F.col("n"), 4).alias("avg_engagement_score"),
-        )
-
+    sums = gold.email_sums(emails)
+    finish = gold.email_stats_from_sums
     out = f"{root}/gold/email_stats"
     _publish_state(sums, finish, out, f"{root}/checkpoints/email_stats")
     return out

@@ -59,7 +59,9 @@ def test_incremental_equals_full_refresh(spark, odd):
     assert not incremental.apply_batch(spark, {n: p[0] for n, p in parts.items()}, root, "b1", "T1")
     subs = silver.clean_subscribers(raws["subscribers_raw"])
     tx = silver.clean_transactions(raws["transactions_raw"])
-    assert as_rows(incremental.gold_table(spark, root, "mrr_monthly")) == as_rows(gold.mrr_monthly(tx, subs))
+    emails = silver.clean_email_events(raws["email_events_raw"])
+    for name, want in refresh.gold_tables(subs, emails, tx).items():
+        assert as_rows(incremental.gold_table(spark, root, name)) == as_rows(want), name
     bronze = spark.read.parquet(refresh.layer_path(root, "bronze", "transactions"))
     assert bronze.count() == raws["transactions_raw"].count()
 
@@ -122,3 +124,19 @@ def test_exported_csv_reads_back_as_the_same_rows(spark, odd):
         blanked = raw.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in raw.columns])
         assert back.exceptAll(blanked).count() == 0, name
         assert blanked.exceptAll(back).count() == 0, name
+
+
+def test_csv_exports_to_gold_round_trip(spark, odd):
+    raws = {n: read_raw(spark, odd, n) for n in RAW_TABLES}
+    root = tempfile.mkdtemp(prefix="csv-gold-")
+    refresh.export_raw_csv(spark, raws, root).collect()
+    from_csv = refresh.read_csv_exports(spark, f"{root}/csv")
+    out = tempfile.mkdtemp(prefix="csv-gold-out-")
+    counts = {r["table_name"]: r["row_count"] for r in refresh.full_refresh(spark, from_csv, out, "T").collect()}
+    assert counts["bronze_email_events"] == raws["email_events_raw"].count()
+    views = refresh.register_views(spark, out)
+    assert len(views) == 10
+    subs = silver.clean_subscribers(raws["subscribers_raw"])
+    tx = silver.clean_transactions(raws["transactions_raw"])
+    got = spark.table("gold_mrr_monthly")
+    assert as_rows(got) == as_rows(gold.mrr_monthly(tx, subs))
