@@ -466,7 +466,7 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     folder again is recognised and skipped.
     """
     src = Inputs(spark, folder)
-    root = f"{output_root(spark, folder)}/incremental"
+    root = f"{output_root(spark, folder)}/incremental/v{incremental.LAYOUT_VERSION}"
     batch_id = "export-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
     incremental.apply_batch(spark, _raws(src), root, batch_id, src.ingested_at)
     return incremental.gold_table(spark, root, "mrr_monthly")
@@ -475,7 +475,7 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming ---------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, folder: str) -> str:
-    return f"{output_root(spark, folder)}/streams"
+    return f"{output_root(spark, folder)}/streams/v{feeds.STATE_VERSION}"
 
 
 def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

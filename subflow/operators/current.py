@@ -30,14 +30,18 @@ def subscriber_states(raw: DataFrame) -> DataFrame:
     ).select(*CURRENT_COLUMNS)
 
 
-def latest_state(states: DataFrame, key: str = "subscriber_id", order: str = "updated_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order``.
+def latest_state(
+    states: DataFrame, key: str = "subscriber_id", order: str = "updated_at", tie: str | None = None
+) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order`` (then the
+    greatest ``tie`` column, when given).
 
     ``max_by`` is an ordinary aggregate, so Spark combines it map-side
     before the shuffle and a key with many states costs one row per task.
     """
-    cols = [c for c in states.columns if c != key]
-    picked = states.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_s"))
+    cols = [c for c in states.columns if c not in (key, tie)]
+    rank = F.struct(F.col(order), F.col(tie)) if tie else F.col(order)
+    picked = states.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("_s"))
     return picked.select(key, *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
@@ -48,10 +52,12 @@ def subscriber_upsert(raw: DataFrame) -> DataFrame:
 
 def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert typed ``incoming`` states into a ``current`` table; replaying
-    a batch or receiving an older state changes nothing."""
-    return latest_state(
-        current.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS))
-    )
+    a batch or receiving an older state changes nothing.  At an equal
+    ``updated_at`` the incoming row wins, so re-typing the same exports
+    replaces what an earlier run stored."""
+    stored = current.select(*CURRENT_COLUMNS, F.lit(0).alias("_source"))
+    arriving = incoming.select(*CURRENT_COLUMNS, F.lit(1).alias("_source"))
+    return latest_state(stored.unionByName(arriving), tie="_source")
 
 
 

@@ -29,6 +29,9 @@ from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, layer_path
 from subflow.sources import RAW_TABLES, stamp_ingestion, write_table
 
 LEDGER = "loaded_batches"
+# Layout of the stored deltas; a new layout starts a new folder so that a
+# ledger written by an older layout is never trusted.
+LAYOUT_VERSION = 1
 
 
 def _write_partition(df: DataFrame, path: str) -> None:

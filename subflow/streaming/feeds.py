@@ -26,6 +26,9 @@ from subflow.operators.silver import SILVER_CTES
 from subflow.sources import RAW_TABLES, write_table
 
 BATCH_STAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
+# Layout of the streaming state; checkpoints of another layout cannot be
+# resumed, so callers keep each layout in its own folder.
+STATE_VERSION = 1
 
 
 def raw_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

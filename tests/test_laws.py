@@ -140,3 +140,16 @@ def test_csv_exports_to_gold_round_trip(spark, odd):
     tx = silver.clean_transactions(raws["transactions_raw"])
     got = spark.table("gold_mrr_monthly")
     assert as_rows(got) == as_rows(gold.mrr_monthly(tx, subs))
+
+
+def test_equal_time_prefers_incoming(spark):
+    cols = ["subscriber_id", "partner_id", "partner_name", "acquisition_channel", "acquisition_date",
+            "conversion_date", "plan_type", "monthly_amount", "status", "churn_date", "churn_reason",
+            "country", "updated_at"]
+    stored = ("S1", "P1", "A", "direct", "2024-01-01", None, None, "0.0", "lead", None, None, "FR",
+              "2024-01-02 10:00:00")
+    again = ("S1", "P1", "A", "direct", "2024-01-01", None, None, "0.0", "lead", None, None, "BE",
+             "2024-01-02 10:00:00")
+    state = current.latest_state(current.subscriber_states(text_frame(spark, cols, [stored])))
+    merged = current.merge_states(state, current.subscriber_states(text_frame(spark, cols, [again])))
+    assert [r["country"] for r in merged.collect()] == ["BE"]
