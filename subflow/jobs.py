@@ -8,18 +8,18 @@ and return what was written, read back from storage.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
 from subflow.defaults import AS_OF, RUN_STAMP
 from subflow.operators import approx, current, engagement, gold, kpis, lifecycle, models, payments, quality, rules, silver
 from subflow.plans import incremental, refresh
 from subflow.session import output_root
-from subflow.streaming import feeds
 from subflow.sources import read_catalog, read_raw, write_table
+from subflow.streaming import feeds
 
 
 class Inputs:
@@ -55,7 +55,9 @@ class Inputs:
 
 
 def _publish(spark: SparkSession, folder: str, layer: str, name: str, df: DataFrame) -> DataFrame:
-    path = f"{output_root(spark, folder)}/{layer}/{name}"
+    """Write ``df`` as the ``<layer>_<name>`` table of this input (the place
+    a full refresh writes it) and return it read back."""
+    path = refresh.layer_path(output_root(spark, folder), layer, name)
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -237,7 +239,7 @@ def subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
     (if any), so replaying the same exports leaves it unchanged.
     """
     src = Inputs(spark, folder)
-    path = f"{output_root(spark, folder)}/silver/current_subscribers"
+    path = refresh.layer_path(output_root(spark, folder), "silver", "current_subscribers")
     incoming = current.subscriber_states(src.raw("subscribers_raw"))
     try:
         existing = spark.read.parquet(path)

@@ -138,16 +138,14 @@ def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def export_raw_csv(spark: SparkSession, raws: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each raw table as a CSV folder and count what reads back."""
-    counts = []
-    for name, df in raws.items():
-        path = f"{root.rstrip('/')}/csv/{name}"
-        write_raw_csv(df, path)
-        back = read_raw_csv(spark, path, df.columns)
-        counts.append(
-            back.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
-        )
+    paths = {name: f"{root.rstrip('/')}/csv/{name}" for name in raws}
+    run_all({name: (lambda n=name: write_raw_csv(raws[n], paths[n])) for name in raws})
+    counts = [
+        read_raw_csv(spark, paths[name], df.columns)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in raws.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 
