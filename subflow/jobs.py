@@ -375,6 +375,11 @@ def billing_vs_collected_monthly(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dunning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed first attempts, retries, recoveries and written-off amount per month."""
+    return payments.dunning_funnel(Inputs(spark, folder).transactions)
+
+
 def mrr_by_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Cash collected and payers per month and plan."""
     return payments.mrr_by_plan(Inputs(spark, folder).transactions)

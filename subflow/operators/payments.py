@@ -85,6 +85,36 @@ def retry_recovery(tx: DataFrame, window_days: int = RECOVERY_WINDOW_DAYS) -> Da
     )
 
 
+def dunning_funnel(tx: DataFrame, window_days: int = RECOVERY_WINDOW_DAYS) -> DataFrame:
+    """Per month of failure: failed first attempts, those followed by any
+    retry of the same subscriber 1..window_days later, those recovered by a
+    successful retry in that window, and the amount written off (failed
+    first attempts not recovered)."""
+    failures = tx.where(
+        F.col("is_failed")
+        & ~F.coalesce(F.col("is_retry"), F.lit(False))
+        & F.col("transaction_date").isNotNull()
+    ).select("subscriber_id", "transaction_date", "amount")
+    dated_retries = tx.where(F.col("is_retry") & F.col("transaction_date").isNotNull())
+    successes = dated_retries.where((F.col("is_failed") == F.lit(False)) & (F.col("revenue") > 0))
+    retried = settled_dates(dated_retries, 1, window_days, "transaction_date").withColumn("_retried", F.lit(True))
+    recovered = settled_dates(successes, 1, window_days, "transaction_date").withColumn("_recovered", F.lit(True))
+    keys = ["subscriber_id", "transaction_date"]
+    return (
+        failures.join(retried, keys, "left")
+        .join(recovered, keys, "left")
+        .groupBy(month_start("transaction_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("failed_first_attempts"),
+            F.count_if(F.col("_retried")).alias("retried"),
+            F.count_if(F.col("_recovered")).alias("recovered"),
+            F.coalesce(
+                money_sum(F.when(F.col("_recovered").isNull(), F.col("amount"))), F.lit(0.0)
+            ).alias("written_off_amount"),
+        )
+    )
+
+
 def expected_charges(schedule: DataFrame) -> DataFrame:
     """Distinct (subscriber_id, charge_date) of a billing schedule with the
     greatest non-NULL amount."""
@@ -221,3 +251,21 @@ SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
   {sql_round(f'coalesce({_IN}, 0.0) - coalesce({_OUT}, 0.0)', 2)} AS net_revenue,
   CAST(count(*) FILTER (WHERE is_failed) AS BIGINT) AS failed_attempts
 FROM silver_transactions GROUP BY 1"""
+
+DUNNING_FUNNEL_SQL = SILVER_CTES + f"""
+, f AS (
+  SELECT f.transaction_date, f.amount,
+    EXISTS (SELECT 1 FROM silver_transactions r
+            WHERE r.subscriber_id = f.subscriber_id AND r.is_retry
+              AND r.transaction_date BETWEEN f.transaction_date + 1 AND f.transaction_date + {RECOVERY_WINDOW_DAYS}) AS retried,
+    EXISTS (SELECT 1 FROM silver_transactions r
+            WHERE r.subscriber_id = f.subscriber_id AND r.is_retry AND r.is_failed = false AND r.revenue > 0
+              AND r.transaction_date BETWEEN f.transaction_date + 1 AND f.transaction_date + {RECOVERY_WINDOW_DAYS}) AS recovered
+  FROM silver_transactions f
+  WHERE f.is_failed AND NOT coalesce(f.is_retry, false) AND f.transaction_date IS NOT NULL)
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS failed_first_attempts,
+  CAST(count(*) FILTER (WHERE retried) AS BIGINT) AS retried,
+  CAST(count(*) FILTER (WHERE recovered) AS BIGINT) AS recovered,
+  coalesce({sql_money_sum('CASE WHEN NOT recovered THEN amount END')}, 0.0) AS written_off_amount
+FROM f GROUP BY 1"""
