@@ -12,6 +12,7 @@ consistent even when a stage is recomputed after an executor loss.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def global_positions(
     spark = df.sparkSession
     checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (
+    staged = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
@@ -36,8 +37,12 @@ def global_positions(
             F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33),
         )
         .drop("_mid")
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisting first lets the checkpoint write the rows computed once
+    # instead of recomputing the sort for the write.
+    numbered = staged.checkpoint(eager=True)
+    staged.unpersist()
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

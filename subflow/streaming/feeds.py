@@ -80,10 +80,13 @@ def bronze_ingest_stream(spark: SparkSession, folder: str, root: str) -> dict[st
     """Append every arriving raw row, unchanged, to its bronze table with
     the micro-batch time as ``_ingested_at``."""
     paths = {}
+    # current_timestamp() is the micro-batch time; shift it so that it
+    # renders as UTC whatever the session time zone is.
+    utc_now = F.to_utc_timestamp(F.current_timestamp(), spark.conf.get("spark.sql.session.timeZone"))
     for raw_name, short in RAW_TABLES.items():
         out = f"{root}/bronze/{short}"
         stamped = raw_stream(spark, folder, raw_name).withColumn(
-            "_ingested_at", F.date_format(F.current_timestamp(), BATCH_STAMP)
+            "_ingested_at", F.date_format(utc_now, BATCH_STAMP)
         )
         _append(stamped, out, f"{root}/checkpoints/bronze_{short}")
         paths[short] = out
