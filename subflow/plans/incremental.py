@@ -27,6 +27,7 @@ from subflow.operators.quality import require_columns
 from subflow.plans.concurrency import run_all
 from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, layer_path
 from subflow.sources import RAW_TABLES, stamp_ingestion, write_table
+from subflow.sources.tables import check_replaceable
 
 LEDGER = "loaded_batches"
 # Layout of the stored deltas; a new layout starts a new folder so that a
@@ -35,6 +36,7 @@ LAYOUT_VERSION = 1
 
 
 def _write_partition(df: DataFrame, path: str) -> None:
+    check_replaceable(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

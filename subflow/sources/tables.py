@@ -49,8 +49,34 @@ def stamp_ingestion(raw: DataFrame, ingested_at: str) -> DataFrame:
     return raw.withColumn("_ingested_at", F.lit(ingested_at).cast("string"))
 
 
+class NotATable(ValueError):
+    """The target path holds something other than a table written by Spark."""
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only when it is absent or looks like Spark
+    output: a folder with a ``_SUCCESS`` marker, or a partitioned table
+    whose entries are all ``column=value`` folders or hidden files.  A
+    mistyped path therefore never wipes unrelated files."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return
+    if fs.getFileStatus(jvm_path).isDirectory():
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return
+        entries = fs.listStatus(jvm_path)
+        if not entries or all(
+            (e.isDirectory() and "=" in e.getPath().getName()) or e.getPath().getName()[:1] in "._"
+            for e in entries
+        ):
+            return
+    raise NotATable(f"{path} exists and is not a table written by Spark; not replacing it")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``df``."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
 
 

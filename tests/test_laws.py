@@ -153,3 +153,19 @@ def test_equal_time_prefers_incoming(spark):
     state = current.latest_state(current.subscriber_states(text_frame(spark, cols, [stored])))
     merged = current.merge_states(state, current.subscriber_states(text_frame(spark, cols, [again])))
     assert [r["country"] for r in merged.collect()] == ["BE"]
+
+
+def test_never_replaces_foreign_folders(spark, tmp_path):
+    from subflow.sources import write_table
+    from subflow.sources.tables import NotATable
+
+    foreign = tmp_path / "notes"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not a table")
+    with pytest.raises(NotATable):
+        write_table(spark.range(3), str(foreign))
+    assert (foreign / "keep.txt").exists()
+    table = str(tmp_path / "table")
+    write_table(spark.range(3), table)
+    write_table(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 5
