@@ -75,7 +75,8 @@ COUNT = "decimal(9,0)"
 
 
 def money(c: Column | str) -> Column:
-    return _col(c).cast(MONEY)
+    """A money value as decimal; infinite or out-of-range values are NULL."""
+    return _col(c).try_cast(MONEY)
 
 
 def money_sum(c: Column | str) -> Column:

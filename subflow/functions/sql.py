@@ -37,7 +37,7 @@ def sql_pct(num: str, den: str, digits: int = 2) -> str:
 
 
 def sql_money_sum(x: str) -> str:
-    return f"CAST(sum(CAST({x} AS DECIMAL(38,10))) AS DOUBLE)"
+    return f"CAST(sum(TRY_CAST({x} AS DECIMAL(28,10))) AS DOUBLE)"
 
 
 def sql_money_avg(x: str) -> str:

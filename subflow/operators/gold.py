@@ -286,7 +286,7 @@ LTV_CHANNEL_CTE = SUBSCRIBER_LTV_CTE + f"""
 , gold_ltv_by_channel AS (
   SELECT acquisition_channel, CAST(count(DISTINCT subscriber_id) AS BIGINT) AS subscribers,
     {sql_round(sql_money_avg('lifetime_revenue'), 2)} AS avg_ltv,
-    {sql_round('CAST(median(CAST(lifetime_revenue AS DECIMAL(38,10))) AS DOUBLE)', 2)} AS median_ltv,
+    {sql_round('CAST(median(TRY_CAST(lifetime_revenue AS DECIMAL(28,10))) AS DOUBLE)', 2)} AS median_ltv,
     {sql_round('max(lifetime_revenue)', 2)} AS max_ltv,
     {sql_round('min(lifetime_revenue)', 2)} AS min_ltv
   FROM ltv_joined GROUP BY 1)"""
