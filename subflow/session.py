@@ -34,13 +34,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-def output_root(spark: SparkSession, source: str) -> str:
-    """Folder that receives the tables built from ``source``.
+def shared_dir(spark: SparkSession) -> str:
+    """Stable shared folder for published tables, stream checkpoints and
+    batch ledgers.
 
-    ``subflow.output.dir`` wins when set; otherwise the tables go under the
-    shared checkpoint folder.  The sub-folder is named by a digest of the
-    source path, so a rerun over the same input replaces the same tables.
+    ``subflow.output.dir`` wins when set, then the configured
+    ``spark.checkpoint.dir`` itself (not the per-application sub-folder
+    SparkContext creates in it), so that a restarted application finds its
+    stream progress and loaded batches again.  A local session with neither
+    gets a private folder for the life of the session, as in tests.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark)
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not configured:
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir or subflow.output.dir to a shared folder")
+        configured = tempfile.mkdtemp(prefix="subflow-out-")
+        spark.conf.set(OUTPUT_DIR_CONF, configured)
+    return configured
+
+
+def output_root(spark: SparkSession, source: str) -> str:
+    """Folder that receives the tables built from ``source``: a sub-folder
+    of ``shared_dir`` named by a digest of the source path, so a rerun over
+    the same input replaces the same tables."""
+    base = shared_dir(spark)
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/subflow-tables/{tag}"
