@@ -149,7 +149,10 @@ def propensity_features(current: DataFrame, stats: DataFrame, as_of: date = AS_O
 def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Logistic churn score for every population subscriber, fitted on the
     non-holdout ones (subscriber ids ending in 0 or 5 are held out)."""
-    data = propensity_features(current, stats, as_of).cache()
+    # Every optimiser iteration is a pass over the cached rows; one
+    # partition per core keeps each pass a single wave of tasks.
+    cores = current.sparkSession.sparkContext.defaultParallelism
+    data = propensity_features(current, stats, as_of).repartition(cores).cache()
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
@@ -158,7 +161,7 @@ def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = A
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(maxIter=100, tol=1e-6, regParam=0.001, elasticNetParam=0.0, standardization=True)
+    lr = LogisticRegression(maxIter=100, tol=1e-4, regParam=0.001, elasticNetParam=0.0, standardization=True)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where(~F.col("is_holdout")))
     scored = model.transform(data)
     return scored.select(
