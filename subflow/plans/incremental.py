@@ -10,7 +10,9 @@ e-mail counts per recipient, revenue totals per payer and paid revenue per
 (month, partner, payer).  Gold is rebuilt from the sum of those deltas and
 the subscriber dimension, which equals a full refresh over every row
 loaded so far (sums are exact decimals and counts), late rows for old
-months included.  A batch is recorded in the ``loaded_batches`` ledger
+months included.  Every ``COMPACT_AFTER`` batches the deltas are folded
+into a snapshot, so a rebuild reads one snapshot and a bounded number of
+deltas however long the history.  A batch is recorded in the ``loaded_batches`` ledger
 only after all of its tables are written: a batch found in the ledger is
 skipped, and a batch interrupted part-way is simply written again.
 """
@@ -30,6 +32,15 @@ from subflow.sources import RAW_TABLES, stamp_ingestion, write_table
 from subflow.sources.tables import check_replaceable
 
 LEDGER = "loaded_batches"
+COMPACTIONS = "compactions"
+# Loose batch deltas tolerated before they are folded into a snapshot.
+COMPACT_AFTER = 16
+# Additive delta tables: key columns and summed columns.
+DELTA_SPECS = {
+    "email_sums": (["subscriber_id"], ["n", "o", "on", "c", "cn", "s"]),
+    "ltv_sums": (["subscriber_id"], ["revenue", "priced"]),
+    "paid": (["month", "partner_id", "subscriber_id"], ["revenue"]),
+}
 # Layout of the stored deltas; a new layout starts a new folder so that a
 # ledger written by an older layout is never trusted.
 LAYOUT_VERSION = 1
@@ -63,6 +74,7 @@ def apply_batch(
     root: str,
     batch_id: str,
     ingested_at: str,
+    compact_after: int = COMPACT_AFTER,
 ) -> bool:
     """Load one batch of raw rows and bring silver and gold up to date.
 
@@ -102,6 +114,8 @@ def apply_batch(
         F.lit(batch_id).alias("batch_id"), F.lit(ingested_at).alias("ingested_at")
     )
     _write_partition(record, f"{root.rstrip('/')}/{LEDGER}")
+    if len(_loose_batches(spark, root)) > compact_after:
+        compact(spark, root)
     return True
 
 
@@ -109,26 +123,84 @@ def delta_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/deltas/{name}"
 
 
-def _summed(spark: SparkSession, root: str, name: str, keys: list[str], columns: list[str]) -> DataFrame:
+def snapshot_path(root: str, name: str, snapshot_id: str) -> str:
+    return f"{root.rstrip('/')}/snapshots/{name}/{snapshot_id}"
+
+
+def _latest_compaction(spark: SparkSession, root: str) -> tuple[int, str | None, list[str]]:
+    """(sequence, snapshot id, covered batch ids) of the newest committed
+    compaction; (0, None, []) before the first one.  One small row."""
+    try:
+        records = spark.read.parquet(f"{root.rstrip('/')}/{COMPACTIONS}")
+    except AnalysisException:
+        return 0, None, []
+    newest = records.orderBy(F.col("seq").desc()).limit(1).collect()
+    if not newest:
+        return 0, None, []
+    return newest[0]["seq"], newest[0]["snapshot_id"], list(newest[0]["covered"])
+
+
+def _loose_batches(spark: SparkSession, root: str) -> list[str]:
+    """Loaded batches whose deltas are not yet folded into a snapshot."""
+    _, _, covered = _latest_compaction(spark, root)
+    ledger = loaded_batches(spark, root)
+    if ledger is None:
+        return []
+    return [r["batch_id"] for r in ledger.select("batch_id").collect() if r["batch_id"] not in set(covered)]
+
+
+def _live_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest snapshot of a delta table plus the deltas of batches
+    loaded after it.  Covered batches are excluded by a filter on the
+    partition column, so their files are not even listed for reading."""
+    _, snapshot_id, covered = _latest_compaction(spark, root)
     deltas = spark.read.parquet(delta_path(root, name))
-    return deltas.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+    if covered:
+        deltas = deltas.where(~F.col("batch_id").isin(covered))
+    deltas = deltas.drop("batch_id")
+    if snapshot_id is None:
+        return deltas
+    return spark.read.parquet(snapshot_path(root, name, snapshot_id)).unionByName(deltas)
+
+
+def _summed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    keys, columns = DELTA_SPECS[name]
+    live = _live_rows(spark, root, name)
+    return live.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def compact(spark: SparkSession, root: str) -> str:
+    """Fold the newest snapshot and all loose deltas into a new snapshot and
+    commit it; earlier files stay in place but are no longer read.  An
+    interrupted compaction is redone under the same snapshot id."""
+    seq, _, covered = _latest_compaction(spark, root)
+    loose = _loose_batches(spark, root)
+    snapshot_id = f"snapshot-{seq + 1:06d}"
+    run_all({
+        name: (lambda n=name: write_table(_summed(spark, root, n), snapshot_path(root, n, snapshot_id)))
+        for name in DELTA_SPECS
+    })
+    record = spark.range(1).select(
+        F.lit(seq + 1).alias("seq"),
+        F.lit(snapshot_id).alias("snapshot_id"),
+        F.array(*[F.lit(b) for b in sorted(set(covered) | set(loose))]).cast("array<string>").alias("covered"),
+    )
+    (
+        record.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("seq")
+        .parquet(f"{root.rstrip('/')}/{COMPACTIONS}")
+    )
+    return snapshot_id
 
 
 def write_gold(spark: SparkSession, root: str) -> None:
     """Rebuild the four gold tables from the summed deltas and silver
     subscribers."""
     subs = spark.read.parquet(layer_path(root, "silver", "subscribers")).drop("batch_id")
-    stats = gold.email_stats_from_sums(
-        _summed(spark, root, "email_sums", ["subscriber_id"], ["n", "o", "on", "c", "cn", "s"])
-    )
-    ltv = gold.ltv_from_sums(
-        _summed(spark, root, "ltv_sums", ["subscriber_id"], ["revenue", "priced"]).withColumn(
-            "revenue", money("revenue")
-        )
-    )
-    paid = _summed(spark, root, "paid", ["month", "partner_id", "subscriber_id"], ["revenue"]).withColumn(
-        "revenue", money("revenue")
-    )
+    stats = gold.email_stats_from_sums(_summed(spark, root, "email_sums"))
+    ltv = gold.ltv_from_sums(_summed(spark, root, "ltv_sums").withColumn("revenue", money("revenue")))
+    paid = _summed(spark, root, "paid").withColumn("revenue", money("revenue"))
     builders = {
         "mrr_monthly": lambda: gold.mrr_from_paid(paid, subs),
         "churn_by_segment": lambda: gold.churn_by_segment(subs),

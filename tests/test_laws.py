@@ -169,3 +169,21 @@ def test_never_replaces_foreign_folders(spark, tmp_path):
     write_table(spark.range(3), table)
     write_table(spark.range(5), table)
     assert spark.read.parquet(table).count() == 5
+
+
+def test_incremental_with_compaction_equals_full(spark, odd):
+    raws = {n: read_raw(spark, odd, n) for n in RAW_TABLES}
+    root = tempfile.mkdtemp(prefix="incr-compact-")
+    parts = {n: split(df, 3, seed=11) for n, df in raws.items()}
+    for i in (0, 1, 2):
+        batch = {n: p[i] for n, p in parts.items()}
+        assert incremental.apply_batch(spark, batch, root, f"b{i}", f"T{i}", compact_after=1)
+    assert not incremental.apply_batch(spark, {n: p[0] for n, p in parts.items()}, root, "b0", "T0", compact_after=1)
+    seq, snapshot, covered = incremental._latest_compaction(spark, root)
+    assert seq == 1 and snapshot == "snapshot-000001" and covered == ["b0", "b1"]
+    assert incremental._loose_batches(spark, root) == ["b2"]
+    subs = silver.clean_subscribers(raws["subscribers_raw"])
+    tx = silver.clean_transactions(raws["transactions_raw"])
+    emails = silver.clean_email_events(raws["email_events_raw"])
+    for name, want in refresh.gold_tables(subs, emails, tx).items():
+        assert as_rows(incremental.gold_table(spark, root, name)) == as_rows(want), name
