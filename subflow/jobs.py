@@ -2,8 +2,9 @@
 raw exports (``subscribers_raw``, ``email_events_raw``, ``transactions_raw``,
 ``partners`` and ``plan_catalog`` as Parquet) and returns a DataFrame.
 
-Jobs that publish a table write it under ``subflow.session.output_root``
-and return what was written, read back from storage.
+Jobs that publish a table write it under their own folder of
+``subflow.session.output_root`` and return what was written, read back
+from storage.
 """
 
 from __future__ import annotations
@@ -54,10 +55,16 @@ class Inputs:
         return silver.clean_transactions(self.raw("transactions_raw"), self.ingested_at)
 
 
+def job_root(spark: SparkSession, folder: str, job: str) -> str:
+    """Each job publishes under its own folder, so two jobs running at the
+    same time never write to the same table."""
+    return f"{output_root(spark, folder)}/{job}"
+
+
 def _publish(spark: SparkSession, folder: str, layer: str, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the ``<layer>_<name>`` table of this input (the place
-    a full refresh writes it) and return it read back."""
-    path = refresh.layer_path(output_root(spark, folder), layer, name)
+    """Write ``df`` as the ``<layer>_<name>`` table of this input and return
+    it read back."""
+    path = refresh.layer_path(job_root(spark, folder, f"{layer}_{name}"), layer, name)
     write_table(df, path)
     return spark.read.parquet(path)
 
@@ -239,7 +246,7 @@ def subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
     (if any), so replaying the same exports leaves it unchanged.
     """
     src = Inputs(spark, folder)
-    path = refresh.layer_path(output_root(spark, folder), "silver", "current_subscribers")
+    path = refresh.layer_path(job_root(spark, folder, "subscriber_upsert"), "silver", "current_subscribers")
     incoming = current.subscriber_states(src.raw("subscribers_raw"))
     try:
         existing = spark.read.parquet(path)
@@ -440,14 +447,14 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the three raw exports as bronze tables; rows per table."""
     src = Inputs(spark, folder)
-    paths = refresh.bronze_ingest(spark, _raws(src), output_root(spark, folder), src.ingested_at)
+    paths = refresh.bronze_ingest(spark, _raws(src), job_root(spark, folder, "bronze_ingest"), src.ingested_at)
     return refresh.row_counts(spark, paths)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all bronze, silver and gold tables; rows per written table."""
     src = Inputs(spark, folder)
-    return refresh.full_refresh(spark, _raws(src), output_root(spark, folder), src.ingested_at)
+    return refresh.full_refresh(spark, _raws(src), job_root(spark, folder, "full_refresh"), src.ingested_at)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,7 +469,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the raw tables as CSV folders; rows read back per table."""
-    return refresh.export_raw_csv(spark, _raws(Inputs(spark, folder)), output_root(spark, folder))
+    return refresh.export_raw_csv(spark, _raws(Inputs(spark, folder)), job_root(spark, folder, "export_raw_csv"))
 
 
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,7 +480,7 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     folder again is recognised and skipped.
     """
     src = Inputs(spark, folder)
-    root = f"{output_root(spark, folder)}/incremental/v{incremental.LAYOUT_VERSION}"
+    root = f"{job_root(spark, folder, 'incremental')}/v{incremental.LAYOUT_VERSION}"
     batch_id = "export-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
     incremental.apply_batch(spark, _raws(src), root, batch_id, src.ingested_at)
     return incremental.gold_table(spark, root, "mrr_monthly")
@@ -482,7 +489,7 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming ---------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, folder: str) -> str:
-    return f"{output_root(spark, folder)}/streams/v{feeds.STATE_VERSION}"
+    return f"{job_root(spark, folder, 'streams')}/v{feeds.STATE_VERSION}"
 
 
 def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
