@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "subflow.output.dir"
+OUTPUT_DIR_CONF = "spark.subflow.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -38,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
     """Stable shared folder for published tables, stream checkpoints and
     batch ledgers.
 
-    ``subflow.output.dir`` wins when set, then the configured
+    ``spark.subflow.output.dir`` wins when set, then the configured
     ``spark.checkpoint.dir`` itself (not the per-application sub-folder
     SparkContext creates in it), so that a restarted application finds its
     stream progress and loaded batches again.  A local session with neither
@@ -49,7 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir or subflow.output.dir to a shared folder")
+            raise RuntimeError("set spark.checkpoint.dir or spark.subflow.output.dir to a shared folder")
         configured = tempfile.mkdtemp(prefix="subflow-out-")
         spark.conf.set(OUTPUT_DIR_CONF, configured)
     return configured

@@ -19,7 +19,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("subflow.output.dir", out)
+        .config("spark.subflow.output.dir", out)
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
