@@ -7,6 +7,8 @@ import pytest
 from subflow.operators import gold, kpis, rules, silver
 from tests.helpers import csv_frame
 
+# Made-up rows for the test, with deliberately bad values (an unparseable
+# conversion date and amount, an upper-case status, a 30 February).
 SUBSCRIBERS = """
 subscriber_id,partner_id,partner_name,acquisition_channel,acquisition_date,conversion_date,plan_type,monthly_amount,status,churn_date,churn_reason,country
 S1,P001,Alpha,referral,2024-01-01,2024-01-05,monthly,9.9,churned,2024-03-05,price,FR

@@ -34,6 +34,7 @@ def test_upsert_independent_of_batches_and_replay(spark, odd):
 
 
 def test_older_state_never_wins(spark):
+    # Made-up subscriber states for the test.
     cols = ["subscriber_id", "partner_id", "partner_name", "acquisition_channel", "acquisition_date",
             "conversion_date", "plan_type", "monthly_amount", "status", "churn_date", "churn_reason",
             "country", "updated_at"]
@@ -143,6 +144,7 @@ def test_csv_exports_to_gold_round_trip(spark, odd):
 
 
 def test_equal_time_prefers_incoming(spark):
+    # Made-up subscriber states for the test.
     cols = ["subscriber_id", "partner_id", "partner_name", "acquisition_channel", "acquisition_date",
             "conversion_date", "plan_type", "monthly_amount", "status", "churn_date", "churn_reason",
             "country", "updated_at"]

@@ -10,6 +10,7 @@ from subflow.functions import parse_date, parse_flag, parse_number, round_half_a
 from subflow.functions.sql import sql_date, sql_flag, sql_number, sql_round
 from tests.helpers import text_frame
 
+# Made-up texts for the test, clean and deliberately malformed.
 DATES = [
     ("2024-01-05", dt.date(2024, 1, 5)),
     ("2024/1/5", dt.date(2024, 1, 5)),

@@ -8,6 +8,7 @@ from subflow.functions import parse_date, parse_flag, parse_number
 from subflow.functions.sql import sql_date, sql_flag, sql_number
 from tests.helpers import text_frame
 
+# Fragments of made-up texts, combined at random by the test.
 DATE_PIECES = st.sampled_from(["2024", "1999", "0202", "-", "/", "1", "01", "12", "13", "29", "30", "31",
                                " ", "T", "10:00", ":30", ".5", "x", "Z"])
 NUMBER_PIECES = st.sampled_from(["1", "0", "11", ".", ",", "9", "-", "+", "e", "E", "5", " ", "EUR", "x"])
