@@ -473,16 +473,18 @@ def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the exports in ``folder`` as one batch on top of earlier loads
-    and return the monthly revenue over everything loaded.
+    """Load the deliveries in ``folder`` as successive batches on top of
+    earlier loads and return the monthly revenue over everything loaded.
 
-    The batch identity is derived from the folder, so loading the same
-    folder again is recognised and skipped.
+    Each ``<table><key>.parquet`` file set is one delivery, loaded in key
+    order; the batch identity comes from the folder and the key, so a
+    delivery loaded before is recognised and skipped.
     """
-    src = Inputs(spark, folder)
     root = f"{job_root(spark, folder, 'incremental')}/v{incremental.LAYOUT_VERSION}"
-    batch_id = "export-" + hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    incremental.apply_batch(spark, _raws(src), root, batch_id, src.ingested_at)
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    for key in incremental.deliveries(spark, folder):
+        raws = incremental.delivery_frames(spark, folder, key)
+        incremental.apply_batch(spark, raws, root, f"export-{tag}{key}", RUN_STAMP)
     return incremental.gold_table(spark, root, "mrr_monthly")
 
 

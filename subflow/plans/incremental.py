@@ -119,6 +119,34 @@ def apply_batch(
     return True
 
 
+def deliveries(spark: SparkSession, folder: str) -> list[str]:
+    """Delivery keys found in ``folder``: a raw export file named
+    ``<table><key>.parquet`` (for example ``transactions_raw-0003.parquet``,
+    or the bare ``transactions_raw.parquet`` with an empty key) belongs to
+    delivery ``<key>``.  Keys are returned in name order."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    keys = set()
+    for table in RAW_TABLES:
+        pattern = hadoop.Path(f"{folder.rstrip('/')}/{table}*.parquet")
+        statuses = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        for status in statuses:
+            keys.add(status.getPath().getName()[len(table):-len(".parquet")])
+    return sorted(keys)
+
+
+def delivery_frames(spark: SparkSession, folder: str, key: str) -> dict[str, DataFrame]:
+    """The raw exports of one delivery; a table missing from it is empty."""
+    frames = {}
+    for table in RAW_TABLES:
+        path = f"{folder.rstrip('/')}/{table}{key}.parquet"
+        try:
+            df = spark.read.parquet(path)
+        except AnalysisException:
+            df = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder).limit(0)
+        frames[table] = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    return frames
+
+
 def delta_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/deltas/{name}"
 

@@ -189,3 +189,20 @@ def test_incremental_with_compaction_equals_full(spark, odd):
     emails = silver.clean_email_events(raws["email_events_raw"])
     for name, want in refresh.gold_tables(subs, emails, tx).items():
         assert as_rows(incremental.gold_table(spark, root, name)) == as_rows(want), name
+
+
+def test_incremental_job_loads_each_delivery(spark, odd):
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    for name in RAW_TABLES:
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        step = -(-table.num_rows // 3)
+        for i in range(3):
+            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"{name}-{i:04d}.parquet"))
+    assert incremental.deliveries(spark, folder) == ["-0000", "-0001", "-0002"]
+    got = jobs.incremental_gold_refresh(spark, folder)
+    subs = silver.clean_subscribers(read_raw(spark, odd, "subscribers_raw"))
+    tx = silver.clean_transactions(read_raw(spark, odd, "transactions_raw"))
+    assert as_rows(got) == as_rows(gold.mrr_monthly(tx, subs))
+    assert as_rows(jobs.incremental_gold_refresh(spark, folder)) == as_rows(got)
