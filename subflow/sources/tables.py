@@ -14,12 +14,13 @@ RAW_TABLES = {
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw export, every column cast to text.
+    """One raw export, every column cast to text: all ``<name>*.parquet``
+    files of ``folder`` (a single file, or one file per delivery).
 
     The exports are text already; the cast only guards against a writer
     that typed a column, so that silver always parses text.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 

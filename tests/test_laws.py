@@ -206,3 +206,5 @@ def test_incremental_job_loads_each_delivery(spark, odd):
     tx = silver.clean_transactions(read_raw(spark, odd, "transactions_raw"))
     assert as_rows(got) == as_rows(gold.mrr_monthly(tx, subs))
     assert as_rows(jobs.incremental_gold_refresh(spark, folder)) == as_rows(got)
+    # Batch jobs read every delivery file of a table.
+    assert as_rows(jobs.mrr_monthly(spark, folder)) == as_rows(got)
