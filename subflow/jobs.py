@@ -1,6 +1,7 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder holding the
-raw exports (``subscribers_raw``, ``email_events_raw``, ``transactions_raw``,
-``partners`` and ``plan_catalog`` as Parquet) and returns a DataFrame.
+raw exports (``subscribers_raw*``, ``email_events_raw*`` and
+``transactions_raw*`` Parquet files, one per delivery or a single one, and
+``partners`` and ``plan_catalog``) and returns a DataFrame.
 
 Jobs that publish a table write it under their own folder of
 ``subflow.session.output_root`` and return what was written, read back
