@@ -208,3 +208,24 @@ def test_incremental_job_loads_each_delivery(spark, odd):
     assert as_rows(jobs.incremental_gold_refresh(spark, folder)) == as_rows(got)
     # Batch jobs read every delivery file of a table.
     assert as_rows(jobs.mrr_monthly(spark, folder)) == as_rows(got)
+
+
+def test_delivery_without_a_table_loads_it_empty(spark, odd):
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="deliveries-gap-")
+    for name in RAW_TABLES:
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), os.path.join(folder, f"{name}-a.parquet"))
+        if name != "transactions_raw":
+            pq.write_table(table.slice(half), os.path.join(folder, f"{name}-b.parquet"))
+        else:
+            pq.write_table(table.slice(half), os.path.join(folder, f"{name}-a2.parquet"))
+    frames = incremental.delivery_frames(spark, folder, "-b")
+    assert frames["transactions_raw"].count() == 0
+    assert frames["transactions_raw"].columns == read_raw(spark, odd, "transactions_raw").columns
+    got = jobs.incremental_gold_refresh(spark, folder)
+    subs = silver.clean_subscribers(read_raw(spark, odd, "subscribers_raw"))
+    tx = silver.clean_transactions(read_raw(spark, odd, "transactions_raw"))
+    assert as_rows(got) == as_rows(gold.mrr_monthly(tx, subs))
