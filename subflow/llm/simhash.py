@@ -54,15 +54,16 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id`` and ``fingerprint`` (bigint) of every row; a NULL text counts as empty."""
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    """``id``, ``text_hash`` and ``fingerprint`` (bigint) of every row; a NULL text counts as empty."""
+    text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [simhash(text.as_py(), shingle_words) for text in batch["text"]]
-            yield pa.record_batch([batch["id"], pa.array(prints, pa.int64())], ["id", "fingerprint"])
+            yield pa.record_batch([batch["id"], batch["text_hash"], pa.array(prints, pa.int64())], ["id", "text_hash", "fingerprint"])
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint bigint")
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, text_hash bigint, fingerprint bigint")
 
 
 class TrieJoin:
@@ -213,6 +214,19 @@ def near_links(prints: DataFrame, max_bits: int, group_size: int = GROUP_SIZE) -
     return rows.mapInArrow(run, "a bigint, b bigint")
 
 
+def grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all rows, and for each distinct one its group's ``root``
+    and smallest id."""
+    rows = stored(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    distinct = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    named = distinct.groupBy("root").agg(F.min("first").alias("component_id"))
+    return rows, distinct.join(named, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -225,14 +239,27 @@ def near_duplicates(
     grouped as well; its NULL never becomes a component id unless its whole
     group lacks ids.  Rows that repeat an id are fingerprinted one by one.
     """
-    rows = stored(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    distinct = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    named = distinct.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = distinct.join(named, "root").select("fingerprint", "component_id")
+    rows, groups = grouped(docs, shingle_words, max_bits, id_column, text_column)
     return rows.join(groups, "fingerprint").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each near-duplicate group.
+
+    It is the one with the smallest id; between rows that share it, or that
+    have none, a hash of the text decides, and equal rows count once.
+    """
+    rows, groups = grouped(docs, shingle_words, max_bits, id_column, text_column)
+    name = F.coalesce(F.col("id").cast("string"), F.lit(""))
+    rank = F.struct(F.col("id").isNull(), "id", "text_hash", name.alias("name"))
+    kept = rows.join(groups, "fingerprint").groupBy("root").agg(F.min(rank).alias("k")).select("k.name", "k.text_hash")
+    text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("row"), F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("name"), F.xxhash64(text).alias("text_hash")
+    )
+    # Both steps need the rows of a key together, so the texts move once.
+    return keyed.join(kept, ["name", "text_hash"], "left_semi").dropDuplicates(["name", "text_hash"]).select("row.*")

@@ -84,3 +84,11 @@ def test_components_of_chains(spark):
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     expected = {i: i // 20 * 20 for i in range(60)} | {200: 150, 150: 150}
     assert {r.node: r.root for r in found} == expected
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(5, "a b c d", "x"), (3, "a b c d", "y"), (3, "a b c d", "y"), (9, "quite another text", "z"), (None, "a b c d", "w"), (None, "no id at all", "v"), (8, None, "u")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.row for r in kept.collect()) == ["u", "v", "y", "z"]
