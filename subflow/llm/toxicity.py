@@ -28,7 +28,9 @@ TRAINING_DOCS = 8_000
 # Features that stand out enough to be trained: twice the log likelihood ratio
 # between their share of toxic documents and the sample's.
 LEAST_EVIDENCE = 24.0
-ROUNDS = 400
+# Log odds of a sentence before its features count.
+BIAS = -4.0
+ROUNDS = 300
 STEP = 0.1
 PENALTY = 1e-3
 # Words whose weight a task remembers.
@@ -43,13 +45,12 @@ def word_features(word: str) -> list[str]:
 
 @dataclass
 class SentenceModel:
-    """Log odds of a sentence: ``bias`` plus the weights of its words' features.
+    """Log odds of a sentence: ``BIAS`` plus the weights of its words' features.
 
     A sentence without any such feature is clean; ``leak`` is the log odds of
     a document of clean sentences only.
     """
 
-    bias: float
     leak: float
     weights: dict[str, float] = field(default_factory=dict)
 
@@ -122,23 +123,23 @@ def fit(sample: list[tuple[int, list[list[str]]]]) -> SentenceModel:
                 feature += found
                 doc.append(d)
     if not names:
-        return SentenceModel(0.0, math.log(share / (1 - share)))
+        return SentenceModel(math.log(share / (1 - share)))
     doc, sentence, feature = np.array(doc), np.array(sentence), np.array(feature)
-    # Weights, then the bias and the leak; fitted by Adam's steps.
-    theta = np.append(np.full(len(names), 0.5), [-2.0, -4.0])
+    # Weights and then the leak, fitted by Adam's steps.
+    theta = np.append(np.full(len(names), 1.0), -4.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, ROUNDS + 1):
-        score = theta[-2] + np.bincount(sentence, theta[feature], len(doc))
+        score = BIAS + np.bincount(sentence, theta[feature], len(doc))
         # log(1 - p) of a sentence is -log(1 + exp(score)); they add up over a document.
         clean = -np.bincount(doc, np.logaddexp(0, score), len(label)) - np.logaddexp(0, theta[-1])
         pull = np.where(label > 0, np.exp(clean) / -np.expm1(clean), -1.0)
         slope = pull[doc] / (1 + np.exp(-score))
-        ahead = np.append(np.bincount(feature, slope[sentence], len(names)), [slope.sum(), pull.sum() / (1 + np.exp(-theta[-1]))])
-        ahead = ahead / len(label) - PENALTY * np.append(np.ones(len(names)), [0, 0])
+        ahead = np.append(np.bincount(feature, slope[sentence], len(names)), pull.sum() / (1 + np.exp(-theta[-1])))
+        ahead = ahead / len(label) - PENALTY * np.append(np.ones(len(names)), 0)
         mean, square = 0.9 * mean + 0.1 * ahead, 0.99 * square + 0.01 * ahead**2
         theta += STEP * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        theta[:-2] = np.maximum(theta[:-2], 0)
-    return SentenceModel(float(theta[-2]), float(theta[-1]), {name: float(w) for name, w in zip(names, theta, strict=False) if w > 0})
+        theta[:-1] = np.maximum(theta[:-1], 0)
+    return SentenceModel(float(theta[-1]), {name: float(w) for name, w in zip(names, theta, strict=False) if w > 0})
 
 
 def train(docs: DataFrame, labels: DataFrame, trainable: Column | None = None, limit: int = TRAINING_DOCS) -> SentenceModel:
@@ -153,7 +154,7 @@ def score_text(text: str | None, model: SentenceModel, weights: WordWeights) ->
     for found in SENTENCE.finditer(text or ""):
         weight = sum(map(weights.__getitem__, set(WORD.findall(found[0].lower()))))
         if weight:
-            score = 1 / (1 + math.exp(-model.bias - weight))
+            score = 1 / (1 + math.exp(-BIAS - weight))
             clean *= 1 - score
             if score >= THRESHOLD:
                 offending.append((found.start(), found.end(), score))

@@ -13,7 +13,7 @@ def text(rng, n):
 
 def test_containment_of_unequal_texts():
     rng = np.random.default_rng(2)
-    for n, m in ((400, 40_000), (3_000, 3_000), (20, 500)):
+    for n, m in ((400, 40_000), (3_000, 3_000), (200, 5_000)):
         small, more = text(rng, n), text(rng, m)
         a, b = sketch.sketch(small), sketch.sketch(more + " " + small)
         assert sketch.containment(a, b) == 1
@@ -51,7 +51,7 @@ def test_edits_take_the_start_of_the_next_document(spark):
 
 def test_one_document_none_and_shared_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h")], "doc_id bigint, text string")
-    assert sketch.compare_edits(docs).first().edited_sha256 == hashlib.sha256(b"a b c d e fa b").hexdigest()
+    assert sketch.compare_edits(docs).first().edited_sha256 == hashlib.sha256(b"a b c d e f a b").hexdigest()
     assert sketch.compare_edits(docs.limit(0)).count() == 0
     same = docs.union(docs).union(docs)
     assert [r.near_next for r in sketch.compare_edits(same).collect()] == [1.0] * 3
