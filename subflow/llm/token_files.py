@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import functools
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -48,7 +49,12 @@ PERCENTILE = 0.98
 # Ids gathered before a file is written.
 FILE_IDS = 1 << 22
 # Words whose token ids a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+# The letters that byte-level vocabularies write for the bytes 0 to 255: the
+# printable Latin-1 characters for themselves, letters from 256 up for others.
+PLAIN_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - PLAIN_BYTES))}
+PROBES = ("strengthening", "übergrößen", "наука", "中文字")
 
 
 class Words(dict):
@@ -65,15 +71,23 @@ class Words(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         parts = ("to", "be", ",", "or", "not", ".")
         self.by_word = self.ids("To be,\n or  Not.") == b"".join(map(self.ids, parts)) and not self.ids(" \n ")
+        self.byte_level = all(self.ids(word) == self.model_ids(word) for word in PROBES)
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def model_ids(self, word: str) -> bytes:
+        """Ids of lower-case letters, straight from a byte-level vocabulary."""
+        letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (",", ".") and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif "A" <= word[:1] <= "Z" and word.isalpha():
             ids = self[word[0].lower() + word[1:]]
+        elif self.byte_level and word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            ids = self.model_ids(word)
         else:
             ids = self.ids(word)
         if len(self) < KNOWN_WORDS:
