@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 TOLERANCE = 1e-7
 STEPS = 60
 # Documents of one source that are rounded in one task.
-GROUP_DOCS = 50_000
+GROUP_DOCS = 4_000
 
 
 def document_columns() -> list[Column]:

@@ -93,13 +93,15 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     Documents are dealt into ranges of ``doc_id``, and the first document of
     each range goes to the end of the range before as well (of the first range:
-    to the end of the last).  Only the starts of the ranges, one id for each
-    partition, pass through the driver.  Texts travel compressed.  Rows have
+    to the end of the last).  There are as many ranges as the session has
+    shuffle partitions.  Only their starts, one id for each, pass through the
+    driver.  Texts travel compressed.  Rows have
     ``part``, ``guest`` (is from the next range), ``place``, ``doc_id`` and
     ``body`` and are sorted in this order inside a partition.
     """
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(FIRST_PLACE)).alias("place")
-    ranges = docs.select(place).repartitionByRange("place").groupBy(F.spark_partition_id()).agg(F.min("place").alias("start"))
+    wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = docs.select(place).repartitionByRange(wanted, "place").groupBy(F.spark_partition_id()).agg(F.min("place").alias("start"))
     starts = np.array(sorted(r.start for r in ranges.collect()), np.int64)
     parts = max(len(starts), 1)
 

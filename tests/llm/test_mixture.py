@@ -33,7 +33,7 @@ def corpus(seed=1):
     return [*rows, (5000, None, "a")]
 
 
-@pytest.mark.parametrize("group", [100, 50_000])
+@pytest.mark.parametrize("group", [100, 4_000])
 def test_words_taken_meet_the_targets(spark, monkeypatch, group):
     monkeypatch.setattr(mixture, "GROUP_DOCS", group)
     rows = corpus()
