@@ -11,16 +11,16 @@ from storage.
 from __future__ import annotations
 
 import hashlib
-import os
+from datetime import UTC, datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
 from subflow.operators import approx, current, engagement, gold, kpis, lifecycle, models, payments, quality, rules, silver
 from subflow.plans import incremental, refresh
-from subflow.session import output_root
+from subflow.session import output_root, qualified_path
 from subflow.sources import read_catalog, read_raw, write_table
+from subflow.sources.tables import latest_version, write_version
 from subflow.streaming import feeds
 
 
@@ -35,25 +35,31 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
 
+    def needed(self, name: str) -> DataFrame:
+        """A raw export for silver; MissingColumns if it lacks some."""
+        raw = self.raw(name)
+        quality.require_columns(raw, name)
+        return raw
+
     def catalog(self, name: str) -> DataFrame:
         return read_catalog(self.spark, self.folder, name)
 
     @property
     def subscribers(self) -> DataFrame:
-        return silver.clean_subscribers(self.raw("subscribers_raw"), self.ingested_at)
+        return silver.clean_subscribers(self.needed("subscribers_raw"), self.ingested_at)
 
     @property
     def emails(self) -> DataFrame:
-        return silver.clean_email_events(self.raw("email_events_raw"), self.ingested_at)
+        return silver.clean_email_events(self.needed("email_events_raw"), self.ingested_at)
 
     @property
     def current(self) -> DataFrame:
         """Latest exported state of each subscriber."""
-        return current.subscriber_upsert(self.raw("subscribers_raw"))
+        return current.current_subscribers(self.needed("subscribers_raw"))
 
     @property
     def transactions(self) -> DataFrame:
-        return silver.clean_transactions(self.raw("transactions_raw"), self.ingested_at)
+        return silver.clean_transactions(self.needed("transactions_raw"), self.ingested_at)
 
 
 def job_root(spark: SparkSession, folder: str, job: str) -> str:
@@ -248,14 +254,10 @@ def subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     src = Inputs(spark, folder)
     path = refresh.layer_path(job_root(spark, folder, "subscriber_upsert"), "silver", "current_subscribers")
-    incoming = current.subscriber_states(src.raw("subscribers_raw"))
-    try:
-        existing = spark.read.parquet(path)
-        merged = current.merge_states(existing, incoming).checkpoint(eager=True)
-    except AnalysisException:
-        merged = current.latest_state(incoming)
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    incoming = current.subscriber_states(src.needed("subscribers_raw"))
+    number, existing = latest_version(spark, path)
+    merged = current.merge_states(existing, incoming) if existing else current.latest_state(incoming)
+    return write_version(merged, path, number + 1)
 
 
 def churn_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,15 +479,15 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load the deliveries in ``folder`` as successive batches on top of
     earlier loads and return the monthly revenue over everything loaded.
 
-    Each ``<table><key>.parquet`` file set is one delivery, loaded in key
-    order; the batch identity comes from the folder and the key, so a
-    delivery loaded before is recognised and skipped.
+    ``<table><key>.parquet`` of the three tables are one delivery, loaded in
+    key order.  A table of a delivery that was loaded before is skipped, one
+    that arrives later is loaded then.
     """
     root = f"{job_root(spark, folder, 'incremental')}/v{incremental.LAYOUT_VERSION}"
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified_path(spark, folder).encode()).hexdigest()[:16]
     for key in incremental.deliveries(spark, folder):
         raws = incremental.delivery_frames(spark, folder, key)
-        incremental.apply_batch(spark, raws, root, f"export-{tag}{key}", RUN_STAMP)
+        incremental.apply_batch(spark, raws, root, f"export-{tag}{key}", datetime.now(UTC).isoformat())
     return incremental.gold_table(spark, root, "mrr_monthly")
 
 

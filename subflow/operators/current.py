@@ -45,6 +45,18 @@ def latest_state(
     return picked.select(key, *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
+def current_subscribers(raw: DataFrame) -> DataFrame:
+    """The same rows as ``subscriber_upsert``, for reports that need a few columns.
+
+    Each column is picked on its own, so Spark neither reads nor shuffles the
+    ones that a report leaves out.  Rows of one subscriber and ``updated_at``
+    are copies, so the columns of a row stay together.
+    """
+    states = subscriber_states(raw)
+    rest = [c for c in states.columns if c != "subscriber_id"]
+    return states.groupBy("subscriber_id").agg(*[F.max_by(c, "updated_at").alias(c) for c in rest])
+
+
 def subscriber_upsert(raw: DataFrame) -> DataFrame:
     """Current state per subscriber_id from subscriber export rows."""
     return latest_state(subscriber_states(raw))

@@ -12,9 +12,13 @@ the subscriber dimension, which equals a full refresh over every row
 loaded so far (sums are exact decimals and counts), late rows for old
 months included.  Every ``COMPACT_AFTER`` batches the deltas are folded
 into a snapshot, so a rebuild reads one snapshot and a bounded number of
-deltas however long the history.  A batch is recorded in the ``loaded_batches`` ledger
-only after all of its tables are written: a batch found in the ledger is
-skipped, and a batch interrupted part-way is simply written again.
+deltas however long the history.
+
+The ``loaded_tables`` ledger records each table of a batch once its rows and
+deltas are written.  Only recorded rows count, in gold as in snapshots.  A
+recorded table is skipped when its batch comes again, one that was missing or
+interrupted is loaded then.  Gold carries the number of records it was built
+from and is rebuilt when the ledger has more.
 """
 
 from __future__ import annotations
@@ -22,16 +26,18 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subflow.functions import money
 from subflow.operators import gold
-from subflow.operators.quality import require_columns
+from subflow.operators.quality import REQUIRED_RAW_COLUMNS, require_columns
 from subflow.plans.concurrency import run_all
 from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, layer_path
 from subflow.sources import RAW_TABLES, stamp_ingestion, write_table
-from subflow.sources.tables import check_replaceable
+from subflow.sources.tables import check_replaceable, raw_deliveries, read_text_columns
 
-LEDGER = "loaded_batches"
+LEDGER = "loaded_tables"
+GOLD_BUILT = "gold_built"
 COMPACTIONS = "compactions"
 # Loose batch deltas tolerated before they are folded into a snapshot.
 COMPACT_AFTER = 16
@@ -41,31 +47,36 @@ DELTA_SPECS = {
     "ltv_sums": (["subscriber_id"], ["revenue", "priced"]),
     "paid": (["month", "partner_id", "subscriber_id"], ["revenue"]),
 }
+# The table whose rows each delta sums up.
+DELTA_SOURCES = {"email_sums": "email_events", "ltv_sums": "transactions", "paid": "transactions"}
+DELTA_BUILDERS = {"email_sums": gold.email_sums, "ltv_sums": gold.ltv_sums, "paid": gold.paid_per_subscriber}
 # Layout of the stored deltas; a new layout starts a new folder so that a
 # ledger written by an older layout is never trusted.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
+def _write_partition(df: DataFrame, path: str, *keys: str) -> None:
     check_replaceable(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*(keys or ["batch_id"]))
         .parquet(path)
     )
 
 
-def loaded_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{LEDGER}")
-    except AnalysisException:
-        return None
+def _read(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A stored table, or no rows of ``schema`` before its first write; any
+    other trouble with it is an error."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if own.getFileSystem(spark._jsc.hadoopConfiguration()).exists(own):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
-def is_loaded(spark: SparkSession, root: str, batch_id: str) -> bool:
-    ledger = loaded_batches(spark, root)
-    return ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+def loaded_tables(spark: SparkSession, root: str) -> DataFrame:
+    """``batch_id``, ``table_name`` and ``ingested_at`` of everything loaded."""
+    return _read(spark, f"{root.rstrip('/')}/{LEDGER}", "ingested_at string, batch_id string, table_name string")
 
 
 def apply_batch(
@@ -78,154 +89,117 @@ def apply_batch(
 ) -> bool:
     """Load one batch of raw rows and bring silver and gold up to date.
 
-    Returns False when the batch was already loaded (nothing is changed).
+    ``raws`` holds the tables that have arrived; others may follow under the
+    same ``batch_id``.  Returns False when there was nothing to do.
     """
-    if is_loaded(spark, root, batch_id):
-        return False
-    for name, df in raws.items():
+    known = {r.table_name for r in loaded_tables(spark, root).where(F.col("batch_id") == batch_id).collect()}
+    new = {name: df for name, df in raws.items() if RAW_TABLES[name] not in known}
+    for name, df in new.items():
         require_columns(df, name)
 
     def load(raw_name: str, short: str) -> None:
-        bronze_path = layer_path(root, "bronze", short)
-        _write_partition(
-            stamp_ingestion(raws[raw_name], ingested_at).withColumn("batch_id", F.lit(batch_id)),
-            bronze_path,
+        own = F.lit(batch_id)
+        bronze_path, silver_path = layer_path(root, "bronze", short), layer_path(root, "silver", short)
+        _write_partition(stamp_ingestion(new[raw_name], ingested_at).withColumn("batch_id", own), bronze_path)
+        columns = new[raw_name].columns
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "batch_id"]])
+        bronze = spark.read.schema(schema).parquet(bronze_path).where(F.col("batch_id") == batch_id)
+        typed = SILVER_BUILDERS[raw_name](bronze.drop("batch_id"), ingested_at)
+        _write_partition(typed.withColumn("batch_id", own), silver_path)
+        rows = _read(spark, silver_path, _silver_schema(spark, raw_name)).where(F.col("batch_id") == batch_id)
+        for name in [n for n, source in DELTA_SOURCES.items() if source == short]:
+            _write_partition(DELTA_BUILDERS[name](rows).withColumn("batch_id", own), delta_path(root, name))
+
+    run_all({RAW_TABLES[name]: (lambda r=name: load(r, RAW_TABLES[r])) for name in new})
+    if new:
+        record = spark.createDataFrame(
+            [(ingested_at, batch_id, RAW_TABLES[name]) for name in new], "ingested_at string, batch_id string, table_name string"
         )
-        bronze = spark.read.parquet(bronze_path).where(F.col("batch_id") == batch_id)
-        typed = SILVER_BUILDERS[raw_name](bronze.drop("_ingested_at", "batch_id"), ingested_at)
-        _write_partition(typed.withColumn("batch_id", F.lit(batch_id)), layer_path(root, "silver", short))
-
-    run_all({short: (lambda r=raw_name, s=short: load(r, s)) for raw_name, short in RAW_TABLES.items()})
-
-    def batch_silver(short: str) -> DataFrame:
-        return spark.read.parquet(layer_path(root, "silver", short)).where(F.col("batch_id") == batch_id)
-
-    deltas = {
-        "email_sums": lambda: gold.email_sums(batch_silver("email_events")),
-        "ltv_sums": lambda: gold.ltv_sums(batch_silver("transactions")),
-        "paid": lambda: gold.paid_per_subscriber(batch_silver("transactions")),
-    }
-    run_all({
-        name: (lambda n=name: _write_partition(deltas[n]().withColumn("batch_id", F.lit(batch_id)), delta_path(root, n)))
-        for name in deltas
-    })
+        _write_partition(record, f"{root.rstrip('/')}/{LEDGER}", "batch_id", "table_name")
+    records = loaded_tables(spark, root).count()
+    built = _read(spark, f"{root.rstrip('/')}/{GOLD_BUILT}", "records bigint").first()
+    if built and built.records == records:
+        return False
     write_gold(spark, root)
-    record = spark.range(1).select(
-        F.lit(batch_id).alias("batch_id"), F.lit(ingested_at).alias("ingested_at")
-    )
-    _write_partition(record, f"{root.rstrip('/')}/{LEDGER}")
-    if len(_loose_batches(spark, root)) > compact_after:
+    write_table(spark.createDataFrame([(records,)], "records bigint"), f"{root.rstrip('/')}/{GOLD_BUILT}")
+    if _loose(spark, root).select("batch_id").distinct().count() > compact_after:
         compact(spark, root)
     return True
 
 
 def deliveries(spark: SparkSession, folder: str) -> list[str]:
-    """Delivery keys found in ``folder``: a raw export file named
-    ``<table><key>.parquet`` (for example ``transactions_raw-0003.parquet``,
-    or the bare ``transactions_raw.parquet`` with an empty key) belongs to
-    delivery ``<key>``.  Keys are returned in name order."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    keys = set()
-    for table in RAW_TABLES:
-        pattern = hadoop.Path(f"{folder.rstrip('/')}/{table}*.parquet")
-        statuses = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        for status in statuses:
-            keys.add(status.getPath().getName()[len(table):-len(".parquet")])
-    return sorted(keys)
+    """Keys of all deliveries in ``folder``, of whichever tables, in order."""
+    return sorted({key for table in RAW_TABLES for key in raw_deliveries(spark, folder, table)})
 
 
 def delivery_frames(spark: SparkSession, folder: str, key: str) -> dict[str, DataFrame]:
-    """The raw exports of one delivery; a table missing from it is empty."""
-    frames = {}
-    for table in RAW_TABLES:
-        path = f"{folder.rstrip('/')}/{table}{key}.parquet"
-        try:
-            df = spark.read.parquet(path)
-        except AnalysisException:
-            df = spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder).limit(0)
-        frames[table] = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    return frames
+    """The raw exports of one delivery that are there."""
+    paths = {table: raw_deliveries(spark, folder, table).get(key) for table in RAW_TABLES}
+    return {table: read_text_columns(spark, path) for table, path in paths.items() if path}
 
 
 def delta_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/deltas/{name}"
 
 
-def snapshot_path(root: str, name: str, snapshot_id: str) -> str:
-    return f"{root.rstrip('/')}/snapshots/{name}/{snapshot_id}"
+def snapshot_path(root: str, name: str, seq: int) -> str:
+    return f"{root.rstrip('/')}/snapshots/{name}/snapshot-{seq:06d}"
 
 
-def _latest_compaction(spark: SparkSession, root: str) -> tuple[int, str | None, list[str]]:
-    """(sequence, snapshot id, covered batch ids) of the newest committed
-    compaction; (0, None, []) before the first one.  One small row."""
-    try:
-        records = spark.read.parquet(f"{root.rstrip('/')}/{COMPACTIONS}")
-    except AnalysisException:
-        return 0, None, []
-    newest = records.orderBy(F.col("seq").desc()).limit(1).collect()
-    if not newest:
-        return 0, None, []
-    return newest[0]["seq"], newest[0]["snapshot_id"], list(newest[0]["covered"])
+def _silver_schema(spark: SparkSession, raw_name: str) -> T.StructType:
+    """Columns of a silver table, with the batch that each row came in."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_RAW_COLUMNS[raw_name]])
+    typed = SILVER_BUILDERS[raw_name](spark.createDataFrame([], schema), "")
+    return typed.withColumn("batch_id", F.lit("")).schema
 
 
-def _loose_batches(spark: SparkSession, root: str) -> list[str]:
-    """Loaded batches whose deltas are not yet folded into a snapshot."""
-    _, _, covered = _latest_compaction(spark, root)
-    ledger = loaded_batches(spark, root)
-    if ledger is None:
-        return []
-    return [r["batch_id"] for r in ledger.select("batch_id").collect() if r["batch_id"] not in set(covered)]
+def _latest_compaction(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
+    """Number of the newest compaction (0 before the first) and the batches
+    and tables folded into its snapshot."""
+    folded = _read(spark, f"{root.rstrip('/')}/{COMPACTIONS}", "batch_id string, table_name string, seq bigint")
+    seq = folded.agg(F.max("seq")).first()[0] or 0
+    return seq, folded.where(F.col("seq") == seq).drop("seq")
 
 
-def _live_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest snapshot of a delta table plus the deltas of batches
-    loaded after it.  Covered batches are excluded by a filter on the
-    partition column, so their files are not even listed for reading."""
-    _, snapshot_id, covered = _latest_compaction(spark, root)
-    deltas = spark.read.parquet(delta_path(root, name))
-    if covered:
-        deltas = deltas.where(~F.col("batch_id").isin(covered))
-    deltas = deltas.drop("batch_id")
-    if snapshot_id is None:
-        return deltas
-    return spark.read.parquet(snapshot_path(root, name, snapshot_id)).unionByName(deltas)
+def _loose(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded batches and tables that no snapshot holds yet."""
+    return loaded_tables(spark, root).join(_latest_compaction(spark, root)[1], ["batch_id", "table_name"], "left_anti")
 
 
 def _summed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A delta table added up: the newest snapshot and the deltas loaded since."""
     keys, columns = DELTA_SPECS[name]
-    live = _live_rows(spark, root, name)
+    source = next(raw for raw, short in RAW_TABLES.items() if short == DELTA_SOURCES[name])
+    empty = spark.createDataFrame([], _silver_schema(spark, source))
+    schema = DELTA_BUILDERS[name](empty).withColumn("batch_id", F.lit("")).schema
+    loose = _loose(spark, root).where(F.col("table_name") == DELTA_SOURCES[name]).select("batch_id")
+    live = _read(spark, delta_path(root, name), schema).join(loose, "batch_id", "left_semi").drop("batch_id")
+    seq, _ = _latest_compaction(spark, root)
+    if seq:
+        live = spark.read.parquet(snapshot_path(root, name, seq)).unionByName(live)
     return live.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
 
 
-def compact(spark: SparkSession, root: str) -> str:
-    """Fold the newest snapshot and all loose deltas into a new snapshot and
+def compact(spark: SparkSession, root: str) -> int:
+    """Fold the newest snapshot and all loaded deltas into a new snapshot and
     commit it; earlier files stay in place but are no longer read.  An
-    interrupted compaction is redone under the same snapshot id."""
-    seq, _, covered = _latest_compaction(spark, root)
-    loose = _loose_batches(spark, root)
-    snapshot_id = f"snapshot-{seq + 1:06d}"
+    interrupted compaction is redone under the same number."""
+    seq = _latest_compaction(spark, root)[0] + 1
     run_all({
-        name: (lambda n=name: write_table(_summed(spark, root, n), snapshot_path(root, n, snapshot_id)))
+        name: (lambda n=name: write_table(_summed(spark, root, n), snapshot_path(root, n, seq)))
         for name in DELTA_SPECS
     })
-    record = spark.range(1).select(
-        F.lit(seq + 1).alias("seq"),
-        F.lit(snapshot_id).alias("snapshot_id"),
-        F.array(*[F.lit(b) for b in sorted(set(covered) | set(loose))]).cast("array<string>").alias("covered"),
-    )
-    (
-        record.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("seq")
-        .parquet(f"{root.rstrip('/')}/{COMPACTIONS}")
-    )
-    return snapshot_id
+    folded = loaded_tables(spark, root).select("batch_id", "table_name", F.lit(seq).cast("bigint").alias("seq"))
+    _write_partition(folded, f"{root.rstrip('/')}/{COMPACTIONS}", "seq")
+    return seq
 
 
 def write_gold(spark: SparkSession, root: str) -> None:
     """Rebuild the four gold tables from the summed deltas and silver
     subscribers."""
-    subs = spark.read.parquet(layer_path(root, "silver", "subscribers")).drop("batch_id")
+    loaded = loaded_tables(spark, root).where("table_name = 'subscribers'").select("batch_id")
+    subs = _read(spark, layer_path(root, "silver", "subscribers"), _silver_schema(spark, "subscribers_raw"))
+    subs = subs.join(loaded, "batch_id", "left_semi").drop("batch_id")
     stats = gold.email_stats_from_sums(_summed(spark, root, "email_sums"))
     ltv = gold.ltv_from_sums(_summed(spark, root, "ltv_sums").withColumn("revenue", money("revenue")))
     paid = _summed(spark, root, "paid").withColumn("revenue", money("revenue"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -55,10 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
     return configured
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and, if relative, its working folder."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(own).toString()
+
+
 def output_root(spark: SparkSession, source: str) -> str:
     """Folder that receives the tables built from ``source``: a sub-folder
     of ``shared_dir`` named by a digest of the source path, so a rerun over
     the same input replaces the same tables."""
     base = shared_dir(spark)
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified_path(spark, source).encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/subflow-tables/{tag}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +15,35 @@ RAW_TABLES = {
 }
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw export, every column cast to text: all ``<name>*.parquet``
-    files of ``folder`` (a single file, or one file per delivery).
+def raw_deliveries(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """Path of each delivery of a raw export by its key, in key order.
+
+    ``<name>.parquet`` has the empty key, ``<name>-0003.parquet`` the key
+    ``-0003``; each is a file or a folder of part files.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}*.parquet")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = {status.getPath().getName(): status.getPath().toString() for status in found}
+    keys = {m[1]: path for n, path in names.items() if (m := re.fullmatch(rf"{re.escape(name)}(-.+)?\.parquet", n))}
+    return {key or "": keys[key] for key in sorted(keys, key=lambda k: k or "")}
+
+
+def read_text_columns(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet tables together, with the columns of all of them, as text.
 
     The exports are text already; the cast only guards against a writer
     that typed a column, so that silver always parses text.
     """
-    df = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    df = spark.read.option("mergeSchema", str(len(paths) > 1).lower()).parquet(*paths)
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One raw export: all its deliveries in ``folder``."""
+    paths = raw_deliveries(spark, folder, name).values()
+    return read_text_columns(spark, *(paths or [f"{folder.rstrip('/')}/{name}.parquet"]))
+
+
 def read_catalog(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A small typed reference table (``partners`` or ``plan_catalog``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -40,9 +60,10 @@ class NotATable(ValueError):
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Allow replacing ``path`` only when it is absent or looks like Spark
-    output: a folder with a ``_SUCCESS`` marker, or a partitioned table
-    whose entries are all ``column=value`` folders or hidden files.  A
-    mistyped path therefore never wipes unrelated files."""
+    output: a folder with a ``_SUCCESS`` marker, or one whose entries are all
+    part files, ``column=value`` folders or hidden files, as a write leaves it
+    that was stopped or sets no marker.  A mistyped path therefore never wipes
+    unrelated files."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
@@ -52,7 +73,9 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             return
         entries = fs.listStatus(jvm_path)
         if not entries or all(
-            (e.isDirectory() and "=" in e.getPath().getName()) or e.getPath().getName()[:1] in "._"
+            (e.isDirectory() and "=" in e.getPath().getName())
+            or (e.isFile() and re.match(r"part-\d+", e.getPath().getName()))
+            or e.getPath().getName()[:1] in "._"
             for e in entries
         ):
             return
@@ -65,5 +88,28 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest complete version of a versioned table;
+    0 and None before the first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-*")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    newest = max((int(status.getPath().getName().rpartition("-")[2]) for status in found), default=0)
+    return newest, spark.read.parquet(f"{path}/version-{newest}") if newest else None
+
+
+def write_version(df: DataFrame, path: str, number: int) -> DataFrame:
+    """Write version ``number`` of a table beside the earlier ones.
+
+    Readers see it once an empty file marks it complete, so a stopped write
+    leaves the version before in force.  Earlier versions are kept; delete
+    them when no reader needs them.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{path}/version-{number}")
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-{number}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
+    return spark.read.parquet(f"{path}/version-{number}")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

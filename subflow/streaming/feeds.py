@@ -23,7 +23,7 @@ from subflow.functions.sql import sql_pct
 from subflow.operators import gold, silver
 from subflow.operators.current import subscriber_states
 from subflow.operators.silver import SILVER_CTES
-from subflow.sources import RAW_TABLES, write_table
+from subflow.sources import RAW_TABLES, read_raw, write_table
 
 BATCH_STAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 # Layout of the streaming state; checkpoints of another layout cannot be
@@ -32,14 +32,13 @@ STATE_VERSION = 1
 
 
 def raw_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of the rows of every ``<name>*.parquet`` file in ``folder``,
-    all columns as text; files added later arrive as new micro-batches."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream of the rows of every delivery of a raw export in ``folder``, files
+    or folders of part files, all columns as text; those added later arrive as
+    new micro-batches."""
+    reader = spark.readStream.schema(read_raw(spark, folder, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
 
 

@@ -181,9 +181,9 @@ def test_incremental_with_compaction_equals_full(spark, odd):
         batch = {n: p[i] for n, p in parts.items()}
         assert incremental.apply_batch(spark, batch, root, f"b{i}", f"T{i}", compact_after=1)
     assert not incremental.apply_batch(spark, {n: p[0] for n, p in parts.items()}, root, "b0", "T0", compact_after=1)
-    seq, snapshot, covered = incremental._latest_compaction(spark, root)
-    assert seq == 1 and snapshot == "snapshot-000001" and covered == ["b0", "b1"]
-    assert incremental._loose_batches(spark, root) == ["b2"]
+    seq, folded = incremental._latest_compaction(spark, root)
+    assert seq == 1 and {r.batch_id for r in folded.collect()} == {"b0", "b1"}
+    assert {r.batch_id for r in incremental._loose(spark, root).collect()} == {"b2"}
     subs = silver.clean_subscribers(raws["subscribers_raw"])
     tx = silver.clean_transactions(raws["transactions_raw"])
     emails = silver.clean_email_events(raws["email_events_raw"])
@@ -210,7 +210,7 @@ def test_incremental_job_loads_each_delivery(spark, odd):
     assert as_rows(jobs.mrr_monthly(spark, folder)) == as_rows(got)
 
 
-def test_delivery_without_a_table_loads_it_empty(spark, odd):
+def test_delivery_without_a_table_loads_the_others(spark, odd):
     import pyarrow.parquet as pq
 
     folder = tempfile.mkdtemp(prefix="deliveries-gap-")
@@ -223,8 +223,7 @@ def test_delivery_without_a_table_loads_it_empty(spark, odd):
         else:
             pq.write_table(table.slice(half), os.path.join(folder, f"{name}-a2.parquet"))
     frames = incremental.delivery_frames(spark, folder, "-b")
-    assert frames["transactions_raw"].count() == 0
-    assert frames["transactions_raw"].columns == read_raw(spark, odd, "transactions_raw").columns
+    assert sorted(frames) == ["email_events_raw", "subscribers_raw"]
     got = jobs.incremental_gold_refresh(spark, folder)
     subs = silver.clean_subscribers(read_raw(spark, odd, "subscribers_raw"))
     tx = silver.clean_transactions(read_raw(spark, odd, "transactions_raw"))
