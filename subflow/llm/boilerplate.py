@@ -16,8 +16,8 @@ LEAST_PAGES = 3
 
 UNSEEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
 LINE_ENDS = (
-    r"(?i)\s*(?:\n|</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|"
-    r"li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>)\s*"
+    r"(?i)\n|</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|"
+    r"li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 )
 TAG = r"<[^>]*>"
 
@@ -25,7 +25,7 @@ TAG = r"<[^>]*>"
 def page_lines(html: Column) -> Column:
     """Visible lines of a page, trimmed, without empty ones."""
     lines = F.split(F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, ""), LINE_ENDS)
-    return F.filter(F.transform(lines, lambda x: F.trim(F.regexp_replace(x, TAG, ""))), lambda x: x != "")
+    return F.filter(F.transform(lines, lambda x: F.btrim(F.regexp_replace(x, TAG, ""), F.lit(" \t\r\f"))), lambda x: x != "")
 
 
 def drop_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
