@@ -28,7 +28,7 @@ HOME_COUNTRY = "FR"
 ABROAD_FACTOR = 1.1
 RISK_CAP = 0.85
 # Days between expected charges; any other plan is billed yearly.
-PLAN_INTERVAL_DAYS = {"monthly": 30, "quarterly": 90}
+PLAN_INTERVAL_DAYS = {"monthly": 30, "quarterly": 90, "semiannual": 182}
 OTHER_INTERVAL_DAYS = 365
 RETRY_DELAY_DAYS = 3
 
@@ -106,10 +106,11 @@ def tenure_months(as_of: date = AS_OF) -> Column:
 
 
 def risk_expr(as_of: date = AS_OF, cap: float = RISK_CAP) -> Column:
-    """1 - (1 - h)^months, capped at ``cap`` and rounded to 6 decimals."""
+    """1 - (1 - h)^months, capped at ``cap`` and rounded to 6 decimals; NULL
+    without a hazard or tenure."""
     h = monthly_hazard(F.col("plan_type"), F.col("acquisition_channel"), F.col("country"))
-    risk = F.least(F.lit(1.0) - F.pow(F.lit(1.0) - h, tenure_months(as_of)), F.lit(cap))
-    return round_half_away(risk, 6)
+    risk = F.lit(1.0) - F.pow(F.lit(1.0) - h, tenure_months(as_of))
+    return round_half_away(F.when(risk.isNotNull(), F.least(risk, F.lit(cap))), 6)
 
 
 def churn_risk(subs: DataFrame, as_of: date = AS_OF, cap: float = RISK_CAP) -> DataFrame:
@@ -222,11 +223,15 @@ _MONTHS_SQL = (
     f"greatest(CAST(1.0 AS DOUBLE), datediff('day', acquisition_date, {_AS_OF_SQL}) / CAST(30.0 AS DOUBLE)) END"
 )
 
-RISK_SQL = sql_round(f'least(1.0 - pow(1.0 - {_HAZARD_SQL}, {_MONTHS_SQL}), {RISK_CAP!r})', 6)
+RISK_SQL = (
+    f"CASE WHEN {_HAZARD_SQL} IS NOT NULL AND {_MONTHS_SQL} IS NOT NULL THEN "
+    + sql_round(f"least(1.0 - pow(1.0 - {_HAZARD_SQL}, {_MONTHS_SQL}), {RISK_CAP!r})", 6)
+    + " END"
+)
 
 CHURN_RISK_SQL = SILVER_CTES + f"""
 SELECT subscriber_id, {_HAZARD_SQL} AS monthly_hazard, CAST({_MONTHS_SQL} AS DOUBLE) AS months,
-  {sql_round(f'least(1.0 - pow(1.0 - {_HAZARD_SQL}, {_MONTHS_SQL}), {RISK_CAP!r})', 6)} AS churn_risk
+  {RISK_SQL} AS churn_risk
 FROM silver_subscribers WHERE is_converted"""
 
 _INTERVAL_SQL = _sql_case("plan_type", PLAN_INTERVAL_DAYS, OTHER_INTERVAL_DAYS)
