@@ -36,10 +36,16 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary trained on the starts of at most ``SAMPLE_PAGES`` pages,
-    picked by a hash of their text; empty if they are too few to learn from.
-    It changes the size of the archives, never what they hold."""
+    picked by a hash of their id and url; empty if they are too few to learn
+    from.  It changes the size of the archives, never what they hold.
+
+    Only the share of pages that gives about twice the sample is sorted, so
+    what reaches the driver does not grow with the number of tasks."""
     start = F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_CHARS).alias("start")
-    sample = pages.select(start).orderBy(F.xxhash64("start"), "start").limit(SAMPLE_PAGES).collect()
+    order = F.xxhash64("page_id", "url")
+    reach = min(2**63 - 1, -(2**63) + 2**64 * 2 * SAMPLE_PAGES // max(pages.count(), 1))
+    few = pages.where(order <= reach).select(start, order.alias("order"))
+    sample = few.orderBy("order", "start").limit(SAMPLE_PAGES).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r.start.encode() for r in sample if r.start]).as_bytes()
     except (zstandard.ZstdError, ValueError):
