@@ -16,11 +16,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import approx, current, engagement, gold, kpis, lifecycle, models, payments, quality, rules, silver
+from subflow.operators import approx, current, engagement, gold, history, kpis, lifecycle, models, payments, quality, recurring, rules, silver
 from subflow.plans import incremental, refresh
 from subflow.session import output_root, qualified_path
 from subflow.sources import read_catalog, read_raw, write_table
-from subflow.sources.tables import latest_version, write_version
+from subflow.sources.tables import latest_version, read_text_columns, write_version
 from subflow.streaming import feeds
 
 
@@ -260,6 +260,20 @@ def subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return write_version(merged, path, number + 1)
 
 
+def subscriber_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each subscriber with its validity period.
+
+    The exports are merged into the states already kept for this input, so a
+    late older state takes its place in the past.
+    """
+    src = Inputs(spark, folder)
+    path = refresh.layer_path(job_root(spark, folder, "subscriber_history"), "silver", "subscriber_states")
+    number, known = latest_version(spark, path)
+    merged = history.merge_history(known, current.subscriber_states(src.needed("subscribers_raw")))
+    states = write_version(merged, path, number + 1)
+    return _publish(spark, folder, "silver", "subscriber_history", history.validity_periods(states))
+
+
 def churn_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Churned subscribers per plan and stated reason."""
     return lifecycle.churn_reason_mix(Inputs(spark, folder).current)
@@ -400,6 +414,36 @@ def net_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return payments.net_revenue_monthly(Inputs(spark, folder).transactions)
 
 
+def mrr_movement_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """New, expansion, contraction and churned recurring revenue per month."""
+    src = Inputs(spark, folder)
+    changes = read_text_columns(spark, f"{folder.rstrip('/')}/plan_changes.parquet")
+    return recurring.mrr_movement_monthly(src.current, changes, src.catalog("plan_catalog"), AS_OF)
+
+
+def mrr_reconciliation_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported monthly revenue split into double counts, unconfirmed and confirmed payments."""
+    src = Inputs(spark, folder)
+    return recurring.mrr_reconciliation_monthly(src.needed("transactions_raw"), src.subscribers)
+
+
+def revenue_forecast_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges of the next twelve months, weighted by the chance of staying."""
+    return recurring.revenue_forecast_monthly(Inputs(spark, folder).current, AS_OF)
+
+
+def email_conversion_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions and revenue per type of the last e-mail the lead engaged with."""
+    src = Inputs(spark, folder)
+    return engagement.email_conversion_attribution(src.current, src.emails, gold.subscriber_ltv(src.transactions))
+
+
+def reengagement_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Active subscribers whose e-mail engagement has dropped."""
+    src = Inputs(spark, folder)
+    return engagement.reengagement_targets(src.current, src.emails, AS_OF)
+
+
 def email_engagement_by_type_month(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail performance per month and type."""
     return engagement.email_engagement_by_type_month(Inputs(spark, folder).emails)

@@ -210,14 +210,12 @@ def cohort_retention(current: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def retention_curve_by_plan(
-    current: DataFrame, as_of: date = AS_OF, horizons: list[int] = SURVIVAL_HORIZONS
-) -> DataFrame:
-    """Kaplan-Meier survival per plan, censoring subscribers still active
-    at ``as_of``, read at fixed tenures.
+def survival_steps(current: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Churns ``e`` among the ``n`` subscribers still there at each tenure
+    ``dur`` (days) of a plan, and the share ``factor`` that stays.
 
-    Durations are first counted per (plan, day); the risk sets and the
-    product-limit estimate are computed on that small table.
+    Durations are first counted per (plan, day), so the window runs over that
+    small table.
     """
     end = F.coalesce(F.col("churn_date"), F.lit(as_of))
     durations = (
@@ -235,9 +233,17 @@ def retention_curve_by_plan(
     at_or_after = Window.partitionBy("plan_type").orderBy(F.col("dur").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    per_day = per_day.withColumn("n", F.sum("c").over(at_or_after)).withColumn(
+    return per_day.withColumn("n", F.sum("c").over(at_or_after)).withColumn(
         "factor", F.lit(1.0) - F.col("e") / F.col("n")
     )
+
+
+def retention_curve_by_plan(
+    current: DataFrame, as_of: date = AS_OF, horizons: list[int] = SURVIVAL_HORIZONS
+) -> DataFrame:
+    """Kaplan-Meier survival per plan, censoring subscribers still active
+    at ``as_of``, read at fixed tenures."""
+    per_day = survival_steps(current, as_of)
     h = F.col("horizon_days")
     counts_event = (F.col("e") > 0) & (F.col("dur") <= h)
     curve = (

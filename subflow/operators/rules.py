@@ -234,12 +234,12 @@ SELECT subscriber_id, {_HAZARD_SQL} AS monthly_hazard, CAST({_MONTHS_SQL} AS DOU
   {RISK_SQL} AS churn_risk
 FROM silver_subscribers WHERE is_converted"""
 
-_INTERVAL_SQL = _sql_case("plan_type", PLAN_INTERVAL_DAYS, OTHER_INTERVAL_DAYS)
+INTERVAL_SQL = _sql_case("plan_type", PLAN_INTERVAL_DAYS, OTHER_INTERVAL_DAYS)
 
 BILLING_SCHEDULE_CTE = f"""
 , billing_rows AS (
   SELECT subscriber_id, partner_id, plan_type, monthly_amount, conversion_date,
-    {_INTERVAL_SQL} AS step, coalesce(churn_date, {_AS_OF_SQL}) AS end_date
+    {INTERVAL_SQL} AS step, coalesce(churn_date, {_AS_OF_SQL}) AS end_date
   FROM silver_subscribers
   WHERE is_converted AND conversion_date IS NOT NULL
     AND conversion_date <= coalesce(churn_date, {_AS_OF_SQL}))

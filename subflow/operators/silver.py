@@ -114,7 +114,7 @@ def clean_email_events(raw: DataFrame, ingested_at: str | None = None) -> DataFr
     )
 
 
-def clean_transactions(raw: DataFrame, ingested_at: str | None = None) -> DataFrame:
+def clean_transactions(raw: DataFrame, ingested_at: str | None = None, extra: list | None = None) -> DataFrame:
     """Typed payment attempts.  ``revenue`` is 0.0 for a failed attempt and
     the amount otherwise, so pending, refunded and NULL-status rows keep it."""
     amount = parse_number("amount")
@@ -128,6 +128,7 @@ def clean_transactions(raw: DataFrame, ingested_at: str | None = None) -> DataFr
         failed.alias("is_failed"),
         F.when(failed, F.lit(0.0)).otherwise(amount).alias("revenue"),
         *_stamp(ingested_at),
+        *(extra or []),
     )
 
 

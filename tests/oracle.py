@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["subscribers_raw", "email_events_raw", "transactions_raw", "partners", "plan_catalog"]
+TABLES = ["subscribers_raw", "email_events_raw", "transactions_raw", "partners", "plan_catalog", "plan_changes"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
