@@ -140,17 +140,6 @@ def email_churn_correlation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _gold_frames(src: Inputs) -> dict[str, DataFrame]:
-    subs, emails, tx = src.subscribers, src.emails, src.transactions
-    quartiles = gold.engagement_quartiles(subs, gold.email_stats(emails))
-    return {
-        "mrr": gold.mrr_monthly(tx, subs),
-        "churn": gold.churn_by_segment(subs),
-        "ltv": gold.ltv_by_channel(subs, gold.subscriber_ltv(tx)),
-        "corr": gold.email_churn_correlation(quartiles),
-    }
-
-
 # --- KPIs -----------------------------------------------------------------
 
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,9 +194,11 @@ def top_partners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row KPI report built from this run's gold tables."""
-    g = _gold_frames(Inputs(spark, folder))
-    return kpis.executive_summary(g["mrr"], g["churn"], g["ltv"], g["corr"])
+    """One-row KPI report from gold tables that this run writes and reads back."""
+    src = Inputs(spark, folder)
+    root = job_root(spark, folder, "executive_summary")
+    refresh.write_gold(src.subscribers, src.emails, src.transactions, root)
+    return refresh.stored_summary(spark, root)
 
 
 # --- rules ----------------------------------------------------------------
@@ -504,6 +495,11 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(spark, _raws(src), job_root(spark, folder, "full_refresh"), src.ingested_at)
 
 
+def refresh_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all tables from the CSV exports in ``folder`` and report the KPIs."""
+    return refresh.refresh_from_csv(spark, folder, job_root(spark, folder, "refresh_from_csv"), RUN_STAMP)
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the ten tables a run writes, computed without writing."""
     src = Inputs(spark, folder)

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.operators import gold, silver
+from subflow.operators.kpis import executive_summary
 from subflow.operators.quality import raw_quality_report, require_columns
 from subflow.plans.concurrency import run_all
-from subflow.sources import RAW_TABLES, read_raw_csv, stamp_ingestion, write_raw_csv, write_table
+from subflow.sources import RAW_TABLES, header_separator, read_raw_csv, stamp_ingestion, write_raw_csv, write_table
 
 SILVER_BUILDERS = {
     "subscribers_raw": silver.clean_subscribers,
@@ -84,6 +85,14 @@ def gold_tables(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str,
     return {name: build() for name, build in gold_builders(subs, emails, tx).items()}
 
 
+def write_gold(subs: DataFrame, emails: DataFrame, tx: DataFrame, root: str) -> dict[str, str]:
+    """Write the four gold tables under ``root``; returns their paths by name."""
+    builders = gold_builders(subs, emails, tx)
+    paths = {name: layer_path(root, "gold", name) for name in GOLD_TABLES}
+    run_all({name: (lambda name=name: write_table(builders[name](), paths[name])) for name in GOLD_TABLES})
+    return paths
+
+
 def full_refresh(
     spark: SparkSession, raws: dict[str, DataFrame], root: str, ingested_at: str
 ) -> DataFrame:
@@ -113,9 +122,9 @@ def full_refresh(
     })
     for short in RAW_TABLES.values():
         written[f"silver_{short}"] = layer_path(root, "silver", short)
-    builders = gold_builders(stored_silver["subscribers"], stored_silver["email_events"], stored_silver["transactions"])
-    gold_paths = {name: layer_path(root, "gold", name) for name in GOLD_TABLES}
-    run_all({name: (lambda name=name: write_table(builders[name](), gold_paths[name])) for name in GOLD_TABLES})
+    gold_paths = write_gold(
+        stored_silver["subscribers"], stored_silver["email_events"], stored_silver["transactions"], root
+    )
     written.update({f"gold_{name}": path for name, path in gold_paths.items()})
     return row_counts(spark, written)
 
@@ -132,8 +141,27 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three raw exports as CSV folders or files ``<folder>/<name>``."""
-    return {name: read_raw_csv(spark, f"{folder.rstrip('/')}/{name}") for name in RAW_TABLES}
+    """The three raw exports as CSV folders or files ``<folder>/<name>``, each
+    with its own separator; an empty text counts as NULL."""
+    frames = {}
+    for name in RAW_TABLES:
+        path = f"{folder.rstrip('/')}/{name}"
+        raw = read_raw_csv(spark, path, separator=header_separator(spark, path))
+        frames[name] = raw.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
+    return frames
+
+
+def stored_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row KPI report from the gold tables stored under ``root``."""
+    tables = (spark.read.parquet(layer_path(root, "gold", name)) for name in GOLD_TABLES)
+    return executive_summary(*tables)
+
+
+def refresh_from_csv(spark: SparkSession, folder: str, root: str, ingested_at: str) -> DataFrame:
+    """Rebuild all tables under ``root`` from the CSV exports in ``folder`` and
+    report the KPIs."""
+    full_refresh(spark, read_csv_exports(spark, folder), root, ingested_at)
+    return stored_summary(spark, root)
 
 
 def export_raw_csv(spark: SparkSession, raws: dict[str, DataFrame], root: str) -> DataFrame:

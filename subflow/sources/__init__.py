@@ -1,6 +1,6 @@
 """Readers and writers: raw exports, layer tables and CSV exchange files."""
 
-from subflow.sources.csv import read_raw_csv, write_raw_csv
+from subflow.sources.csv import header_separator, read_raw_csv, write_raw_csv
 from subflow.sources.tables import (
     RAW_TABLES,
     read_catalog,
@@ -12,6 +12,7 @@ from subflow.sources.tables import (
 
 __all__ = [
     "RAW_TABLES",
+    "header_separator",
     "read_catalog",
     "read_raw",
     "read_raw_csv",
