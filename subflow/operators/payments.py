@@ -43,17 +43,36 @@ def failure_rate_by_method(tx: DataFrame) -> DataFrame:
     )
 
 
-def settled_dates(payments: DataFrame, first: int, last: int, out_col: str) -> DataFrame:
-    """Distinct (subscriber_id, date) pairs lying ``first``..``last`` days
-    before some payment of that subscriber."""
-    return (
+def with_payment_after(
+    rows: DataFrame, day: str, payments: DataFrame, first: int, last: int, flag: str
+) -> DataFrame:
+    """Adds ``flag``: does a payment of the subscriber follow ``first``..``last``
+    days after ``day``?
+
+    Time is cut into blocks as long as that span, so the span of a row lies in
+    the block where it starts and the next one.  It holds a payment if the last
+    one of its first block is late enough or the first one of the next block is
+    early enough.  Only those two days of each subscriber and block are shuffled.
+    """
+    length = last - first + 1
+    paid = F.col("_paid")
+    blocks = (
         payments.select(
-            "subscriber_id",
-            F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_back"),
-            "transaction_date",
+            "subscriber_id", F.unix_date("transaction_date").alias("_paid"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_back")
+        )
+        .groupBy("subscriber_id", (F.floor(paid / length) - F.col("_back")).alias("_block"))
+        .agg(
+            F.max(F.when(F.col("_back") == 0, paid)).alias("_last_here"),
+            F.min(F.when(F.col("_back") == 1, paid)).alias("_first_next"),
         )
-        .select("subscriber_id", F.date_sub("transaction_date", F.col("_back")).alias(out_col))
-        .distinct()
+    )
+    start = F.unix_date(day) + first
+    found = (F.col("_last_here") >= start) | (F.col("_first_next") < start + length)
+    return (
+        rows.withColumn("_block", F.floor(start / length))
+        .join(blocks, ["subscriber_id", "_block"], "left")
+        .withColumn(flag, F.coalesce(found, F.lit(False)))
+        .drop("_block", "_last_here", "_first_next")
     )
 
 
@@ -71,11 +90,8 @@ def retry_recovery(tx: DataFrame, window_days: int = RECOVERY_WINDOW_DAYS) -> Da
         & (F.col("revenue") > 0)
         & F.col("transaction_date").isNotNull()
     )
-    recoverable = settled_dates(retries, 1, window_days, "transaction_date").withColumn(
-        "_hit", F.lit(True)
-    )
     return (
-        failures.join(recoverable, ["subscriber_id", "transaction_date"], "left")
+        with_payment_after(failures, "transaction_date", retries, 1, window_days, "_hit")
         .groupBy(month_start("transaction_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("failed_first_attempts"),
@@ -97,19 +113,16 @@ def dunning_funnel(tx: DataFrame, window_days: int = RECOVERY_WINDOW_DAYS) -> Da
     ).select("subscriber_id", "transaction_date", "amount")
     dated_retries = tx.where(F.col("is_retry") & F.col("transaction_date").isNotNull())
     successes = dated_retries.where((F.col("is_failed") == F.lit(False)) & (F.col("revenue") > 0))
-    retried = settled_dates(dated_retries, 1, window_days, "transaction_date").withColumn("_retried", F.lit(True))
-    recovered = settled_dates(successes, 1, window_days, "transaction_date").withColumn("_recovered", F.lit(True))
-    keys = ["subscriber_id", "transaction_date"]
+    retried = with_payment_after(failures, "transaction_date", dated_retries, 1, window_days, "_retried")
     return (
-        failures.join(retried, keys, "left")
-        .join(recovered, keys, "left")
+        with_payment_after(retried, "transaction_date", successes, 1, window_days, "_recovered")
         .groupBy(month_start("transaction_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("failed_first_attempts"),
             F.count_if(F.col("_retried")).alias("retried"),
             F.count_if(F.col("_recovered")).alias("recovered"),
             F.coalesce(
-                money_sum(F.when(F.col("_recovered").isNull(), F.col("amount"))), F.lit(0.0)
+                money_sum(F.when(~F.col("_recovered"), F.col("amount"))), F.lit(0.0)
             ).alias("written_off_amount"),
         )
     )
@@ -127,8 +140,8 @@ def missed_charges(
     """Expected charges with no collected payment of the subscriber from the
     charge date to ``grace_days`` later."""
     paid = tx.where((F.col("revenue") > 0) & F.col("transaction_date").isNotNull())
-    covered = settled_dates(paid, 0, grace_days, "charge_date")
-    return expected_charges(schedule).join(covered, ["subscriber_id", "charge_date"], "left_anti")
+    charges = with_payment_after(expected_charges(schedule), "charge_date", paid, 0, grace_days, "_paid_up")
+    return charges.where(~F.col("_paid_up")).drop("_paid_up")
 
 
 def billing_vs_collected_monthly(schedule: DataFrame, mrr: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reports on a few made-up rows with results worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from subflow.operators import engagement, history, lifecycle, recurring
+from subflow.operators import engagement, history, lifecycle, payments, recurring
 from subflow.operators.current import CURRENT_COLUMNS
 from subflow.plans import refresh
 from subflow.sources import read_raw_csv
@@ -108,3 +108,14 @@ def test_csv_refresh_without_rows(spark, tmp_path):
         (tmp_path / name).write_text(";".join(columns) + "\n")
     found = refresh.refresh_from_csv(spark, str(tmp_path), str(tmp_path / "out"), "2025-01-01").collect()
     assert len(found) == 1 and found[0].total_revenue is None
+
+
+def test_payment_after_every_offset(spark):
+    """Every distance between a day and a payment, wherever the blocks of time are cut."""
+    start = date(1969, 12, 20)
+    rows = [(f"{i}/{gap}", start + timedelta(i), start + timedelta(i + gap)) for i in range(20) for gap in range(-3, 12)]
+    table = spark.createDataFrame([*rows, (None, start, start)], "subscriber_id string, day date, transaction_date date")
+    for first, last in ((0, 7), (1, 7)):
+        found = payments.with_payment_after(table.drop("transaction_date"), "day", table.drop("day"), first, last, "paid").collect()
+        assert len(found) == len(rows) + 1
+        assert all(r.paid == bool(r.subscriber_id and first <= int(r.subscriber_id.split("/")[1]) <= last) for r in found)
