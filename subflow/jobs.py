@@ -11,6 +11,7 @@ from storage.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from subflow.defaults import AS_OF, RUN_STAMP
 from subflow.operators import approx, current, engagement, gold, history, kpis, lifecycle, models, payments, quality, recurring, rules, silver
 from subflow.plans import incremental, refresh
 from subflow.session import output_root, qualified_path
-from subflow.sources import read_catalog, read_raw, write_table
-from subflow.sources.tables import latest_version, read_text_columns, write_version
+from subflow.sources import read_catalog, read_raw, read_table
+from subflow.sources.tables import exports_state, read_text_columns
 from subflow.streaming import feeds
 
 
@@ -69,11 +70,29 @@ def job_root(spark: SparkSession, folder: str, job: str) -> str:
 
 
 def _publish(spark: SparkSession, folder: str, layer: str, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the ``<layer>_<name>`` table of this input and return
+    """Publish ``df`` as the ``<layer>_<name>`` table of this input and return
     it read back."""
-    path = refresh.layer_path(job_root(spark, folder, f"{layer}_{name}"), layer, name)
-    write_table(df, path)
-    return spark.read.parquet(path)
+    return refresh.published(df, _table_path(spark, folder, layer, name))
+
+
+def _table_path(spark: SparkSession, folder: str, layer: str, name: str) -> str:
+    """Where a table of this input is published.  Gold tables belong to one
+    state of the raw exports, so that reports never read an outdated one."""
+    root = job_root(spark, folder, f"{layer}_{name}")
+    return refresh.layer_path(f"{root}/{exports_state(spark, folder)}" if layer == "gold" else root, layer, name)
+
+
+def _gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A gold table as last published for the raw exports as they are now; it
+    is built first where there is none."""
+    published = read_table(spark, _table_path(spark, folder, "gold", name))
+    build = {
+        "mrr_monthly": mrr_monthly,
+        "churn_by_segment": churn_by_segment,
+        "ltv_by_channel": ltv_by_channel,
+        "email_churn_correlation": email_churn_correlation,
+    }[name]
+    return build(spark, folder) if published is None else published
 
 
 # --- silver ---------------------------------------------------------------
@@ -159,38 +178,32 @@ def payment_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Total cash collected, from the monthly revenue table."""
-    src = Inputs(spark, folder)
-    return kpis.total_revenue(gold.mrr_monthly(src.transactions, src.subscribers))
+    return kpis.total_revenue(_gold(spark, folder, "mrr_monthly"))
 
 
 def latest_month_mrr(spark: SparkSession, folder: str) -> DataFrame:
     """Newest month and its revenue."""
-    src = Inputs(spark, folder)
-    return kpis.latest_month_mrr(gold.mrr_monthly(src.transactions, src.subscribers))
+    return kpis.latest_month_mrr(_gold(spark, folder, "mrr_monthly"))
 
 
 def global_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Churn of the whole converted base."""
-    return kpis.global_churn(gold.churn_by_segment(Inputs(spark, folder).subscribers))
+    return kpis.global_churn(_gold(spark, folder, "churn_by_segment"))
 
 
 def best_ltv_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Channel with the highest mean lifetime value."""
-    src = Inputs(spark, folder)
-    return kpis.best_ltv_channel(gold.ltv_by_channel(src.subscribers, gold.subscriber_ltv(src.transactions)))
+    return kpis.best_ltv_channel(_gold(spark, folder, "ltv_by_channel"))
 
 
 def engagement_churn_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Churn gap between the lowest and highest open-rate quartiles."""
-    src = Inputs(spark, folder)
-    quartiles = gold.engagement_quartiles(src.subscribers, gold.email_stats(src.emails))
-    return kpis.engagement_churn_gap(gold.email_churn_correlation(quartiles))
+    return kpis.engagement_churn_gap(_gold(spark, folder, "email_churn_correlation"))
 
 
 def top_partners(spark: SparkSession, folder: str) -> DataFrame:
     """The three partner names with the most collected revenue."""
-    src = Inputs(spark, folder)
-    return kpis.top_partners(gold.mrr_monthly(src.transactions, src.subscribers), 3)
+    return kpis.top_partners(_gold(spark, folder, "mrr_monthly"), 3)
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,9 +259,9 @@ def subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
     path = refresh.layer_path(job_root(spark, folder, "subscriber_upsert"), "silver", "current_subscribers")
     incoming = current.subscriber_states(src.needed("subscribers_raw"))
-    number, existing = latest_version(spark, path)
-    merged = current.merge_states(existing, incoming) if existing else current.latest_state(incoming)
-    return write_version(merged, path, number + 1)
+    existing = read_table(spark, path)
+    merged = current.latest_state(incoming) if existing is None else current.merge_states(existing, incoming)
+    return refresh.published(merged, path)
 
 
 def subscriber_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,9 +272,8 @@ def subscriber_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     src = Inputs(spark, folder)
     path = refresh.layer_path(job_root(spark, folder, "subscriber_history"), "silver", "subscriber_states")
-    number, known = latest_version(spark, path)
-    merged = history.merge_history(known, current.subscriber_states(src.needed("subscribers_raw")))
-    states = write_version(merged, path, number + 1)
+    merged = history.merge_history(read_table(spark, path), current.subscriber_states(src.needed("subscribers_raw")))
+    states = refresh.published(merged, path)
     return _publish(spark, folder, "silver", "subscriber_history", history.validity_periods(states))
 
 
@@ -485,8 +497,7 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the three raw exports as bronze tables; rows per table."""
     src = Inputs(spark, folder)
-    paths = refresh.bronze_ingest(spark, _raws(src), job_root(spark, folder, "bronze_ingest"), src.ingested_at)
-    return refresh.row_counts(spark, paths)
+    return kpis.table_row_counts(refresh.bronze_ingest(spark, _raws(src), job_root(spark, folder, "bronze_ingest"), src.ingested_at))
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,8 +522,10 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the raw tables as CSV folders; rows read back per table."""
-    return refresh.export_raw_csv(spark, _raws(Inputs(spark, folder)), job_root(spark, folder, "export_raw_csv"))
+    """Export the raw tables as CSV folders; rows read back per table.  Each run
+    exports to a new folder."""
+    root = f"{job_root(spark, folder, 'export_raw_csv')}/{uuid.uuid4().hex}"
+    return refresh.export_raw_csv(spark, _raws(Inputs(spark, folder)), root)
 
 
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -539,36 +552,35 @@ def _stream_root(spark: SparkSession, folder: str) -> str:
 
 def streaming_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw exports into bronze; rows landed per table."""
-    paths = feeds.bronze_ingest_stream(spark, folder, _stream_root(spark, folder))
-    return refresh.row_counts(spark, paths)
+    return kpis.table_row_counts(feeds.bronze_ingest_stream(spark, folder, _stream_root(spark, folder)))
 
 
 def streaming_mrr_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per partner maintained from streamed payments."""
     subs = Inputs(spark, folder).subscribers
-    return spark.read.parquet(feeds.mrr_monthly_stream(spark, folder, subs, _stream_root(spark, folder)))
+    return feeds.mrr_monthly_stream(spark, folder, subs, _stream_root(spark, folder))
 
 
 def streaming_email_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-recipient e-mail statistics maintained from streamed sends."""
-    return spark.read.parquet(feeds.email_stats_stream(spark, folder, _stream_root(spark, folder)))
+    return feeds.email_stats_stream(spark, folder, _stream_root(spark, folder))
 
 
 def streaming_daily_payment_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Daily payment attempts and failures maintained from streamed payments."""
-    return spark.read.parquet(feeds.daily_payment_failures_stream(spark, folder, _stream_root(spark, folder)))
+    return feeds.daily_payment_failures_stream(spark, folder, _stream_root(spark, folder))
 
 
 def streaming_email_engagement_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sends, opens and clicks per partner from streamed sends."""
-    return spark.read.parquet(feeds.email_engagement_daily_stream(spark, folder, _stream_root(spark, folder)))
+    return feeds.email_engagement_daily_stream(spark, folder, _stream_root(spark, folder))
 
 
 def streaming_subscriber_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current-state subscriber table maintained from streamed exports."""
-    return spark.read.parquet(feeds.subscriber_upsert_stream(spark, folder, _stream_root(spark, folder)))
+    return feeds.subscriber_upsert_stream(spark, folder, _stream_root(spark, folder))
 
 
 def streaming_dedup_email_events(spark: SparkSession, folder: str) -> DataFrame:
     """Silver e-mail rows with re-delivered events dropped."""
-    return spark.read.parquet(feeds.dedup_email_events_stream(spark, folder, _stream_root(spark, folder)))
+    return feeds.dedup_email_events_stream(spark, folder, _stream_root(spark, folder))

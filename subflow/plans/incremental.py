@@ -1,8 +1,8 @@
 """Incremental loading: new batches of raw rows on top of earlier loads.
 
-Bronze and silver are partitioned by ``batch_id``; a batch writes only its
-own partitions (dynamic partition overwrite), so writing a batch again
-replaces exactly what it wrote before.
+Bronze and silver are partitioned by ``batch_id`` and ``load_id``.  Every
+attempt to load a table of a batch has a new ``load_id``; it only adds files,
+and what a stopped attempt left behind is never read.
 
 The large fact tables are not rescanned to refresh gold.  Each batch also
 writes additive partial aggregates of its own rows, per batch partition:
@@ -14,8 +14,8 @@ months included.  Every ``COMPACT_AFTER`` batches the deltas are folded
 into a snapshot, so a rebuild reads one snapshot and a bounded number of
 deltas however long the history.
 
-The ``loaded_tables`` ledger records each table of a batch once its rows and
-deltas are written.  Only recorded rows count, in gold as in snapshots.  A
+The ``loaded_tables`` ledger records the load of each table of a batch once its
+rows and deltas are written.  Only recorded rows count, in gold as in snapshots.  A
 recorded table is skipped when its batch comes again, one that was missing or
 interrupted is loaded then.  Gold carries the number of records it was built
 from and is rebuilt when the ledger has more.
@@ -23,7 +23,8 @@ from and is rebuilt when the ledger has more.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +34,8 @@ from subflow.operators import gold
 from subflow.operators.quality import REQUIRED_RAW_COLUMNS, require_columns
 from subflow.plans.concurrency import run_all
 from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, layer_path
-from subflow.sources import RAW_TABLES, stamp_ingestion, write_table
-from subflow.sources.tables import check_replaceable, raw_deliveries, read_text_columns
+from subflow.sources import RAW_TABLES, read_table, stamp_ingestion, write_table
+from subflow.sources.tables import newest_version, raw_deliveries, read_text_columns
 
 LEDGER = "loaded_tables"
 GOLD_BUILT = "gold_built"
@@ -52,17 +53,13 @@ DELTA_SOURCES = {"email_sums": "email_events", "ltv_sums": "transactions", "paid
 DELTA_BUILDERS = {"email_sums": gold.email_sums, "ltv_sums": gold.ltv_sums, "paid": gold.paid_per_subscriber}
 # Layout of the stored deltas; a new layout starts a new folder so that a
 # ledger written by an older layout is never trusted.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
+LEDGER_COLUMNS = "ingested_at string, batch_id string, table_name string, load_id string"
 
 
-def _write_partition(df: DataFrame, path: str, *keys: str) -> None:
-    check_replaceable(df.sparkSession, path)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*(keys or ["batch_id"]))
-        .parquet(path)
-    )
+def _add_load(df: DataFrame, path: str, batch_id: str, load_id: str) -> None:
+    rows = df.withColumns({"batch_id": F.lit(batch_id), "load_id": F.lit(load_id)})
+    rows.write.mode("append").partitionBy("batch_id", "load_id").parquet(path)
 
 
 def _read(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
@@ -75,8 +72,15 @@ def _read(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFra
 
 
 def loaded_tables(spark: SparkSession, root: str) -> DataFrame:
-    """``batch_id``, ``table_name`` and ``ingested_at`` of everything loaded."""
-    return _read(spark, f"{root.rstrip('/')}/{LEDGER}", "ingested_at string, batch_id string, table_name string")
+    """``batch_id``, ``table_name``, ``load_id`` and ``ingested_at`` of everything loaded."""
+    return _read(spark, f"{root.rstrip('/')}/{LEDGER}", LEDGER_COLUMNS)
+
+
+def bronze_table(spark: SparkSession, root: str, short: str) -> DataFrame:
+    """All loaded raw rows of a table, with the columns of every batch."""
+    loads = loaded_tables(spark, root).where(F.col("table_name") == short).select("load_id")
+    rows = spark.read.option("mergeSchema", "true").parquet(layer_path(root, "bronze", short))
+    return rows.join(loads, "load_id", "left_semi").drop("load_id")
 
 
 def apply_batch(
@@ -97,28 +101,29 @@ def apply_batch(
     for name, df in new.items():
         require_columns(df, name)
 
+    load_id = f"load-{uuid.uuid4().hex}"
+
     def load(raw_name: str, short: str) -> None:
-        own = F.lit(batch_id)
         bronze_path, silver_path = layer_path(root, "bronze", short), layer_path(root, "silver", short)
-        _write_partition(stamp_ingestion(new[raw_name], ingested_at).withColumn("batch_id", own), bronze_path)
+        _add_load(stamp_ingestion(new[raw_name], ingested_at), bronze_path, batch_id, load_id)
         columns = new[raw_name].columns
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "batch_id"]])
-        bronze = spark.read.schema(schema).parquet(bronze_path).where(F.col("batch_id") == batch_id)
-        typed = SILVER_BUILDERS[raw_name](bronze.drop("batch_id"), ingested_at)
-        _write_partition(typed.withColumn("batch_id", own), silver_path)
-        rows = _read(spark, silver_path, _silver_schema(spark, raw_name)).where(F.col("batch_id") == batch_id)
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "load_id"]])
+        bronze = spark.read.schema(schema).parquet(bronze_path).where(F.col("load_id") == load_id)
+        typed = SILVER_BUILDERS[raw_name](bronze.drop("batch_id", "load_id"), ingested_at)
+        _add_load(typed, silver_path, batch_id, load_id)
+        rows = _read(spark, silver_path, _silver_schema(spark, raw_name)).where(F.col("load_id") == load_id)
         for name in [n for n, source in DELTA_SOURCES.items() if source == short]:
-            _write_partition(DELTA_BUILDERS[name](rows).withColumn("batch_id", own), delta_path(root, name))
+            _add_load(DELTA_BUILDERS[name](rows), delta_path(root, name), batch_id, load_id)
 
     run_all({RAW_TABLES[name]: (lambda r=name: load(r, RAW_TABLES[r])) for name in new})
     if new:
         record = spark.createDataFrame(
-            [(ingested_at, batch_id, RAW_TABLES[name]) for name in new], "ingested_at string, batch_id string, table_name string"
+            [(ingested_at, batch_id, RAW_TABLES[name], load_id) for name in new], LEDGER_COLUMNS
         )
-        _write_partition(record, f"{root.rstrip('/')}/{LEDGER}", "batch_id", "table_name")
+        record.write.mode("append").parquet(f"{root.rstrip('/')}/{LEDGER}")
     records = loaded_tables(spark, root).count()
-    built = _read(spark, f"{root.rstrip('/')}/{GOLD_BUILT}", "records bigint").first()
-    if built and built.records == records:
+    built = read_table(spark, f"{root.rstrip('/')}/{GOLD_BUILT}")
+    if built is not None and built.first().records == records:
         return False
     write_gold(spark, root)
     write_table(spark.createDataFrame([(records,)], "records bigint"), f"{root.rstrip('/')}/{GOLD_BUILT}")
@@ -147,23 +152,22 @@ def snapshot_path(root: str, name: str, seq: int) -> str:
 
 
 def _silver_schema(spark: SparkSession, raw_name: str) -> T.StructType:
-    """Columns of a silver table, with the batch that each row came in."""
+    """Columns of a silver table, with the load that each row came in."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in REQUIRED_RAW_COLUMNS[raw_name]])
     typed = SILVER_BUILDERS[raw_name](spark.createDataFrame([], schema), "")
-    return typed.withColumn("batch_id", F.lit("")).schema
+    return typed.withColumn("load_id", F.lit("")).schema
 
 
 def _latest_compaction(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
-    """Number of the newest compaction (0 before the first) and the batches
-    and tables folded into its snapshot."""
-    folded = _read(spark, f"{root.rstrip('/')}/{COMPACTIONS}", "batch_id string, table_name string, seq bigint")
-    seq = folded.agg(F.max("seq")).first()[0] or 0
-    return seq, folded.where(F.col("seq") == seq).drop("seq")
+    """Number of the newest compaction (0 before the first) and the loads
+    folded into its snapshot."""
+    seq, version = newest_version(spark, f"{root.rstrip('/')}/{COMPACTIONS}")
+    return seq, spark.read.parquet(version) if version else spark.createDataFrame([], LEDGER_COLUMNS)
 
 
 def _loose(spark: SparkSession, root: str) -> DataFrame:
-    """Loaded batches and tables that no snapshot holds yet."""
-    return loaded_tables(spark, root).join(_latest_compaction(spark, root)[1], ["batch_id", "table_name"], "left_anti")
+    """Loads that no snapshot holds yet."""
+    return loaded_tables(spark, root).join(_latest_compaction(spark, root)[1], ["load_id", "table_name"], "left_anti")
 
 
 def _summed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -171,12 +175,12 @@ def _summed(spark: SparkSession, root: str, name: str) -> DataFrame:
     keys, columns = DELTA_SPECS[name]
     source = next(raw for raw, short in RAW_TABLES.items() if short == DELTA_SOURCES[name])
     empty = spark.createDataFrame([], _silver_schema(spark, source))
-    schema = DELTA_BUILDERS[name](empty).withColumn("batch_id", F.lit("")).schema
-    loose = _loose(spark, root).where(F.col("table_name") == DELTA_SOURCES[name]).select("batch_id")
-    live = _read(spark, delta_path(root, name), schema).join(loose, "batch_id", "left_semi").drop("batch_id")
+    schema = DELTA_BUILDERS[name](empty).withColumn("load_id", F.lit("")).schema
+    loose = _loose(spark, root).where(F.col("table_name") == DELTA_SOURCES[name]).select("load_id")
+    live = _read(spark, delta_path(root, name), schema).join(loose, "load_id", "left_semi").drop("batch_id", "load_id")
     seq, _ = _latest_compaction(spark, root)
     if seq:
-        live = spark.read.parquet(snapshot_path(root, name, seq)).unionByName(live)
+        live = read_table(spark, snapshot_path(root, name, seq)).unionByName(live)
     return live.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
 
 
@@ -189,17 +193,16 @@ def compact(spark: SparkSession, root: str) -> int:
         name: (lambda n=name: write_table(_summed(spark, root, n), snapshot_path(root, n, seq)))
         for name in DELTA_SPECS
     })
-    folded = loaded_tables(spark, root).select("batch_id", "table_name", F.lit(seq).cast("bigint").alias("seq"))
-    _write_partition(folded, f"{root.rstrip('/')}/{COMPACTIONS}", "seq")
+    write_table(loaded_tables(spark, root), f"{root.rstrip('/')}/{COMPACTIONS}")
     return seq
 
 
 def write_gold(spark: SparkSession, root: str) -> None:
     """Rebuild the four gold tables from the summed deltas and silver
     subscribers."""
-    loaded = loaded_tables(spark, root).where("table_name = 'subscribers'").select("batch_id")
+    loaded = loaded_tables(spark, root).where("table_name = 'subscribers'").select("load_id")
     subs = _read(spark, layer_path(root, "silver", "subscribers"), _silver_schema(spark, "subscribers_raw"))
-    subs = subs.join(loaded, "batch_id", "left_semi").drop("batch_id")
+    subs = subs.join(loaded, "load_id", "left_semi").drop("batch_id", "load_id")
     stats = gold.email_stats_from_sums(_summed(spark, root, "email_sums"))
     ltv = gold.ltv_from_sums(_summed(spark, root, "ltv_sums").withColumn("revenue", money("revenue")))
     paid = _summed(spark, root, "paid").withColumn("revenue", money("revenue"))
@@ -213,4 +216,4 @@ def write_gold(spark: SparkSession, root: str) -> None:
 
 
 def gold_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(layer_path(root, "gold", name))
+    return read_table(spark, layer_path(root, "gold", name))

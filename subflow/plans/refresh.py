@@ -3,24 +3,23 @@
 Layer by layer, each table is written and read back before the next layer
 uses it: the raw exports are parsed once, silver is typed once, and every
 gold table starts from stored silver instead of re-running the lineage.
-Each write replaces its table, so a run that is stopped and started again
-with the same input and ingestion time ends with exactly the tables of an
-uninterrupted run.
+Each write publishes a new version of its table, so a stopped run leaves the
+tables of the run before, and one that is started again with the same input
+and ingestion time ends with exactly the tables of an uninterrupted run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subflow.operators import gold, silver
-from subflow.operators.kpis import executive_summary
+from subflow.operators.kpis import executive_summary, table_row_counts
 from subflow.operators.quality import raw_quality_report, require_columns
 from subflow.plans.concurrency import run_all
-from subflow.sources import RAW_TABLES, header_separator, read_raw_csv, stamp_ingestion, write_raw_csv, write_table
+from subflow.sources import RAW_TABLES, header_separator, read_raw_csv, read_table, stamp_ingestion, write_raw_csv, write_table
 
 SILVER_BUILDERS = {
     "subscribers_raw": silver.clean_subscribers,
@@ -34,38 +33,25 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{layer}_{name}"
 
 
-def quality_path(root: str) -> str:
-    return f"{root.rstrip('/')}/quality/raw_quality_report"
-
-
-def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return spark.read.parquet(path)
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as the table at ``path`` and return it read back."""
+    return df.sparkSession.read.parquet(write_table(df, path))
 
 
-def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """(table_name, row_count) of stored tables."""
-    rows = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, p in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, rows)
+def quality_path(root: str) -> str:
+    return f"{root.rstrip('/')}/quality/raw_quality_report"
 
 
 def bronze_ingest(
     spark: SparkSession, raws: dict[str, DataFrame], root: str, ingested_at: str
-) -> dict[str, str]:
+) -> dict[str, DataFrame]:
     """Land each raw export unchanged, plus ``_ingested_at``; returns the
-    path of each bronze table by its short name."""
-    paths = {short: layer_path(root, "bronze", short) for short in RAW_TABLES.values()}
-    run_all({
-        short: (lambda raw_name=raw_name, short=short: write_table(
-            stamp_ingestion(raws[raw_name], ingested_at), paths[short]))
+    bronze tables by their short names."""
+    return run_all({
+        short: (lambda raw_name=raw_name, short=short: published(
+            stamp_ingestion(raws[raw_name], ingested_at), layer_path(root, "bronze", short)))
         for raw_name, short in RAW_TABLES.items()
     })
-    return paths
 
 
 def gold_builders(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -85,12 +71,12 @@ def gold_tables(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str,
     return {name: build() for name, build in gold_builders(subs, emails, tx).items()}
 
 
-def write_gold(subs: DataFrame, emails: DataFrame, tx: DataFrame, root: str) -> dict[str, str]:
-    """Write the four gold tables under ``root``; returns their paths by name."""
+def write_gold(subs: DataFrame, emails: DataFrame, tx: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Publish the four gold tables under ``root``; returns them by name."""
     builders = gold_builders(subs, emails, tx)
-    paths = {name: layer_path(root, "gold", name) for name in GOLD_TABLES}
-    run_all({name: (lambda name=name: write_table(builders[name](), paths[name])) for name in GOLD_TABLES})
-    return paths
+    return run_all({
+        name: (lambda name=name: published(builders[name](), layer_path(root, "gold", name))) for name in GOLD_TABLES
+    })
 
 
 def full_refresh(
@@ -102,31 +88,25 @@ def full_refresh(
     after bronze and before silver."""
     for name, df in raws.items():
         require_columns(df, name)
-    written: dict[str, str] = {}
-    bronze_paths = bronze_ingest(spark, raws, root, ingested_at)
-    for short, path in bronze_paths.items():
-        written[f"bronze_{short}"] = path
+    bronze = bronze_ingest(spark, raws, root, ingested_at)
     # The value-problem report is published before any silver table.
-    landed = {raw: spark.read.parquet(bronze_paths[short]).drop("_ingested_at") for raw, short in RAW_TABLES.items()}
+    landed = {raw: bronze[short].drop("_ingested_at") for raw, short in RAW_TABLES.items()}
     write_table(raw_quality_report(landed), quality_path(root))
 
     def build_silver(raw_name: str, short: str) -> DataFrame:
-        bronze = spark.read.parquet(bronze_paths[short])
         # _ingested_at of bronze is the run's stamp; silver re-stamps it.
-        typed = SILVER_BUILDERS[raw_name](bronze.drop("_ingested_at"), ingested_at)
-        return _store(spark, typed, layer_path(root, "silver", short))
+        typed = SILVER_BUILDERS[raw_name](bronze[short].drop("_ingested_at"), ingested_at)
+        return published(typed, layer_path(root, "silver", short))
 
     stored_silver = run_all({
         short: (lambda raw_name=raw_name, short=short: build_silver(raw_name, short))
         for raw_name, short in RAW_TABLES.items()
     })
-    for short in RAW_TABLES.values():
-        written[f"silver_{short}"] = layer_path(root, "silver", short)
-    gold_paths = write_gold(
+    stored_gold = write_gold(
         stored_silver["subscribers"], stored_silver["email_events"], stored_silver["transactions"], root
     )
-    written.update({f"gold_{name}": path for name, path in gold_paths.items()})
-    return row_counts(spark, written)
+    layers = {"bronze": bronze, "silver": stored_silver, "gold": stored_gold}
+    return table_row_counts({f"{layer}_{name}": df for layer, tables in layers.items() for name, df in tables.items()})
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
@@ -136,7 +116,7 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     names += [f"gold_{g}" for g in GOLD_TABLES]
     for name in names:
         layer, table = name.split("_", 1)
-        spark.read.parquet(layer_path(root, layer, table)).createOrReplaceTempView(name)
+        read_table(spark, layer_path(root, layer, table)).createOrReplaceTempView(name)
     return names
 
 
@@ -153,7 +133,7 @@ def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def stored_summary(spark: SparkSession, root: str) -> DataFrame:
     """The one-row KPI report from the gold tables stored under ``root``."""
-    tables = (spark.read.parquet(layer_path(root, "gold", name)) for name in GOLD_TABLES)
+    tables = (read_table(spark, layer_path(root, "gold", name)) for name in GOLD_TABLES)
     return executive_summary(*tables)
 
 
@@ -168,13 +148,7 @@ def export_raw_csv(spark: SparkSession, raws: dict[str, DataFrame], root: str) -
     """Write each raw table as a CSV folder and count what reads back."""
     paths = {name: f"{root.rstrip('/')}/csv/{name}" for name in raws}
     run_all({name: (lambda n=name: write_raw_csv(raws[n], paths[n])) for name in raws})
-    counts = [
-        read_raw_csv(spark, paths[name], df.columns)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name, df in raws.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return table_row_counts({name: read_raw_csv(spark, paths[name], df.columns) for name, df in raws.items()})
 
 
 # --- Row counts of the same runs as DuckDB SQL over the raw views.

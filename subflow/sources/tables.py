@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,62 +55,43 @@ def stamp_ingestion(raw: DataFrame, ingested_at: str) -> DataFrame:
     return raw.withColumn("_ingested_at", F.lit(ingested_at).cast("string"))
 
 
-class NotATable(ValueError):
-    """The target path holds something other than a table written by Spark."""
-
-
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Allow replacing ``path`` only when it is absent or looks like Spark
-    output: a folder with a ``_SUCCESS`` marker, or one whose entries are all
-    part files, ``column=value`` folders or hidden files, as a write leaves it
-    that was stopped or sets no marker.  A mistyped path therefore never wipes
-    unrelated files."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return
-    if fs.getFileStatus(jvm_path).isDirectory():
-        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            return
-        entries = fs.listStatus(jvm_path)
-        if not entries or all(
-            (e.isDirectory() and "=" in e.getPath().getName())
-            or (e.isFile() and re.match(r"part-\d+", e.getPath().getName()))
-            or e.getPath().getName()[:1] in "._"
-            for e in entries
-        ):
-            return
-    raise NotATable(f"{path} exists and is not a table written by Spark; not replacing it")
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    check_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
-
-
-def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    """Number and rows of the newest complete version of a versioned table;
+def exports_state(spark: SparkSession, folder: str) -> str:
+    """A name for the raw exports in ``folder`` as they are now; it changes
+    when a file comes, goes or is written anew."""
+    paths = [path for name in RAW_TABLES for path in raw_deliveries(spark, folder, name).values()]
+    files = spark.read.format("binaryFile").load(paths)
+    row = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, digest = files.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{count}-{digest}"
+
+
+def newest_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and folder of the newest complete version of a published table;
     0 and None before the first."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-*")
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    newest = max((int(status.getPath().getName().rpartition("-")[2]) for status in found), default=0)
-    return newest, spark.read.parquet(f"{path}/version-{newest}") if newest else None
+    names = [status.getPath().getName().removeprefix("complete-") for status in found]
+    newest = max(names, key=lambda name: (int(name.partition("-")[0]), name), default=None)
+    return (int(newest.partition("-")[0]), f"{path}/version-{newest}") if newest else (0, None)
 
 
-def write_version(df: DataFrame, path: str, number: int) -> DataFrame:
-    """Write version ``number`` of a table beside the earlier ones.
+def write_table(df: DataFrame, path: str) -> str:
+    """Publish ``df`` as the newest version of the table at ``path``; returns
+    the folder of that version.
 
     Readers see it once an empty file marks it complete, so a stopped write
-    leaves the version before in force.  Earlier versions are kept; delete
-    them when no reader needs them.
+    leaves the version before in force, and nothing is ever overwritten.
+    Earlier versions are kept; delete them when no reader needs them.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{path}/version-{number}")
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-{number}")
-    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
-    return spark.read.parquet(f"{path}/version-{number}")
+    name = f"{newest_version(spark, path)[0] + 1}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/version-{name}")
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-{name}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, False).close()
+    return f"{path}/version-{name}"
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a published table; None before the first."""
+    version = newest_version(spark, path)[1]
+    return spark.read.parquet(version) if version else None

@@ -6,7 +6,7 @@ resumes where the last committed micro-batch ended and no row is lost or
 counted twice.  Appends go to Spark's file sink, whose commit log makes
 them exactly-once.  Aggregates keep their state in Spark's state store
 with no watermark, so a row is never dropped for arriving late; each
-micro-batch rewrites the published table from the full state
+micro-batch publishes the table anew from the full state
 (``complete`` mode), which makes re-running a batch harmless.
 """
 
@@ -23,12 +23,13 @@ from subflow.functions.sql import sql_pct
 from subflow.operators import gold, silver
 from subflow.operators.current import subscriber_states
 from subflow.operators.silver import SILVER_CTES
-from subflow.sources import RAW_TABLES, read_raw, write_table
+from subflow.sources import RAW_TABLES, read_raw, read_table, write_table
 
 BATCH_STAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 # Layout of the streaming state; checkpoints of another layout cannot be
 # resumed, so callers keep each layout in its own folder.
-STATE_VERSION = 1
+STATE_VERSION = 2
+KEPT_VERSIONS = 3
 
 
 def raw_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,12 +60,21 @@ def _append(df: DataFrame, out: str, checkpoint: str) -> None:
     )
 
 
-def _publish_state(state: DataFrame, finish: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> None:
-    """Run a stateful aggregate and rewrite ``out`` from the whole state
-    after every micro-batch."""
+def _publish_state(state: DataFrame, finish: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> DataFrame:
+    """Run a stateful aggregate and publish a new version of ``out`` from the
+    whole state after every micro-batch; returns the newest.
+
+    A long run removes its own older versions and keeps ``KEPT_VERSIONS``, so
+    that readers can finish.
+    """
+    spark = state.sparkSession
+    made = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(finish(batch), out)
+        made.append(spark._jvm.org.apache.hadoop.fs.Path(write_table(finish(batch), out)))
+        if len(made) > KEPT_VERSIONS:
+            oldest = made.pop(0)
+            oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
 
     _run(
         state.writeStream.outputMode("complete")
@@ -73,12 +83,13 @@ def _publish_state(state: DataFrame, finish: Callable[[DataFrame], DataFrame], o
         .trigger(availableNow=True)
         .start()
     )
+    return read_table(spark, out)
 
 
-def bronze_ingest_stream(spark: SparkSession, folder: str, root: str) -> dict[str, str]:
+def bronze_ingest_stream(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
     """Append every arriving raw row, unchanged, to its bronze table with
     the micro-batch time as ``_ingested_at``."""
-    paths = {}
+    tables = {}
     # current_timestamp() is the micro-batch time; shift it so that it
     # renders as UTC whatever the session time zone is.
     utc_now = F.to_utc_timestamp(F.current_timestamp(), spark.conf.get("spark.sql.session.timeZone"))
@@ -88,51 +99,48 @@ def bronze_ingest_stream(spark: SparkSession, folder: str, root: str) -> dict[st
             "_ingested_at", F.date_format(utc_now, BATCH_STAMP)
         )
         _append(stamped, out, f"{root}/checkpoints/bronze_{short}")
-        paths[short] = out
-    return paths
+        tables[short] = spark.read.parquet(out)
+    return tables
 
 
-def mrr_monthly_stream(spark: SparkSession, folder: str, subs: DataFrame, root: str) -> str:
+def mrr_monthly_stream(spark: SparkSession, folder: str, subs: DataFrame, root: str) -> DataFrame:
     """Monthly revenue per partner kept current from streamed payments;
     subscribers are a static table."""
     tx = silver.clean_transactions(raw_stream(spark, folder, "transactions_raw"))
     out = f"{root}/gold/mrr_monthly"
-    _publish_state(
+    return _publish_state(
         gold.paid_per_subscriber(tx),
         lambda paid: gold.mrr_from_paid(paid, subs),
         out,
         f"{root}/checkpoints/mrr_monthly",
     )
-    return out
 
 
-def email_stats_stream(spark: SparkSession, folder: str, root: str) -> str:
+def email_stats_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Per-recipient e-mail statistics kept current from streamed sends."""
     emails = silver.clean_email_events(raw_stream(spark, folder, "email_events_raw"))
     sums = gold.email_sums(emails)
     finish = gold.email_stats_from_sums
     out = f"{root}/gold/email_stats"
-    _publish_state(sums, finish, out, f"{root}/checkpoints/email_stats")
-    return out
+    return _publish_state(sums, finish, out, f"{root}/checkpoints/email_stats")
 
 
-def daily_payment_failures_stream(spark: SparkSession, folder: str, root: str) -> str:
+def daily_payment_failures_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Attempts, failures and failure rate per payment day."""
     tx = silver.clean_transactions(raw_stream(spark, folder, "transactions_raw"))
     counts = tx.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("is_failed")).alias("failed")
     )
     out = f"{root}/gold/daily_payment_failures"
-    _publish_state(
+    return _publish_state(
         counts,
         lambda s: s.select("transaction_date", "attempts", "failed", pct("failed", "attempts").alias("failure_rate_pct")),
         out,
         f"{root}/checkpoints/daily_payment_failures",
     )
-    return out
 
 
-def email_engagement_daily_stream(spark: SparkSession, folder: str, root: str) -> str:
+def email_engagement_daily_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Sends, opens and clicks per send day and partner."""
     emails = silver.clean_email_events(raw_stream(spark, folder, "email_events_raw"))
     counts = emails.groupBy("sent_date", "partner_id").agg(
@@ -141,11 +149,10 @@ def email_engagement_daily_stream(spark: SparkSession, folder: str, root: str) -
         F.count_if(F.col("clicked")).alias("clicked"),
     )
     out = f"{root}/gold/email_engagement_daily"
-    _publish_state(counts, lambda s: s, out, f"{root}/checkpoints/email_engagement_daily")
-    return out
+    return _publish_state(counts, lambda s: s, out, f"{root}/checkpoints/email_engagement_daily")
 
 
-def subscriber_upsert_stream(spark: SparkSession, folder: str, root: str) -> str:
+def subscriber_upsert_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Current state per subscriber from streamed exports; an older state
     arriving after a newer one never wins."""
     states = subscriber_states(raw_stream(spark, folder, "subscribers_raw"))
@@ -154,22 +161,21 @@ def subscriber_upsert_stream(spark: SparkSession, folder: str, root: str) -> str
         F.max_by(F.struct(*cols), F.col("updated_at")).alias("_s")
     )
     out = f"{root}/silver/current_subscribers"
-    _publish_state(
+    return _publish_state(
         latest,
         lambda s: s.select("subscriber_id", *[F.col(f"_s.{c}").alias(c) for c in cols]),
         out,
         f"{root}/checkpoints/current_subscribers",
     )
-    return out
 
 
-def dedup_email_events_stream(spark: SparkSession, folder: str, root: str) -> str:
+def dedup_email_events_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Silver e-mail rows with each event_id emitted once, the first time it
     arrives; the seen ids live in the state store."""
     raw = raw_stream(spark, folder, "email_events_raw").dropDuplicates(["event_id"])
     out = f"{root}/silver/email_events_dedup"
     _append(silver.clean_email_events(raw), out, f"{root}/checkpoints/email_events_dedup")
-    return out
+    return spark.read.parquet(out)
 
 
 # --- Final states of the streamed tables as DuckDB SQL over the raw views.

@@ -12,8 +12,8 @@ from subflow import jobs
 from subflow.operators import gold
 from subflow.operators.quality import MissingColumns
 from subflow.plans import incremental, refresh
-from subflow.sources import RAW_TABLES, read_raw, write_table
-from subflow.sources.tables import latest_version, raw_deliveries, write_version
+from subflow.sources import RAW_TABLES, read_raw, read_table, write_table
+from subflow.sources.tables import raw_deliveries
 from tests.test_laws import as_rows
 
 
@@ -57,7 +57,7 @@ def test_stopped_batch_counts_once_after_compaction_and_retry(spark, odd, monkey
     with monkeypatch.context() as m:
         # Stopped when all rows are written but not yet recorded.
         m.setattr(incremental, "LEDGER", "\0")
-        with pytest.raises(Exception):  # noqa: B017
+        with pytest.raises(Exception):
             incremental.apply_batch(spark, batches[0], root, "b0", "T")
     for i in (1, 2, 0):
         assert incremental.apply_batch(spark, batches[i], root, f"b{i}", "T", compact_after=1)
@@ -95,19 +95,24 @@ def test_reports_read_only_the_columns_they_need(spark, odd):
     assert "country" in columns and "churn_reason" not in columns and "partner_name" not in columns
 
 
-def test_stopped_version_leaves_the_last_one_in_force(spark, monkeypatch):
+def test_stopped_write_leaves_the_last_version_in_force(spark):
     path = tempfile.mkdtemp(prefix="versions-") + "/t"
-    assert latest_version(spark, path) == (0, None)
-    write_version(spark.range(3), path, 1)
-    spark.range(9).write.parquet(f"{path}/version-2")  # complete files, but no mark
-    number, rows = latest_version(spark, path)
-    assert (number, rows.count()) == (1, 3)
-    write_version(spark.range(5), path, 2)
-    assert latest_version(spark, path)[1].count() == 5
-
-
-def test_table_of_a_stopped_commit_is_replaced(spark):
-    path = tempfile.mkdtemp(prefix="commit-") + "/t"
-    spark.range(4).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    write_table(spark.range(2), path)
-    assert spark.read.parquet(path).count() == 2
+    assert read_table(spark, path) is None
+    write_table(spark.range(3), path)
+    spark.range(9).write.parquet(f"{path}/version-2-stopped")  # complete files, but no mark
+    assert read_table(spark, path).count() == 3
+    write_table(spark.range(5), path)
+    assert read_table(spark, path).count() == 5
+
+
+def test_reports_read_published_gold_until_the_exports_change(spark, odd):
+    folder = tempfile.mkdtemp(prefix="kpis-")
+    for name in ("subscribers_raw", "email_events_raw"):
+        put(odd, folder, name)
+    put(odd, folder, "transactions_raw", "-1", slice(0, 500))
+    before = jobs.total_revenue(spark, folder).first()
+    report = jobs.total_revenue(spark, folder)
+    assert all("gold_mrr_monthly" in file for file in report.inputFiles())
+    assert report.first() == before
+    put(odd, folder, "transactions_raw", "-2", slice(500, None))
+    assert jobs.total_revenue(spark, folder).first() == jobs.total_revenue(spark, odd).first() != before

@@ -4,12 +4,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from subflow import jobs
 from subflow.operators import current, gold, silver
 from subflow.plans import incremental, refresh
-from subflow.sources import RAW_TABLES, read_raw, read_raw_csv, write_raw_csv
+from subflow.sources import RAW_TABLES, read_raw, read_raw_csv, read_table, write_raw_csv, write_table
 from tests.helpers import text_frame
 from tests.oracle import rows
 
@@ -53,8 +54,9 @@ def test_incremental_equals_full_refresh(spark, odd):
     parts = {n: split(df, 2) for n, df in raws.items()}
     assert incremental.apply_batch(spark, {n: p[1] for n, p in parts.items()}, root, "b2", "T2")
     # A batch stopped after its bronze rows were written is written again.
-    partial = raws["transactions_raw"].limit(10).withColumn("_ingested_at", F.lit("T1")).withColumn("batch_id", F.lit("b1"))
-    partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+    partial = raws["transactions_raw"].limit(10).withColumn("_ingested_at", F.lit("T1")).withColumns(
+        {"batch_id": F.lit("b1"), "load_id": F.lit("load-stopped")})
+    partial.write.mode("append").partitionBy("batch_id", "load_id").parquet(
         refresh.layer_path(root, "bronze", "transactions"))
     assert incremental.apply_batch(spark, {n: p[0] for n, p in parts.items()}, root, "b1", "T1")
     assert not incremental.apply_batch(spark, {n: p[0] for n, p in parts.items()}, root, "b1", "T1")
@@ -63,21 +65,20 @@ def test_incremental_equals_full_refresh(spark, odd):
     emails = silver.clean_email_events(raws["email_events_raw"])
     for name, want in refresh.gold_tables(subs, emails, tx).items():
         assert as_rows(incremental.gold_table(spark, root, name)) == as_rows(want), name
-    bronze = spark.read.parquet(refresh.layer_path(root, "bronze", "transactions"))
-    assert bronze.count() == raws["transactions_raw"].count()
+    assert incremental.bronze_table(spark, root, "transactions").count() == raws["transactions_raw"].count()
 
 
 def test_full_refresh_rerun_gives_same_tables(spark, odd):
     raws = {n: read_raw(spark, odd, n) for n in RAW_TABLES}
     root = tempfile.mkdtemp(prefix="refresh-")
     first = as_rows(refresh.full_refresh(spark, raws, root, "T"))
-    mrr_first = as_rows(spark.read.parquet(refresh.layer_path(root, "gold", "mrr_monthly")))
+    mrr_first = as_rows(read_table(spark, refresh.layer_path(root, "gold", "mrr_monthly")))
     second = as_rows(refresh.full_refresh(spark, raws, root, "T"))
     assert first == second
-    assert as_rows(spark.read.parquet(refresh.layer_path(root, "gold", "mrr_monthly"))) == mrr_first
-    report = spark.read.parquet(refresh.quality_path(root))
+    assert as_rows(read_table(spark, refresh.layer_path(root, "gold", "mrr_monthly"))) == mrr_first
+    report = read_table(spark, refresh.quality_path(root))
     assert report.columns == ["table_name", "column_name", "issue", "rows"] and report.count() > 0
-    silver_subs = spark.read.parquet(refresh.layer_path(root, "silver", "subscribers"))
+    silver_subs = read_table(spark, refresh.layer_path(root, "silver", "subscribers"))
     assert silver_subs.columns[-1] == "_ingested_at"
     assert silver_subs.where(F.col("_ingested_at") != "T").count() == 0
 
@@ -157,20 +158,18 @@ def test_equal_time_prefers_incoming(spark):
     assert [r["country"] for r in merged.collect()] == ["BE"]
 
 
-def test_never_replaces_foreign_folders(spark, tmp_path):
-    from subflow.sources import write_table
-    from subflow.sources.tables import NotATable
-
+def test_writes_leave_other_files_alone(spark, tmp_path):
     foreign = tmp_path / "notes"
     foreign.mkdir()
     (foreign / "keep.txt").write_text("not a table")
-    with pytest.raises(NotATable):
-        write_table(spark.range(3), str(foreign))
+    (foreign / "part-00000.parquet").write_text("not a table either")
+    for rows in (3, 5):
+        write_table(spark.range(rows), str(foreign))
+    assert read_table(spark, str(foreign)).count() == 5
+    assert (foreign / "keep.txt").exists() and (foreign / "part-00000.parquet").exists()
+    with pytest.raises(AnalysisException):
+        write_raw_csv(spark.range(3), str(foreign))
     assert (foreign / "keep.txt").exists()
-    table = str(tmp_path / "table")
-    write_table(spark.range(3), table)
-    write_table(spark.range(5), table)
-    assert spark.read.parquet(table).count() == 5
 
 
 def test_incremental_with_compaction_equals_full(spark, odd):

@@ -32,9 +32,9 @@ def test_restart_picks_up_only_new_files(spark, odd):
     feeds.email_stats_stream(spark, folder, root)
     for name in ("transactions_raw", "email_events_raw"):
         write_parts(odd, folder, name, 3, [1, 2])
-    mrr = spark.read.parquet(feeds.mrr_monthly_stream(spark, folder, subs, root))
-    dedup = spark.read.parquet(feeds.dedup_email_events_stream(spark, folder, root))
-    stats = spark.read.parquet(feeds.email_stats_stream(spark, folder, root))
+    mrr = feeds.mrr_monthly_stream(spark, folder, subs, root)
+    dedup = feeds.dedup_email_events_stream(spark, folder, root)
+    stats = feeds.email_stats_stream(spark, folder, root)
 
     tx = silver.clean_transactions(read_raw(spark, odd, "transactions_raw"))
     emails = silver.clean_email_events(read_raw(spark, odd, "email_events_raw"))
@@ -50,6 +50,18 @@ def test_upsert_stream_ignores_arrival_order(spark, odd):
     write_parts(odd, folder, "subscribers_raw", 4, [3, 1])
     feeds.subscriber_upsert_stream(spark, folder, root)
     write_parts(odd, folder, "subscribers_raw", 4, [0, 2])
-    got = spark.read.parquet(feeds.subscriber_upsert_stream(spark, folder, root))
+    got = feeds.subscriber_upsert_stream(spark, folder, root)
     want = current.subscriber_upsert(read_raw(spark, odd, "subscribers_raw"))
     assert rows(got.toPandas()) == rows(want.toPandas())
+
+
+def test_long_stream_keeps_few_versions(spark, odd, monkeypatch):
+    folder, root = tempfile.mkdtemp(prefix="stream-many-"), tempfile.mkdtemp(prefix="stream-many-out-")
+    write_parts(odd, folder, "transactions_raw", 5, range(5))
+    stream = feeds.raw_stream
+    monkeypatch.setattr(feeds, "raw_stream", lambda *args: stream(*args, files_per_batch=1))
+    got = feeds.daily_payment_failures_stream(spark, folder, root)
+    tx = silver.clean_transactions(read_raw(spark, odd, "transactions_raw"))
+    assert got.agg({"attempts": "sum"}).first()[0] == tx.count()
+    versions = [name for name in os.listdir(f"{root}/gold/daily_payment_failures") if name.startswith("version-")]
+    assert len(versions) == feeds.KEPT_VERSIONS
