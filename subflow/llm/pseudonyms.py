@@ -90,7 +90,10 @@ def let(name: str, value: str, body: str) -> str:
 
 def pseudonym(key: str) -> str:
     """SQL: the pseudonym of the candidate ``m``, or ``m`` itself if it fails its check."""
-    whole = lambda pattern: f"m rlike r'^(?:{pattern})$'"
+
+    def whole(pattern: str) -> str:
+        return f"m rlike r'^(?:{pattern})$'"
+
     digits = "regexp_replace(m, '[^0-9]', '')"
     cases = []
     mail = f"concat('user-', substr(sha2(concat_ws(':', '{key}', 'mail', lower(m)), 256), 1, 16), '@example.invalid')"

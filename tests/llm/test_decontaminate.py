@@ -32,7 +32,10 @@ def brute(text, items, window):
 
 def corpus():
     rng = np.random.default_rng(3)
-    draw = lambda n: " ".join(rng.choice(WORDS, n))
+
+    def draw(n):
+        return " ".join(rng.choice(WORDS, n))
+
     items = [(1, draw(30)), (2, "The OF, no! É"), (3, None), (4, " ,. "), (10, "zz"), (5, draw(12)), (5, draw(11))]
     texts = [draw(n) for n in (0, 3, 40, 300, 300, 2000)] + [None, "zz", "-Zz-", "the of no é", "x " * 50]
     texts += [f"start {items[0][1].upper()} end", "b " + " ".join(words(items[5][1])[:11]) + " b", items[0][1] + " " + items[5][1]]
