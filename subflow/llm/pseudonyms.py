@@ -19,18 +19,40 @@ FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
 DATE_FORMATS = {
     r"\d{4}-\d{2}-\d{2}": "yyyy-MM-dd",
     r"\d{4}/\d{2}/\d{2}": "yyyy/MM/dd",
+    # Only with a day after the 12th; other dates with slashes are read as day/month.
+    r"(?:0[1-9]|1[0-2])/(?:1[3-9]|2\d|3[01])/\d{4}": "MM/dd/yyyy",
     r"\d{2}/\d{2}/\d{4}": "dd/MM/yyyy",
     r"\d{2}\.\d{2}\.\d{4}": "dd.MM.yyyy",
 }
 EMAIL = r"[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
-PHONE = r"\+\d{1,3}(?:[ .-]?\(\d{2,4}\))?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}"
+CALLING_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+# Calling codes by how many digits follow them, where that is the same for all
+# numbers.  It tells where a phone number ends if another number follows.
+PHONE_DIGITS = {
+    10: "1|7|30|44|52|57|58|90|91|92|98",
+    9: "27|31|33|34|40|41|48|56|61|94|212|213|351|380|420|421",
+    8: "45|47|65|216|852",
+}
+# Between two digits of a phone number, besides a blank.
+PHONE_MARK = r"[./-]|[ .-]?\(|(?<=\(\d{1,5})\)[ .-]?"
+PHONE = "|".join([
+    *(rf"(?:\+|00(?=\d{{1,3}}[ .-]))(?:{codes})(?:[ .-]?\(0\))?(?:(?: |{PHONE_MARK})?\d){{{n}}}(?!\d)" for n, codes in PHONE_DIGITS.items()),
+    # Other lengths: a blank after area code and a long group ends the number, and so does one before a single digit.
+    rf"\+(?:(?:(?<! \d{{2,5}} \d{{7,9}}) |{PHONE_MARK})?\d){{8,15}}(?<! \d)(?!\d)",
+    # National numbers with a leading 0.
+    r"0[1-9](?:[ .-]\d\d){4}",
+    r"(?:0[1-9]\d{0,3}[ ./-]|\(0[1-9]\d{0,3}\) ?)(?:\d{3}(?:[ .-]\d\d){2}|\d{3,4}[ .-]\d{3,4})(?!\d)",
+    r"(?:0[1-9]\d{0,3}[ /-]|\(0[1-9]\d{0,3}\) ?)\d{5,8}",
+    # North American numbers.
+    r"(?:1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|[2-9]\d\d(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})",
+])
 CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 SSN = r"\d{3}-\d{2}-\d{4}"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 # A value starts and ends where no letter, digit or further number part follows.
 CANDIDATE = (
-    r"(?<![\p{L}\p{N}_%+.@-])(?:" + "|".join([EMAIL, *DATE_FORMATS, SSN, PHONE, IBAN, CARD, ADDRESS]) + r")(?![\p{L}\p{N}_@]|[.-]\d)"
+    r"(?<![\p{L}\p{N}_%+.@-])(?:" + "|".join([EMAIL, *DATE_FORMATS, SSN, CARD, PHONE, IBAN, ADDRESS]) + r")(?![\p{L}\p{N}_@]|[.-]\d)"
 )
 
 
@@ -60,6 +82,14 @@ def permuted_digits(key: str, kind: str, digits: str) -> str:
     return f"transform(array({pair}), p -> concat(lpad(p.l, {half}, '0'), lpad(p.r, {rest}, '0')))[0]"
 
 
+def permuted_number(key: str, kind: str, digits: str) -> str:
+    """SQL: another number of as many digits (2 to 36), also without a leading 0."""
+    half, rest = f"(length({digits}) div 2)", f"(length({digits}) - length({digits}) div 2)"
+    least, size = f"cast(rpad('1', {half}, '0') as bigint)", f"cast(rpad('1', {rest} + 1, '0') as bigint)"
+    pair = permuted(key, kind, f"substr({digits}, 1, {half}) - {least}", f"substr({digits}, {half} + 1)", f"(9 * {least})", size)
+    return let("p", pair, f"concat(p.l + {least}, lpad(p.r, {rest}, '0'))")
+
+
 def luhn_sum(digits: str) -> str:
     """SQL: the Luhn sum of digits, the last one counted once."""
     doubled = "(2 * d) div 10 + (2 * d) % 10"
@@ -98,20 +128,27 @@ def pseudonym(key: str) -> str:
     cases = []
     mail = f"concat('user-', substr(sha2(concat_ws(':', '{key}', 'mail', lower(m)), 256), 1, 16), '@example.invalid')"
     cases.append(("contains(m, '@')", mail))
+    a, b = DAY_FACTORS
+
+    def other_day(d: str) -> str:
+        return let("p", permuted(key, "date", f"{d} div {b}", f"{d} % {b}", str(a), str(b)), f"cast(p.l * {b} + p.r as int)")
+
     for pattern, form in DATE_FORMATS.items():
         day = f"datediff(cast(try_to_timestamp(m, '{form}') as date), date'{FIRST_DAY}')"
-        a, b = DAY_FACTORS
-        moved = let("d", day, let("p", permuted(key, "date", f"d div {b}", f"d % {b}", str(a), str(b)), f"date_format(date_add(date'{FIRST_DAY}', cast(p.l * {b} + p.r as int)), '{form}')"))
+        moved = other_day("d")
+        if form == "MM/dd/yyyy":
+            # Go on to the next day of the permutation until it can't be read as day/month either.
+            moved = f"aggregate(sequence(1, 64), {moved}, (w, j) -> if(day(date_add(date'{FIRST_DAY}', w)) > 12, w, {other_day('w')}))"
+        moved = let("d", day, f"date_format(date_add(date'{FIRST_DAY}', {moved}), '{form}')")
         cases.append((whole(pattern), f"if({day} between 0 and {a * b - 1}, {moved}, m)"))
     ssn = permuted(key, "ssn", "(if(cast(substr(d, 1, 3) as int) > 666, 1, 0) * -1 + cast(substr(d, 1, 3) as int) - 1) * 99 + cast(substr(d, 4, 2) as int) - 1", "cast(substr(d, 6) as int) - 1", str(898 * 99), "9999")
     area = "p.l div 99 + 1 + if(p.l div 99 + 1 >= 666, 1, 0)"
     moved = let("d", digits, let("p", ssn, f"concat(lpad({area}, 3, '0'), '-', lpad(p.l % 99 + 1, 2, '0'), '-', lpad(p.r + 1, 4, '0'))"))
     cases.append((whole(SSN), f"if(m rlike '^(?!000|666|9)[0-9]{{3}}-(?!00)[0-9]{{2}}-(?!0000)', {moved}, m)"))
-    # The country code, up to the first blank or bracket, stays.
-    code = r"regexp_extract(m, '^(\\+[0-9]{1,3}(?=[^0-9]))?', 0)"
-    own = f"substr(m, length({code}) + 1)"
-    number = let("t", own, let("d", "regexp_replace(t, '[^0-9]', '')", in_format("t", permuted_digits(key, "phone", "d"))))
-    cases.append((whole(PHONE), f"if(length({digits}) between 8 and 15, concat({code}, {number}), m)"))
+    # The calling code and zeros after it stay, so a number has one pseudonym with and without them.
+    start = f"regexp_extract(m, r'^(?:(?:\\+|00){CALLING_CODE}|1(?=[ .-]))?[^1-9]*', 0)"
+    number = let("t", "substr(m, length(c) + 1)", let("d", "regexp_replace(t, '[^0-9]', '')", f"if(length(d) > 1, concat(c, {in_format('t', permuted_number(key, 'phone', 'd'))}), m)"))
+    cases.append((whole(PHONE), f"if(length({digits}) between 8 and 15, {let('c', start, number)}, m)"))
     # Its bank and account number keep their letters; the check digits follow.
     plain = "replace(m, ' ', '')"
     account = in_format("regexp_replace(substr(t, 5), '[A-Z]', '#')", permuted_digits(key, "iban", "regexp_replace(substr(t, 5), '[^0-9]', '')"))
@@ -138,6 +175,11 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     security numbers, IPv4 addresses and calendar dates from 1900 to 2099.
     What fails its check, such as an order number of 16 digits, stays.  NULL
     and empty texts, and all other columns, stay as they are.
+
+    A phone number is known by its calling code, or by its groups if it starts
+    with 0 or is North American; digits without either could be anything and
+    stay.  In countries with phone numbers of several lengths, a number that
+    follows after a blank can be taken for their last group.
     """
     quoted = key.replace("\\", "\\\\").replace("'", "\\'")
     text = "`" + column.replace("`", "``") + "`"
