@@ -2,7 +2,8 @@
 
 A fingerprint keeps every shingle hash below a fixed share of all hashes, so
 its size follows the text and fingerprints of very unequal texts compare well.
-Short texts, of which too little would be left, keep their smallest hashes.
+Texts of which too little would be left keep their smallest hashes, short ones
+all of them, so short texts compare exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ SHINGLE_WORDS = 5
 SHARE = 1 / 8
 # Hashes, of 32 bits, below this are kept, and never fewer than LEAST of them.
 LIMIT = int(SHARE * 2**32)
-LEAST = 32
+LEAST = 256
 HASH_SEED = 7
 # Odd multipliers, one for each word of a shingle.
 FACTORS = [np.uint64((0x9E3779B97F4A7C15 * (2 * i + 1)) % 2**64 | 1) for i in range(SHINGLE_WORDS)]

@@ -22,6 +22,17 @@ def test_containment_of_unequal_texts():
         assert sketch.containment(a, sketch.sketch(more)) < 0.05
 
 
+def test_edited_documents_against_exact_shingles():
+    rng = np.random.default_rng(5)
+    for n in (3, 20, 60, 120, 200, 250, 400, 800, 1_500, 3_000) * 8:
+        own, after = text(rng, n), text(rng, n)
+        cut = len(own) // 4
+        edited = own[: len(own) - cut] + after[:cut]
+        a, b = ({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} for w in (own.split(), edited.split()))
+        error = abs(sketch.containment(sketch.sketch(own), sketch.sketch(edited)) - len(a & b) / len(a))
+        assert error < (0.1 if n > 250 else 1e-9), (n, error)
+
+
 def test_merged_fingerprints_equal_those_of_all_shingles():
     rng = np.random.default_rng(3)
     hashes = rng.integers(0, 2**32, 900, dtype=np.uint32)
