@@ -37,20 +37,21 @@ class Benchmark:
 
     Words have numbers from 1 up.  ``windows[n]`` holds the distinct windows of
     ``n`` words as rows of numbers; ``places[n]`` lists for each of them the
-    items that contain it and where it first occurs there.
+    items that contain it, by their place in ``item_ids``, and where it occurs.
     """
 
     def __init__(self, items: list[tuple[str, bytes | None]], window: int):
         self.window = window
         self.numbers: dict[bytes, int] = {}
-        places: dict[int, dict[tuple[int, ...], dict[str, int]]] = {}
-        for item_id, text in items:
+        self.item_ids = [item_id for item_id, _ in items]
+        places: dict[int, dict[tuple[int, ...], list[tuple[int, int]]]] = {}
+        for item, (_, text) in enumerate(items):
             ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
             size = min(window, len(ids))
             for at in range(len(ids) - size + 1 if size else 0):
-                places.setdefault(size, {}).setdefault(tuple(ids[at : at + size]), {}).setdefault(item_id, at)
+                places.setdefault(size, {}).setdefault(tuple(ids[at : at + size]), []).append((item, at))
         self.windows = {n: np.array(list(found), np.uint32) for n, found in places.items()}
-        self.places = {n: [list(p.items()) for p in found.values()] for n, found in places.items()}
+        self.places = {n: list(found.values()) for n, found in places.items()}
 
     def keys(self, rows: np.ndarray, fill: int) -> np.ndarray:
         """Rows of word numbers as byte strings that sort like them."""
@@ -86,13 +87,14 @@ class Benchmark:
 
         ``hits``: where a window starts in the document, its length, its number.
         """
-        runs: dict[tuple[str, int], tuple[int, int]] = {}  # by item and offset: start and end so far
+        runs: dict[tuple[int, int], tuple[int, int]] = {}  # by item and offset: start and end so far
         best: dict[str, tuple[int, int]] = {}
         for start, size, which in sorted(hits):
-            for item_id, at in self.places[size][which]:
-                begun, end = runs.get((item_id, start - at), (start, start))
+            for item, at in self.places[size][which]:
+                begun, end = runs.get((item, start - at), (start, start))
                 begun = begun if start < end else start
-                runs[item_id, start - at] = begun, start + size
+                runs[item, start - at] = begun, start + size
+                item_id = self.item_ids[item]
                 best[item_id] = max(best.get(item_id, (0, 0)), (start + size - begun, -begun))
         return [{"item_id": k, "start": -start, "words": words} for k, (words, start) in sorted(best.items())]
 

@@ -55,9 +55,7 @@ def test_passages_equal_brute_force(spark, window, block_bytes):
         row = found[doc_id]
         assert row.n_words == n
         assert {w for s in row.spans for w in range(s.start, s.end)} == hit
-        assert {m.item_id for m in row.matches} == set(matches)
-        if not any(len(set(words(t)[i : i + window])) < window // 2 for _, t in items for i in range(3)):
-            assert {m.item_id: m.words for m in row.matches} == matches
+        assert {m.item_id: max(o.words for o in row.matches if o.item_id == m.item_id) for m in row.matches} == matches
         clean |= set() if hit else {doc_id}
     kept = decontaminate.without_passages(docs, benchmark, window, block_bytes)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == clean
@@ -72,6 +70,13 @@ def test_longest_passage_and_its_place(spark):
     assert [tuple(s) for s in row.spans] == [(2, 14), (15, 38)]
 
 
+def test_item_that_repeats_a_window(spark):
+    again = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(1, f"x {again} and more")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(9, f"{again} or {again} and more")], "item_id bigint, text string")
+    assert [tuple(m) for m in decontaminate.find_passages(docs, benchmark).first().matches] == [("9", 1, 12)]
+
+
 def test_no_documents_or_items(spark):
     items, rows = corpus()
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
