@@ -126,6 +126,12 @@ def shard(texts: pa.Array, benchmark: Benchmark) -> tuple[np.ndarray, dict[int,
     return np.array(lengths, np.int64), hits
 
 
+def longest_by_item(matches: list[dict]) -> list[dict]:
+    """One match for each item id, also if its rows were in different blocks."""
+    best = {m["item_id"]: m for m in sorted(matches, key=lambda m: (m["words"], -m["start"]))}
+    return [best[item_id] for item_id in sorted(best)]
+
+
 def merged(spans: list[tuple[int, int]]) -> list[dict]:
     out: list[dict] = []
     for start, end in sorted(spans):
@@ -160,7 +166,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                 spans, matches = batch["spans"].to_pylist(), batch["matches"].to_pylist()
                 for doc, found in hits.items():
                     spans[doc] = merged([(s["start"], s["end"]) for s in spans[doc]] + [(start, start + size) for start, size, _ in found])
-                    matches[doc] += block.value.longest(found)
+                    matches[doc] = longest_by_item(matches[doc] + block.value.longest(found))
                 text = pa.nulls(len(batch), pa.binary()) if last else batch["text"]
                 columns = [batch["doc_id"], text, pa.array(lengths), pa.array(spans, batch["spans"].type), pa.array(matches, batch["matches"].type)]
                 yield pa.record_batch(columns, batch.schema.names)

@@ -55,7 +55,7 @@ def test_passages_equal_brute_force(spark, window, block_bytes):
         row = found[doc_id]
         assert row.n_words == n
         assert {w for s in row.spans for w in range(s.start, s.end)} == hit
-        assert {m.item_id: max(o.words for o in row.matches if o.item_id == m.item_id) for m in row.matches} == matches
+        assert [(m.item_id, m.words) for m in row.matches] == sorted(matches.items())
         clean |= set() if hit else {doc_id}
     kept = decontaminate.without_passages(docs, benchmark, window, block_bytes)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == clean
