@@ -120,13 +120,14 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     return names
 
 
-def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_csv_exports(spark: SparkSession, folder: str, multi_line: bool = True) -> dict[str, DataFrame]:
     """The three raw exports as CSV folders or files ``<folder>/<name>``, each
-    with its own separator; an empty text counts as NULL."""
+    with its own separator; an empty text counts as NULL.  Without
+    ``multi_line``, large files split, but no value may hold a line break."""
     frames = {}
     for name in RAW_TABLES:
         path = f"{folder.rstrip('/')}/{name}"
-        raw = read_raw_csv(spark, path, separator=header_separator(spark, path))
+        raw = read_raw_csv(spark, path, separator=header_separator(spark, path), multi_line=multi_line)
         frames[name] = raw.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
     return frames
 
@@ -137,10 +138,10 @@ def stored_summary(spark: SparkSession, root: str) -> DataFrame:
     return executive_summary(*tables)
 
 
-def refresh_from_csv(spark: SparkSession, folder: str, root: str, ingested_at: str) -> DataFrame:
+def refresh_from_csv(spark: SparkSession, folder: str, root: str, ingested_at: str, multi_line: bool = True) -> DataFrame:
     """Rebuild all tables under ``root`` from the CSV exports in ``folder`` and
     report the KPIs."""
-    full_refresh(spark, read_csv_exports(spark, folder), root, ingested_at)
+    full_refresh(spark, read_csv_exports(spark, folder, multi_line), root, ingested_at)
     return stored_summary(spark, root)
 
 

@@ -101,6 +101,17 @@ def test_csv_with_other_separators_and_line_ends(spark, tmp_path):
         assert [r.text for r in found] == [f'two{separator} "quoted"\nlines', None, " é "]
 
 
+def test_large_csv_files_split_without_multi_line(spark, tmp_path):
+    for name in refresh.RAW_TABLES:
+        (tmp_path / name).write_text("id;text\n" + "".join(f"{i};word\n" for i in range(2_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        for found in refresh.read_csv_exports(spark, str(tmp_path), multi_line=False).values():
+            assert found.rdd.getNumPartitions() > 1 and found.distinct().count() == 2_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_refresh_without_rows(spark, tmp_path):
     from subflow.operators.silver import REQUIRED_RAW_COLUMNS
 
