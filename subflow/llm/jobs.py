@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from subflow.llm import (
     boilerplate,
     decontaminate,
+    infilling,
+    language,
     mixture,
     pseudonyms,
     sharding,
@@ -113,3 +115,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every page without the lines that its site repeats."""
     return boilerplate.drop_boilerplate(read_catalog(spark, folder, "pages"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text restored from it."""
+    examples = infilling.restore(infilling.fill_in_middle(read_catalog(spark, folder, "documents"), seed=1, percent=90, spm_percent=20))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def unseen_language(doc_id: Column) -> Column:
+    """A fixed third of documents whose language no model sees."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = read_catalog(spark, folder, "documents")
+    model = language.train(docs, ~unseen_language(F.col("doc_id")))
+    return language.identify_languages(docs, model).select(
+        "doc_id", unseen_language(F.col("doc_id")).alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected"
+    )
