@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subflow.llm.storage import stored
+from subflow.operators.joins import small_side
+
 WORD = re.compile(r"[^\W\d_]+")
 # Letter sequences up to this long, with a blank at both ends of each word.
 LONGEST = 3
@@ -25,6 +28,8 @@ BUCKETS = 1 << 15
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 # Documents of each language that a model is trained on.
 TRAINING_DOCS = 300
+# Slots that a language deals its documents to, for each one that is taken.
+SLOTS = 4
 CENTROIDS = 4
 ROUNDS = 20
 # Share of a centroid's own training texts that lie within its reach.
@@ -75,17 +80,20 @@ class LanguageModel:
 
 def labelled_texts(docs: DataFrame, trainable: Column, per_language: int) -> DataFrame:
     """``lang`` and ``text`` of at most ``per_language`` documents of every
-    language, picked by a hash.
-
-    Only about twice that many of a language are ranked, so a large one does
-    not gather in a task."""
-    order = F.xxhash64("doc_id", "text")
-    rows = docs.where(trainable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", order.alias("place"), "doc_id")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    share = 2.0 * per_language / F.col("n")
-    few = rows.join(sizes, "lang").where((F.col("n") <= 4 * per_language) | (F.pmod("place", F.lit(1 << 30)) < share * (1 << 30)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("place", F.lit(1 << 30)), "place", "doc_id"))
-    return few.withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "text", "rank")
+    language, picked by a hash of ``doc_id`` and ``text``.
+
+    Each language deals its documents to slots and keeps the least hash of
+    each, which is combined before the shuffle; the first slots are taken.  So
+    a large language neither gathers in one task nor shuffles its texts.  Two
+    documents of a small language can meet in a slot, then one is left out.
+    """
+    place = F.xxhash64("doc_id", "text").alias("place")
+    rows = docs.where(trainable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", place)
+    least = rows.groupBy("lang", F.pmod("place", F.lit(SLOTS * per_language)).alias("slot")).agg(F.min("place").alias("place"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("slot"))
+    picked = stored(least.withColumn("rank", rank).where(F.col("rank") <= per_language), "training-texts")
+    # Rows that repeat share a hash; one of them is enough.
+    return rows.join(small_side(picked), ["lang", "place"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
 
 
 def cluster(vectors: np.ndarray, centroids: int) -> tuple[np.ndarray, np.ndarray]:
