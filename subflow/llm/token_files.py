@@ -82,7 +82,8 @@ class Words(dict):
         return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[:-1].isalpha():
+        # Lower case can end in a combining mark, which joins what follows.
+        if word[-1:] in (",", ".") and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif "A" <= word[:1] <= "Z" and word.isalpha():
             ids = self[word[0].lower() + word[1:]]

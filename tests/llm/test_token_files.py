@@ -32,7 +32,7 @@ def test_any_ids_round_trip(ids):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(st.sampled_from("aBé'.,; \n\t1ß́<|>sS") | st.characters(exclude_categories=["Cs"]), max_size=40))
+@given(st.text(st.sampled_from("aBéİ'.,; \n\t1ß́<|>sS") | st.characters(exclude_categories=["Cs"]), max_size=40))
 def test_words_encode_like_the_whole_text(text):
     words = token_files.word_table(SPLIT_BY_SPACE)
     assert words.by_word and words.encode(text) == words.ids(text)
