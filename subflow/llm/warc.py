@@ -3,6 +3,7 @@
 An archive starts with a skippable frame that holds the compression
 dictionary; each record behind it is a frame of its own, so a reader can start
 at any record.  Other skippable frames carry nothing and are passed over.
+Archives of other tools are read as well, with all types of records.
 """
 
 from __future__ import annotations
@@ -53,12 +54,9 @@ def train_dictionary(pages: DataFrame) -> bytes:
 
 
 def header(value: object) -> str:
-    """A header value: line ends and other control characters are percent-encoded."""
-    return re.sub(r"[\x00-\x1f\x7f%]", lambda m: f"%{ord(m[0]):02X}", str(value))
-
-
-def plain(value: str) -> str:
-    return re.sub(r"%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), value)
+    """A header value: line ends and other control characters are percent-encoded,
+    as urls need anyway, and nothing else is."""
+    return re.sub(r"[\x00-\x1f\x7f]", lambda m: f"%{ord(m[0]):02X}", str(value))
 
 
 def make_record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: tuple | None, date: str) -> bytes:
@@ -85,7 +83,7 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """Named fields and block of a record; ValueError if it isn't whole."""
     head, found, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode().split("\r\n")
-    fields = {k.lower(): plain(v.strip()) for k, _, v in (line.partition(":") for line in lines)}
+    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys()
     if not found or not re.fullmatch(r"WARC/1\.[01]", version) or missing:
         raise ValueError(f"not a WARC record: {version!r}, without {sorted(missing)}")
@@ -123,9 +121,28 @@ def read_frames(content: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def page_of(record_id: str) -> int | None:
-    number = record_id.strip("<>").removeprefix(RECORD_ID)
-    return int(number) if number else None
+def page_of(record_id: str | None) -> int | None:
+    """The page_id in a record id that ``write_archives`` made."""
+    found = re.fullmatch(rf"{re.escape(RECORD_ID)}(-?\d+)", record_id or "")
+    return int(found[1]) if found else None
+
+
+def bare_id(value: str | None) -> str | None:
+    return value and value.removeprefix("<").removesuffix(">")
+
+
+def http_message(fields: dict[str, str], block: bytes) -> tuple[bytes, bytes]:
+    """HTTP header and payload of a record; the payload is the whole block
+    where there is no such header."""
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return b"", block
+    head, _, payload = block.partition(b"\r\n\r\n")
+    return head, payload
+
+
+def http_field(head: bytes, name: bytes) -> bytes | None:
+    found = re.search(rb"(?i)\r\n" + name + rb":[ \t]*([^\r\n]*)", head)
+    return found and found[1].strip()
 
 
 def base32(digest: bytes) -> str:
@@ -179,33 +196,51 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
     write_binary_files(rows.mapInArrow(run, "content binary"), path, END)
 
 
-def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """Records of all archives in a folder.
+RECORD_COLUMNS = {
+    "record_id": pa.string(), "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "payload_bytes": pa.int64(),
+    "payload_digest": pa.string(), "refers_to_id": pa.string(), "refers_to": pa.int64(), "payload": pa.binary(),
+}
+
+
+def read_record(record: bytes) -> tuple:
+    """Values of ``RECORD_COLUMNS`` for a record; ValueError if it is damaged."""
+    fields, block = parse_record(record)
+    head, payload = http_message(fields, block)
+    kind, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    if fields["warc-type"] == "revisit":
+        # The payload is in another record; this one may say how large it is.
+        stated = http_field(head, b"Content-Length") or b""
+        size, digest = int(stated) if stated.isdigit() else None, digest or None
+    else:
+        made = hashlib.sha1(payload).digest()
+        # Tools differ in whether the digest covers a transfer encoding.
+        checked = kind.lower() == "sha1" and not http_field(head, b"Transfer-Encoding")
+        if checked and digest.upper() not in (base32(made), made.hex().upper()):
+            raise ValueError(f"{fields['warc-record-id']}: the payload doesn't match its digest")
+        size, digest = len(payload), base32(made)
+    own, other = bare_id(fields["warc-record-id"]), bare_id(fields.get("warc-refers-to"))
+    return own, page_of(own), bare_id(fields.get("warc-target-uri")), fields["warc-type"], size, digest, other, page_of(other), payload
 
-    Returns ``page_id``, ``url``, ``record_type``, ``payload_bytes`` and
-    ``payload_digest`` (of the whole payload, for revisits too), ``refers_to``
-    (the page_id that a revisit refers to) and on request ``payload``.  Fails
-    on a record whose headers, length or digest don't hold.
+
+def read_archives(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
+    """Records of all archives in a folder, whichever tool wrote them.
+
+    Returns ``record_id``, ``url``, ``record_type`` (also ``warcinfo``,
+    ``request``, ``metadata`` and so on), ``payload_bytes`` and
+    ``payload_digest`` (of the whole payload, for revisits too if they state
+    them), ``refers_to_id`` (the record that a revisit refers to) and on request
+    ``payload``.  ``page_id`` and ``refers_to`` are the pages of these records
+    where ``write_archives`` wrote them, else NULL.  Urls come as they were
+    written.  Fails on a record whose headers, length or SHA-1 don't hold.
     """
-    names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to"] + ["payload"] * with_payload
-    kinds = dict(zip(names, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()), strict=False))
-
-    def parsed(record: bytes) -> tuple:
-        fields, block = parse_record(record)
-        http, _, payload = block.partition(b"\r\n\r\n")
-        size = int(re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)[1])
-        digest, kind = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"]
-        if kind == "response" and (len(payload) != size or base32(hashlib.sha1(payload).digest()) != digest):
-            raise ValueError(f"{fields['warc-record-id']}: the payload doesn't match its digest")
-        own, other = page_of(fields["warc-record-id"]), page_of(fields.get("warc-refers-to", ""))
-        return own, fields.get("warc-target-uri"), kind, size, digest, other, payload
+    names = list(RECORD_COLUMNS)[: None if with_payload else -1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                rows = [parsed(record)[: len(names)] for record in read_frames(content.as_py())]
+                rows = [read_record(record)[: len(names)] for record in read_frames(content.as_py())]
                 columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-                yield pa.record_batch([pa.array(c, kinds[n]) for n, c in zip(names, columns, strict=True)], names)
+                yield pa.record_batch([pa.array(c, RECORD_COLUMNS[n]) for n, c in zip(names, columns, strict=True)], names)
 
-    schema = "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint"
+    schema = "record_id string, page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to_id string, refers_to bigint"
     return read_binary_files(spark, path).mapInArrow(run, schema + ", payload binary" * with_payload)
