@@ -49,28 +49,41 @@ def split_shards(sizes: DataFrame, shard_bytes: int) -> tuple[int, DataFrame]:
     return least, leaves.groupBy(first.alias("entry")).agg(F.collect_list(F.struct("depth", "prefix", "bytes")).alias("shards"))
 
 
-def assign_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """``docs`` with the column ``shard``: ``b`` and the leading hash bits of
-    its shard, such as ``b0110``.
+def shard_column(docs: DataFrame) -> str:
+    """``shard``, with underscores behind it if ``docs`` has such a column."""
+    name, taken = "shard", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
-    A document counts the bytes of its text.  The hash covers ``doc_id`` and
-    ``text``, so only copies under the same id always stay together.  A single
-    document over the limit gets a shard of its own.
+
+def assign_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``docs`` with the column ``shard_column(docs)``, and the number of shards.
+
+    A shard is named ``b`` and the leading hash bits of its documents, such as
+    ``b0110``.  A document counts the bytes of its text.  The hash covers
+    ``doc_id`` and ``text``, so only copies under the same id always stay
+    together.  A single document over the limit gets a shard of its own.
     """
     hashed = F.xxhash64(F.col("doc_id"), F.col("text"))
     sizes = stored(docs.select(hashed.alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes")), "document-sizes")
     least, directory = split_shards(sizes, shard_bytes)
-    columns = [docs[c] for c in docs.columns if c != "shard"]
-    rows = docs.select(F.struct(*columns).alias("row"), hashed.alias("hash"))
+    shards = directory.agg(F.sum(F.size("shards"))).first()[0] or 0
+    rows = docs.select(F.struct(*docs.columns).alias("row"), hashed.alias("hash"))
     rows = rows.withColumn("entry", leading_bits("hash", least)).join(directory, "entry")
     own = F.expr("filter(shards, s -> s.prefix = if(s.depth = 0, 0L, shiftrightunsigned(hash, 64 - s.depth)))[0]")
     bits = F.expr("if(own.depth = 0, '', lpad(bin(own.prefix), own.depth, '0'))")
-    return rows.withColumn("own", own).select("row.*", F.concat(F.lit("b"), bits).alias("shard"))
+    return rows.withColumn("own", own).select("row.*", F.concat(F.lit("b"), bits).alias(shard_column(docs))), shards
 
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int) -> None:
-    """Write ``docs`` as Parquet with a folder ``shard=...`` and one file for each shard."""
-    assign_shards(docs, shard_bytes).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` as Parquet with a folder and one file for each shard.
+
+    There are as many tasks as shards, so a task writes a few shards however
+    large the corpus."""
+    rows, shards = assign_shards(docs, shard_bytes)
+    name = shard_column(docs)
+    rows.repartition(max(shards, 1), name).write.partitionBy(name).parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:

@@ -30,6 +30,8 @@ DIRECT = 16
 # out by pairs of their subtrees, up to 2 ** DEEPEST of them.
 GROUP_SIZE = 1 << 20
 DEEPEST = 12
+# Rows of whole tries that a task holds at a time.
+TASK_ROWS = 1 << 20
 
 
 def simhash(text: bytes | None, shingle_words: int) -> int:
@@ -166,6 +168,23 @@ def trie_links(trie: np.ndarray, side: np.ndarray, turned: np.ndarray, prints: n
     return prints[linked], prints[join.root[linked]]
 
 
+def whole_tries(batches: Iterator[pa.RecordBatch], rows: int = TASK_ROWS) -> Iterator[pa.Table]:
+    """Batches in the order of ``trie`` as tables of at least ``rows`` rows, as
+    far as there are so many, none with only a part of a trie."""
+    held, size, last = [], 0, None
+    for batch in filter(len, batches):
+        trie = batch["trie"].to_numpy()
+        cut = 0
+        if size >= rows and trie[-1] != last:
+            cut = int(np.searchsorted(trie, trie[-1]))
+            yield pa.Table.from_batches([*held, batch[:cut]])
+            held, size = [], 0
+        held.append(batch[cut:])
+        size, last = size + len(batch) - cut, trie[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def near_links(prints: DataFrame, max_bits: int, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` bits.
 
@@ -202,12 +221,11 @@ def near_links(prints: DataFrame, max_bits: int, group_size: int = GROUP_SIZE) -
     rows = rows.withColumn("other", F.explode(F.when(F.col("depth") == 0, F.array(F.lit(0).cast("long"))).otherwise(other)))
     pair = F.shiftleft(F.shiftleft("trie", DEEPEST).bitwiseOR(F.least("branch", "other")), DEEPEST).bitwiseOR(F.greatest("branch", "other"))
     side = F.when(F.col("branch") == F.col("other"), 0).when(F.col("branch") < F.col("other"), 1).otherwise(2)
-    rows = rows.select(pair.alias("trie"), side.cast("byte").alias("side"), "turned", "fingerprint").repartition("trie")
+    rows = rows.select(pair.alias("trie"), side.cast("byte").alias("side"), "turned", "fingerprint").repartition("trie").sortWithinPartitions("trie")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries = list(batches)
-        if sum(batch.num_rows for batch in tries):
-            trie, side, turned, prints = (column.to_numpy() for column in pa.Table.from_batches(tries).columns)
+        for tries in whole_tries(batches):
+            trie, side, turned, prints = (column.to_numpy() for column in tries.columns)
             a, b = trie_links(trie, side, turned.view(np.uint64), prints, max_bits)
             yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 

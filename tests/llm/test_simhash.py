@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -71,6 +72,16 @@ def test_links_join_every_near_pair(spark, group_size):
     assert found == groups({p: p & (2**64 - 1) for p in prints}, 3)
 
 
+@pytest.mark.parametrize("rows", [1, 7, 1_000])
+def test_tries_stay_whole(rows):
+    tries = np.sort(np.random.default_rng(rows).integers(-9, 9, 300)).tolist() + [10] * 60
+    batches = [pa.record_batch([tries[i : i + 8]], ["trie"]) for i in range(0, len(tries), 8)]
+    tables = [t["trie"].to_pylist() for t in simhash.whole_tries(iter([batches[0][:0], *batches]), rows)]
+    assert [x for t in tables for x in t] == tries
+    assert all(a[-1] < b[0] and len(a) >= rows for a, b in zip(tables, tables[1:], strict=False))
+    assert list(simhash.whole_tries(iter([]))) == []
+
+
 def test_dense_ball_of_fingerprints():
     values = np.array([sum(1 << b for b in {i % 64, i // 64 % 64}) for i in range(4096)], np.uint64)
     values = np.unique(values)
