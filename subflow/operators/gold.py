@@ -208,8 +208,7 @@ def engagement_quartiles(subs: DataFrame, stats: DataFrame, buckets: int = 4) ->
         .select("subscriber_id", "status", "segment", "plan_type")
         .join(stats, "subscriber_id", "inner")
     )
-    order = [F.col("open_rate").asc_nulls_last(), F.col("subscriber_id").asc_nulls_last()]
-    return equal_count_buckets(joined, order, buckets, "open_rate_quartile").select(
+    return equal_count_buckets(joined, "open_rate", "subscriber_id", buckets, "open_rate_quartile").select(
         "subscriber_id", "status", "segment", "plan_type", "open_rate",
         "click_rate", "avg_engagement_score", "emails_received", "open_rate_quartile",
     )
