@@ -20,10 +20,13 @@ from subflow.defaults import AS_OF, RUN_STAMP
 from subflow.operators import approx, current, engagement, gold, history, kpis, lifecycle, models, payments, quality, recurring, rules, silver
 from subflow.plans import incremental, refresh
 from subflow.session import output_root, qualified_path
-from subflow.sources import read_catalog, read_raw, read_table
+from subflow.sources import Run, read_catalog, read_raw, read_table
 from subflow.sources.tables import exports_state, read_text_columns
 from subflow.streaming import feeds
 
+# Raise it when gold tables change their meaning: reports then build them anew.
+GOLD_LAYOUT = 2
+
 
 class Inputs:
     """Lazy raw, catalog and silver frames of one input folder."""
@@ -79,7 +82,7 @@ def _table_path(spark: SparkSession, folder: str, layer: str, name: str) -> str:
     """Where a table of this input is published.  Gold tables belong to one
     state of the raw exports, so that reports never read an outdated one."""
     root = job_root(spark, folder, f"{layer}_{name}")
-    return refresh.layer_path(f"{root}/{exports_state(spark, folder)}" if layer == "gold" else root, layer, name)
+    return refresh.layer_path(f"{root}/{GOLD_LAYOUT}-{exports_state(spark, folder)}" if layer == "gold" else root, layer, name)
 
 
 def _gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -143,17 +146,20 @@ def email_stats(spark: SparkSession, folder: str) -> DataFrame:
     return gold.email_stats(Inputs(spark, folder).emails)
 
 
+def _stored_email_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-recipient statistics as a table, for jobs that read them several times."""
+    return _publish(spark, folder, "work", "email_stats", email_stats(spark, folder))
+
+
 def engagement_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Converted subscribers with e-mail in four equal-count open-rate buckets."""
-    src = Inputs(spark, folder)
-    return gold.engagement_quartiles(src.subscribers, gold.email_stats(src.emails))
+    return gold.engagement_quartiles(Inputs(spark, folder).subscribers, _stored_email_stats(spark, folder))
 
 
 def email_churn_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Churn and engagement per open-rate quartile, written as
     gold_email_churn_correlation."""
-    src = Inputs(spark, folder)
-    quartiles = gold.engagement_quartiles(src.subscribers, gold.email_stats(src.emails))
+    quartiles = engagement_quartiles(spark, folder)
     return _publish(
         spark, folder, "gold", "email_churn_correlation", gold.email_churn_correlation(quartiles)
     )
@@ -210,7 +216,9 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row KPI report from gold tables that this run writes and reads back."""
     src = Inputs(spark, folder)
     root = job_root(spark, folder, "executive_summary")
-    refresh.write_gold(src.subscribers, src.emails, src.transactions, root)
+    run = Run(spark, root)
+    refresh.write_gold(run, src.subscribers, src.emails, src.transactions)
+    run.publish()
     return refresh.stored_summary(spark, root)
 
 
@@ -497,7 +505,9 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the three raw exports as bronze tables; rows per table."""
     src = Inputs(spark, folder)
-    return kpis.table_row_counts(refresh.bronze_ingest(spark, _raws(src), job_root(spark, folder, "bronze_ingest"), src.ingested_at))
+    run = Run(spark, job_root(spark, folder, "bronze_ingest"))
+    refresh.bronze_ingest(run, _raws(src), src.ingested_at)
+    return run.publish().selectExpr("substr(table_name, 8) as table_name", "row_count")
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 Layer by layer, each table is written and read back before the next layer
 uses it: the raw exports are parsed once, silver is typed once, and every
 gold table starts from stored silver instead of re-running the lineage.
-Each write publishes a new version of its table, so a stopped run leaves the
-tables of the run before, and one that is started again with the same input
-and ingestion time ends with exactly the tables of an uninterrupted run.
+All ten tables become visible together when the last one is written, so a
+stopped run leaves the tables of the run before in force, and one that is
+started again with the same input and ingestion time ends with exactly the
+tables of an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from subflow.operators import gold, silver
 from subflow.operators.kpis import executive_summary, table_row_counts
 from subflow.operators.quality import raw_quality_report, require_columns
 from subflow.plans.concurrency import run_all
-from subflow.sources import RAW_TABLES, header_separator, read_raw_csv, read_table, stamp_ingestion, write_raw_csv, write_table
+from subflow.sources import RAW_TABLES, Run, header_separator, read_raw_csv, run_table, stamp_ingestion, write_raw_csv, write_table
+from subflow.sources.runs import manifest
 
 SILVER_BUILDERS = {
     "subscribers_raw": silver.clean_subscribers,
@@ -42,41 +44,43 @@ def quality_path(root: str) -> str:
     return f"{root.rstrip('/')}/quality/raw_quality_report"
 
 
-def bronze_ingest(
-    spark: SparkSession, raws: dict[str, DataFrame], root: str, ingested_at: str
-) -> dict[str, DataFrame]:
+def bronze_ingest(run: Run, raws: dict[str, DataFrame], ingested_at: str) -> dict[str, DataFrame]:
     """Land each raw export unchanged, plus ``_ingested_at``; returns the
     bronze tables by their short names."""
     return run_all({
-        short: (lambda raw_name=raw_name, short=short: published(
-            stamp_ingestion(raws[raw_name], ingested_at), layer_path(root, "bronze", short)))
+        short: (lambda raw_name=raw_name, short=short: run.write(f"bronze_{short}", stamp_ingestion(raws[raw_name], ingested_at)))
         for raw_name, short in RAW_TABLES.items()
     })
 
 
-def gold_builders(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def gold_builders(subs: DataFrame, stats: Callable[[], DataFrame], tx: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """The four gold tables as builders, so that each is planned (and the
-    quartile numbering checkpointed) inside its own concurrent job."""
+    ends of the quartiles found) inside its own concurrent job.  ``stats``
+    gives the e-mail statistics, which the quartiles read more than once."""
     return {
         "mrr_monthly": lambda: gold.mrr_monthly(tx, subs),
         "churn_by_segment": lambda: gold.churn_by_segment(subs),
         "ltv_by_channel": lambda: gold.ltv_by_channel(subs, gold.subscriber_ltv(tx)),
-        "email_churn_correlation": lambda: gold.email_churn_correlation(
-            gold.engagement_quartiles(subs, gold.email_stats(emails))
-        ),
+        "email_churn_correlation": lambda: gold.email_churn_correlation(gold.engagement_quartiles(subs, stats())),
     }
 
 
 def gold_tables(subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str, DataFrame]:
-    return {name: build() for name, build in gold_builders(subs, emails, tx).items()}
+    return {name: build() for name, build in gold_builders(subs, lambda: gold.email_stats(emails), tx).items()}
 
 
-def write_gold(subs: DataFrame, emails: DataFrame, tx: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Publish the four gold tables under ``root``; returns them by name."""
-    builders = gold_builders(subs, emails, tx)
-    return run_all({
-        name: (lambda name=name: published(builders[name](), layer_path(root, "gold", name))) for name in GOLD_TABLES
-    })
+def write_gold(run: Run, subs: DataFrame, emails: DataFrame, tx: DataFrame) -> dict[str, DataFrame]:
+    """Write the four gold tables of a run; returns them by name."""
+    def stats() -> DataFrame:
+        return published(gold.email_stats(emails), email_stats_path(run.root))
+
+    builders = gold_builders(subs, stats, tx)
+    return run_all({name: (lambda name=name: run.write(f"gold_{name}", builders[name]())) for name in GOLD_TABLES})
+
+
+def email_stats_path(root: str) -> str:
+    """Where the statistics of each recipient are kept while quartiles are built."""
+    return f"{root.rstrip('/')}/work/email_stats"
 
 
 def full_refresh(
@@ -88,7 +92,8 @@ def full_refresh(
     after bronze and before silver."""
     for name, df in raws.items():
         require_columns(df, name)
-    bronze = bronze_ingest(spark, raws, root, ingested_at)
+    run = Run(spark, root)
+    bronze = bronze_ingest(run, raws, ingested_at)
     # The value-problem report is published before any silver table.
     landed = {raw: bronze[short].drop("_ingested_at") for raw, short in RAW_TABLES.items()}
     write_table(raw_quality_report(landed), quality_path(root))
@@ -96,28 +101,23 @@ def full_refresh(
     def build_silver(raw_name: str, short: str) -> DataFrame:
         # _ingested_at of bronze is the run's stamp; silver re-stamps it.
         typed = SILVER_BUILDERS[raw_name](bronze[short].drop("_ingested_at"), ingested_at)
-        return published(typed, layer_path(root, "silver", short))
+        return run.write(f"silver_{short}", typed)
 
-    stored_silver = run_all({
+    stored = run_all({
         short: (lambda raw_name=raw_name, short=short: build_silver(raw_name, short))
         for raw_name, short in RAW_TABLES.items()
     })
-    stored_gold = write_gold(
-        stored_silver["subscribers"], stored_silver["email_events"], stored_silver["transactions"], root
-    )
-    layers = {"bronze": bronze, "silver": stored_silver, "gold": stored_gold}
-    return table_row_counts({f"{layer}_{name}": df for layer, tables in layers.items() for name, df in tables.items()})
+    write_gold(run, stored["subscribers"], stored["email_events"], stored["transactions"])
+    return run.publish().select("table_name", "row_count")
 
 
-def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Expose the stored layer tables of a run as temporary views named
-    bronze_*, silver_* and gold_*; returns the view names."""
-    names = [f"bronze_{s}" for s in RAW_TABLES.values()] + [f"silver_{s}" for s in RAW_TABLES.values()]
-    names += [f"gold_{g}" for g in GOLD_TABLES]
-    for name in names:
-        layer, table = name.split("_", 1)
-        read_table(spark, layer_path(root, layer, table)).createOrReplaceTempView(name)
-    return names
+def register_views(spark: SparkSession, root: str, run: int | None = None) -> list[str]:
+    """Expose the tables of a run (the newest unless given) as temporary views
+    named bronze_*, silver_* and gold_*; returns the view names."""
+    tables = manifest(spark, root, run).orderBy("table_name").collect()
+    for table in tables:
+        spark.read.parquet(table.path).createOrReplaceTempView(table.table_name)
+    return [table.table_name for table in tables]
 
 
 def read_csv_exports(spark: SparkSession, folder: str, multi_line: bool = True) -> dict[str, DataFrame]:
@@ -134,7 +134,7 @@ def read_csv_exports(spark: SparkSession, folder: str, multi_line: bool = True)
 
 def stored_summary(spark: SparkSession, root: str) -> DataFrame:
     """The one-row KPI report from the gold tables stored under ``root``."""
-    tables = (read_table(spark, layer_path(root, "gold", name)) for name in GOLD_TABLES)
+    tables = (run_table(spark, root, f"gold_{name}") for name in GOLD_TABLES)
     return executive_summary(*tables)
 
 

@@ -1,6 +1,7 @@
 """Readers and writers: raw exports, layer tables and CSV exchange files."""
 
 from subflow.sources.csv import header_separator, read_raw_csv, write_raw_csv
+from subflow.sources.runs import Run, run_table
 from subflow.sources.tables import (
     RAW_TABLES,
     read_catalog,
@@ -12,11 +13,13 @@ from subflow.sources.tables import (
 
 __all__ = [
     "RAW_TABLES",
+    "Run",
     "header_separator",
     "read_catalog",
     "read_raw",
     "read_raw_csv",
     "read_table",
+    "run_table",
     "stamp_ingestion",
     "write_raw_csv",
     "write_table",

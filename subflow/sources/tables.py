@@ -65,14 +65,18 @@ def exports_state(spark: SparkSession, folder: str) -> str:
     return f"{count}-{digest}"
 
 
+def versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of each complete version of a published table by its number."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-*")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    names = sorted(status.getPath().getName().removeprefix("complete-") for status in found)
+    return {int(name.partition("-")[0]): f"{path}/version-{name}" for name in names}
+
+
 def newest_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
     """Number and folder of the newest complete version of a published table;
     0 and None before the first."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-*")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
-    names = [status.getPath().getName().removeprefix("complete-") for status in found]
-    newest = max(names, key=lambda name: (int(name.partition("-")[0]), name), default=None)
-    return (int(newest.partition("-")[0]), f"{path}/version-{newest}") if newest else (0, None)
+    return max(versions(spark, path).items(), default=(0, None))
 
 
 def write_table(df: DataFrame, path: str) -> str:

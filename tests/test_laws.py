@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subflow import jobs
 from subflow.operators import current, gold, silver
 from subflow.plans import incremental, refresh
-from subflow.sources import RAW_TABLES, read_raw, read_raw_csv, read_table, write_raw_csv, write_table
+from subflow.sources import RAW_TABLES, read_raw, read_raw_csv, read_table, run_table, write_raw_csv, write_table
 from tests.helpers import text_frame
 from tests.oracle import rows
 
@@ -72,13 +72,13 @@ def test_full_refresh_rerun_gives_same_tables(spark, odd):
     raws = {n: read_raw(spark, odd, n) for n in RAW_TABLES}
     root = tempfile.mkdtemp(prefix="refresh-")
     first = as_rows(refresh.full_refresh(spark, raws, root, "T"))
-    mrr_first = as_rows(read_table(spark, refresh.layer_path(root, "gold", "mrr_monthly")))
+    mrr_first = as_rows(run_table(spark, root, "gold_mrr_monthly"))
     second = as_rows(refresh.full_refresh(spark, raws, root, "T"))
     assert first == second
-    assert as_rows(read_table(spark, refresh.layer_path(root, "gold", "mrr_monthly"))) == mrr_first
+    assert as_rows(run_table(spark, root, "gold_mrr_monthly")) == mrr_first
     report = read_table(spark, refresh.quality_path(root))
     assert report.columns == ["table_name", "column_name", "issue", "rows"] and report.count() > 0
-    silver_subs = read_table(spark, refresh.layer_path(root, "silver", "subscribers"))
+    silver_subs = run_table(spark, root, "silver_subscribers")
     assert silver_subs.columns[-1] == "_ingested_at"
     assert silver_subs.where(F.col("_ingested_at") != "T").count() == 0
 
