@@ -538,6 +538,14 @@ def export_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.export_raw_csv(spark, _raws(Inputs(spark, folder)), root)
 
 
+def export_silver_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the typed silver tables as CSV folders, flags as True and False;
+    flags read back per table and column.  Each run exports to a new folder."""
+    src = Inputs(spark, folder)
+    tables = {"silver_subscribers": src.subscribers, "silver_email_events": src.emails, "silver_transactions": src.transactions}
+    return refresh.export_silver_csv(tables, f"{job_root(spark, folder, 'export_silver_csv')}/{uuid.uuid4().hex}")
+
+
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Load the deliveries in ``folder`` as successive batches on top of
     earlier loads and return the monthly revenue over everything loaded.

@@ -12,6 +12,7 @@ tables of an uninterrupted run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from subflow.operators import gold, silver
 from subflow.operators.kpis import executive_summary, table_row_counts
 from subflow.operators.quality import raw_quality_report, require_columns
+from subflow.operators.silver import SILVER_CTES
 from subflow.plans.concurrency import run_all
 from subflow.sources import RAW_TABLES, Run, header_separator, read_raw_csv, run_table, stamp_ingestion, write_raw_csv, write_table
 from subflow.sources.runs import manifest
@@ -152,6 +154,26 @@ def export_raw_csv(spark: SparkSession, raws: dict[str, DataFrame], root: str) -
     return table_row_counts({name: read_raw_csv(spark, paths[name], df.columns) for name, df in raws.items()})
 
 
+def export_silver_csv(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write each typed table as a CSV folder below ``root`` and count, for each
+    flag, the fields that read back as ``True``, as ``False`` and as empty."""
+    paths = {name: f"{root.rstrip('/')}/csv/{name}" for name in tables}
+    run_all({name: (lambda n=name: write_raw_csv(tables[n], paths[n])) for name in tables})
+    counts = []
+    for name, df in tables.items():
+        flags = [column for column, kind in df.dtypes if kind == "boolean"]
+        back = read_raw_csv(df.sparkSession, paths[name], df.columns)
+        counted = back.agg(*[
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(flag).alias("column_name"), F.count_if(F.col(flag) == "True").alias("true_rows"),
+                F.count_if(F.col(flag) == "False").alias("false_rows"), F.count_if(F.col(flag).isNull()).alias("empty_rows"),
+            ).alias(flag)
+            for flag in flags
+        ])
+        counts.append(counted.select(F.inline(F.array(*flags))))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # --- Row counts of the same runs as DuckDB SQL over the raw views.
 
 BRONZE_INGEST_SQL = "\nUNION ALL\n".join(
@@ -162,3 +184,13 @@ EXPORT_RAW_CSV_SQL = "\nUNION ALL\n".join(
     f"SELECT '{raw}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {raw}"
     for raw in RAW_TABLES
 )
+
+_FLAGS = {
+    "silver_subscribers": ["is_converted"], "silver_email_events": ["opened", "clicked", "unsubscribed"],
+    "silver_transactions": ["is_retry", "is_failed"],
+}
+EXPORT_SILVER_CSV_SQL = SILVER_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{flag}' AS column_name, count(*) FILTER ({flag}) AS true_rows, "
+    f"count(*) FILTER (NOT {flag}) AS false_rows, count(*) FILTER ({flag} IS NULL) AS empty_rows FROM {table}"
+    for table, flags in _FLAGS.items() for flag in flags
+)

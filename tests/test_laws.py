@@ -117,6 +117,17 @@ def test_export_raw_csv_round_trip(spark, odd):
         assert counts[name] == raw.count()
 
 
+def test_exported_silver_types_back_to_the_same_rows(spark, odd):
+    tx = silver.clean_transactions(read_raw(spark, odd, "transactions_raw"))
+    root = tempfile.mkdtemp(prefix="silver-csv-")
+    refresh.export_silver_csv({"silver_transactions": tx}, root).collect()
+    back = read_raw_csv(spark, f"{root}/csv/silver_transactions", tx.columns)
+    assert {r[0] for r in back.select("is_retry").distinct().collect()} == {"True", "False", None}
+    typed = back.select([F.col(name).cast(kind).alias(name) for name, kind in tx.dtypes])
+    blanked = tx.select([F.nullif(F.col(n), F.lit("")).alias(n) if kind == "string" else F.col(n) for n, kind in tx.dtypes])
+    assert typed.exceptAll(blanked).isEmpty() and blanked.exceptAll(typed).isEmpty()
+
+
 def test_exported_csv_reads_back_as_the_same_rows(spark, odd):
     raws = {n: read_raw(spark, odd, n) for n in RAW_TABLES}
     root = tempfile.mkdtemp(prefix="export-")
