@@ -17,13 +17,18 @@ deltas however long the history.
 The ``loaded_tables`` ledger records the load of each table of a batch once its
 rows and deltas are written.  Only recorded rows count, in gold as in snapshots.  A
 recorded table is skipped when its batch comes again, one that was missing or
-interrupted is loaded then.  Gold carries the number of records it was built
-from and is rebuilt when the ledger has more.
+interrupted is loaded then.
+
+The gold tables become visible together, with the records that they were built
+from; they are brought up to date when the ledger has more.  Monthly revenue is
+kept in a part for each month, and only the months that new rows change are
+written again.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +38,14 @@ from subflow.functions import money
 from subflow.operators import gold
 from subflow.operators.quality import REQUIRED_RAW_COLUMNS, require_columns
 from subflow.plans.concurrency import run_all
-from subflow.plans.refresh import GOLD_TABLES, SILVER_BUILDERS, layer_path
-from subflow.sources import RAW_TABLES, read_table, stamp_ingestion, write_table
+from subflow.plans.refresh import SILVER_BUILDERS, email_stats_path, layer_path, published
+from subflow.sources import RAW_TABLES, Run, read_table, run_table, stamp_ingestion, write_table
+from subflow.sources.runs import runs
 from subflow.sources.tables import newest_version, raw_deliveries, read_text_columns
 
 LEDGER = "loaded_tables"
-GOLD_BUILT = "gold_built"
+# The ledger as it was when the gold tables were built.
+GOLD_BUILT = "ledger_of_gold"
 COMPACTIONS = "compactions"
 # Loose batch deltas tolerated before they are folded into a snapshot.
 COMPACT_AFTER = 16
@@ -53,7 +60,7 @@ DELTA_SOURCES = {"email_sums": "email_events", "ltv_sums": "transactions", "paid
 DELTA_BUILDERS = {"email_sums": gold.email_sums, "ltv_sums": gold.ltv_sums, "paid": gold.paid_per_subscriber}
 # Layout of the stored deltas; a new layout starts a new folder so that a
 # ledger written by an older layout is never trusted.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 LEDGER_COLUMNS = "ingested_at string, batch_id string, table_name string, load_id string"
 
 
@@ -121,12 +128,9 @@ def apply_batch(
             [(ingested_at, batch_id, RAW_TABLES[name], load_id) for name in new], LEDGER_COLUMNS
         )
         record.write.mode("append").parquet(f"{root.rstrip('/')}/{LEDGER}")
-    records = loaded_tables(spark, root).count()
-    built = read_table(spark, f"{root.rstrip('/')}/{GOLD_BUILT}")
-    if built is not None and built.first().records == records:
+    if runs(spark, root) and new_loads(spark, root).isEmpty():
         return False
     write_gold(spark, root)
-    write_table(spark.createDataFrame([(records,)], "records bigint"), f"{root.rstrip('/')}/{GOLD_BUILT}")
     if _loose(spark, root).select("batch_id").distinct().count() > compact_after:
         compact(spark, root)
     return True
@@ -197,23 +201,62 @@ def compact(spark: SparkSession, root: str) -> int:
     return seq
 
 
+def new_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger records that the gold tables don't hold yet."""
+    ledger = loaded_tables(spark, root)
+    return ledger.join(run_table(spark, root, GOLD_BUILT), ["load_id", "table_name"], "left_anti") if runs(spark, root) else ledger
+
+
+def changed_months(spark: SparkSession, root: str, subs: DataFrame, paid: DataFrame) -> list[date | None]:
+    """Months whose revenue new loads change: those with new payments, and
+    those in which a subscriber paid who shows a new partner name.
+
+    ``subs`` has the ``load_id`` of its rows, ``paid`` is the revenue per month,
+    partner and payer over all loads."""
+    fresh = new_loads(spark, root).select("load_id").distinct()
+    deltas = _read(spark, delta_path(root, "paid"), paid.withColumn("load_id", F.lit("")).schema)
+    months = deltas.join(fresh, "load_id", "left_semi").select("month")
+    names = subs.join(fresh.withColumn("new", F.lit(True)), "load_id", "left").groupBy("subscriber_id", "partner_name")
+    renamed = names.agg(F.count_if(F.col("new").isNull()).alias("known")).where("known = 0").select("subscriber_id")
+    months = months.union(paid.join(renamed, "subscriber_id", "left_semi").select("month"))
+    return [row.month for row in months.distinct().collect()]
+
+
 def write_gold(spark: SparkSession, root: str) -> None:
-    """Rebuild the four gold tables from the summed deltas and silver
+    """Bring the four gold tables up to date from the summed deltas and silver
     subscribers."""
-    loaded = loaded_tables(spark, root).where("table_name = 'subscribers'").select("load_id")
-    subs = _read(spark, layer_path(root, "silver", "subscribers"), _silver_schema(spark, "subscribers_raw"))
-    subs = subs.join(loaded, "load_id", "left_semi").drop("batch_id", "load_id")
-    stats = gold.email_stats_from_sums(_summed(spark, root, "email_sums"))
+    ledger = loaded_tables(spark, root)
+    loaded = ledger.where("table_name = 'subscribers'").select("load_id")
+    rows = _read(spark, layer_path(root, "silver", "subscribers"), _silver_schema(spark, "subscribers_raw"))
+    rows = rows.join(loaded, "load_id", "left_semi")
+    subs = rows.drop("batch_id", "load_id")
     ltv = gold.ltv_from_sums(_summed(spark, root, "ltv_sums").withColumn("revenue", money("revenue")))
     paid = _summed(spark, root, "paid").withColumn("revenue", money("revenue"))
-    builders = {
-        "mrr_monthly": lambda: gold.mrr_from_paid(paid, subs),
-        "churn_by_segment": lambda: gold.churn_by_segment(subs),
-        "ltv_by_channel": lambda: gold.ltv_by_channel(subs, ltv),
-        "email_churn_correlation": lambda: gold.email_churn_correlation(gold.engagement_quartiles(subs, stats)),
-    }
-    run_all({name: (lambda n=name: write_table(builders[n](), layer_path(root, "gold", n))) for name in GOLD_TABLES})
+    run = Run(spark, root)
+
+    def write_revenue() -> None:
+        months = changed_months(spark, root, rows, paid)
+        own = F.col("month").isin([m for m in months if m]) | (F.col("month").isNull() & F.lit(None in months))
+        run.write_parts("gold_mrr_monthly", gold.mrr_from_paid(paid.where(own), subs), "month")
+        if not runs(spark, root):
+            # A table without any month yet.
+            run.write("gold_mrr_monthly", gold.mrr_from_paid(paid.limit(0), subs))
+
+    def write_correlation() -> None:
+        stats = published(gold.email_stats_from_sums(_summed(spark, root, "email_sums")), email_stats_path(root))
+        run.write("gold_email_churn_correlation", gold.email_churn_correlation(gold.engagement_quartiles(subs, stats)))
+
+    run_all({
+        "mrr_monthly": write_revenue,
+        "churn_by_segment": lambda: run.write("gold_churn_by_segment", gold.churn_by_segment(subs)),
+        "ltv_by_channel": lambda: run.write("gold_ltv_by_channel", gold.ltv_by_channel(subs, ltv)),
+        "email_churn_correlation": write_correlation,
+    })
+    run.write(GOLD_BUILT, ledger)
+    if runs(spark, root):
+        run.keep()
+    run.publish()
 
 
 def gold_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, layer_path(root, "gold", name))
+    return run_table(spark, root, f"gold_{name}")
