@@ -5,13 +5,15 @@ its progress in a checkpoint folder, so a stop followed by a restart
 resumes where the last committed micro-batch ended and no row is lost or
 counted twice.  Appends go to Spark's file sink, whose commit log makes
 them exactly-once.  Aggregates keep their state in Spark's state store
-with no watermark, so a row is never dropped for arriving late; each
-micro-batch publishes the table anew from the full state
-(``complete`` mode), which makes re-running a batch harmless.
+with no watermark, so a row is never dropped for arriving late.  Small tables
+are published anew from the full state after each micro-batch.  Tables with a
+row for each subscriber lie in buckets, and a micro-batch merges the rows that
+it changed into their buckets.  Either makes re-running a batch harmless.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +25,17 @@ from subflow.functions.sql import sql_pct
 from subflow.operators import gold, silver
 from subflow.operators.current import subscriber_states
 from subflow.operators.silver import SILVER_CTES
-from subflow.sources import RAW_TABLES, read_raw, read_table, write_table
+from subflow.sources import RAW_TABLES, Run, read_raw, read_table, run_table, write_table
+from subflow.sources.runs import manifest, outdated_folders, runs
 
 BATCH_STAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 # Layout of the streaming state; checkpoints of another layout cannot be
 # resumed, so callers keep each layout in its own folder.
-STATE_VERSION = 2
+STATE_VERSION = 3
 KEPT_VERSIONS = 3
+# Buckets of the tables with a row for each subscriber.  With more of them, a
+# small micro-batch writes less.
+BUCKETS = 64
 
 
 def raw_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -86,6 +92,56 @@ def _publish_state(state: DataFrame, finish: Callable[[DataFrame], DataFrame], o
     return read_table(spark, out)
 
 
+def _merge_state(state: DataFrame, finish: Callable[[DataFrame], DataFrame], key: str, root: str, name: str, checkpoint: str) -> DataFrame:
+    """Run a stateful aggregate by ``key`` and merge the rows that each
+    micro-batch changes into the table ``name``; returns the table.
+
+    Only buckets with changed rows are written again.  A long run removes its
+    own folders that none of the last ``KEPT_VERSIONS`` versions needs.
+    """
+    spark = state.sparkSession
+    made = set()
+
+    def remove(folder: str) -> None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def merge(rows: DataFrame) -> None:
+        touched = [f"{name}/{r.bucket}" for r in rows.select("bucket").distinct().collect()]
+        run, merged = Run(spark, root), rows
+        known = [r.path for r in manifest(spark, root).where(F.col("table_name").isin(touched)).collect()]
+        if known:
+            own = rows.select(F.col(key).alias("_key"))
+            stored = spark.read.schema(rows.schema).parquet(*known)
+            merged = stored.join(own, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(rows)
+        run.write_parts(name, merged.repartition("bucket"), "bucket")
+        if runs(spark, root):
+            run.keep()
+        else:
+            run.write(name, rows.limit(0))
+        run.publish()
+        made.add(run.version)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Several steps read the changed rows, which must not run the stream's state again.
+        changes = f"{root}/changes/{uuid.uuid4().hex}"
+        finish(batch).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")).write.parquet(changes)
+        merge(spark.read.parquet(changes))
+        remove(changes)
+        for folder in outdated_folders(spark, root, KEPT_VERSIONS):
+            if folder.rpartition("/")[2].removesuffix("-parts") in made:
+                remove(folder)
+
+    _run(
+        state.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return run_table(spark, root, name).drop("bucket")
+
+
 def bronze_ingest_stream(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
     """Append every arriving raw row, unchanged, to its bronze table with
     the micro-batch time as ``_ingested_at``."""
@@ -119,10 +175,14 @@ def mrr_monthly_stream(spark: SparkSession, folder: str, subs: DataFrame, root:
 def email_stats_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Per-recipient e-mail statistics kept current from streamed sends."""
     emails = silver.clean_email_events(raw_stream(spark, folder, "email_events_raw"))
-    sums = gold.email_sums(emails)
-    finish = gold.email_stats_from_sums
-    out = f"{root}/gold/email_stats"
-    return _publish_state(sums, finish, out, f"{root}/checkpoints/email_stats")
+    return _merge_state(
+        gold.email_sums(emails),
+        gold.email_stats_from_sums,
+        "subscriber_id",
+        f"{root}/email_stats",
+        "gold_email_stats",
+        f"{root}/checkpoints/email_stats",
+    )
 
 
 def daily_payment_failures_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -160,11 +220,12 @@ def subscriber_upsert_stream(spark: SparkSession, folder: str, root: str) -> Dat
     latest = states.groupBy("subscriber_id").agg(
         F.max_by(F.struct(*cols), F.col("updated_at")).alias("_s")
     )
-    out = f"{root}/silver/current_subscribers"
-    return _publish_state(
+    return _merge_state(
         latest,
         lambda s: s.select("subscriber_id", *[F.col(f"_s.{c}").alias(c) for c in cols]),
-        out,
+        "subscriber_id",
+        f"{root}/current_subscribers",
+        "silver_current_subscribers",
         f"{root}/checkpoints/current_subscribers",
     )
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from subflow.operators import current, gold, silver
 from subflow.sources import read_raw
+from subflow.sources.runs import manifest
 from subflow.streaming import feeds
 from tests.oracle import rows
 
@@ -65,3 +66,18 @@ def test_long_stream_keeps_few_versions(spark, odd, monkeypatch):
     assert got.agg({"attempts": "sum"}).first()[0] == tx.count()
     versions = [name for name in os.listdir(f"{root}/gold/daily_payment_failures") if name.startswith("version-")]
     assert len(versions) == feeds.KEPT_VERSIONS
+
+
+def test_a_micro_batch_writes_only_buckets_with_changes(spark, odd, monkeypatch):
+    folder, root = tempfile.mkdtemp(prefix="stream-buckets-"), tempfile.mkdtemp(prefix="stream-buckets-out-")
+    monkeypatch.setattr(feeds, "BUCKETS", 8)
+    write_parts(odd, folder, "email_events_raw", 2, [0])
+    feeds.email_stats_stream(spark, folder, root)
+    before = {r.table_name: r.path for r in manifest(spark, f"{root}/email_stats").collect()}
+    one = pq.read_table(os.path.join(odd, "email_events_raw.parquet")).slice(0, 1)
+    pq.write_table(one, os.path.join(folder, "email_events_raw-9.parquet"))
+    stats = feeds.email_stats_stream(spark, folder, root)
+    after = {r.table_name: r.path for r in manifest(spark, f"{root}/email_stats").collect()}
+    assert len(before) == 9 and sum(after[name] != before[name] for name in before) == 1
+    emails = silver.clean_email_events(read_raw(spark, folder, "email_events_raw"))
+    assert rows(stats.toPandas()) == rows(gold.email_stats(emails).toPandas())
