@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-SHARE = 1 / 8
+SHARE = 1 / 2
 # Hashes, of 32 bits, below this are kept, and never fewer than LEAST of them.
 LIMIT = int(SHARE * 2**32)
 LEAST = 256
