@@ -17,10 +17,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import approx, current, engagement, gold, history, kpis, lifecycle, models, payments, quality, recurring, rules, silver
+from subflow.operators import approx, current, engagement, gold, history, kpis, lifecycle, models, partners, payments, quality, recurring, rules, silver
 from subflow.plans import incremental, refresh
 from subflow.session import output_root, qualified_path
-from subflow.sources import Run, read_catalog, read_raw, read_table
+from subflow.sources import Run, read_catalog, read_raw, read_table, write_table
 from subflow.sources.tables import exports_state, read_text_columns
 from subflow.streaming import feeds
 
@@ -300,6 +300,15 @@ def conversion_lag_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.conversion_lag_by_channel(Inputs(spark, folder).current)
 
 
+def partner_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Base, churn, revenue, failed payments and e-mail opens per partner and
+    month, written with a folder for each partner that holds only its own rows."""
+    src = Inputs(spark, folder)
+    report = partners.partner_monthly_report(src.current, src.subscribers, src.transactions, src.emails, src.catalog("partners"))
+    path = refresh.layer_path(job_root(spark, folder, "partner_monthly_report"), "gold", "partner_monthly_report")
+    return spark.read.parquet(write_table(report, path, folders="partner_id")).select(report.columns)
+
+
 def active_base_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly conversions, churns and active base per partner."""
     return lifecycle.active_base_monthly(Inputs(spark, folder).current, AS_OF)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subflow.defaults import AS_OF
+from subflow.session import checkpoint_dir
 
 HAZARD_PLANS = ["monthly", "quarterly", "annual"]
 REFERENCE_CHANNEL = "organic_search"
@@ -56,10 +57,11 @@ def churn_hazard_calibration(current: DataFrame, as_of: date = AS_OF) -> DataFra
     """Maximum-likelihood hazard = base[plan] * channel factor * country
     factor for events over exposure months, with organic_search and the
     home country as reference levels (factor 1)."""
-    # At most (plans x channels x 2) rows: one task fits it without
+    # At most (plans x channels x 2) rows: one task fits them without
     # scheduling a wave of empty tasks per optimiser iteration.
-    cells = _exposure_cells(current, as_of).coalesce(1).cache()
-    levels = cells.select("plan", "channel", "country").distinct().collect()
+    counted = _exposure_cells(current, as_of)
+    levels = counted.collect()
+    cells = current.sparkSession.createDataFrame(levels, counted.schema).coalesce(1)
     plans = sorted({r["plan"] for r in levels})
     channels = sorted({r["channel"] for r in levels} - {REFERENCE_CHANNEL})
     countries = sorted({r["country"] for r in levels} - {HOME_COUNTRY})
@@ -150,9 +152,12 @@ def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = A
     """Logistic churn score for every population subscriber, fitted on the
     non-holdout ones (subscriber ids ending in 0 or 5 are held out)."""
     # Every optimiser iteration is a pass over the cached rows; one
-    # partition per core keeps each pass a single wave of tasks.
+    # partition per core keeps each pass a single wave of tasks.  The checkpoint
+    # outlives the cache, so that scoring doesn't compute the features again.
+    checkpoint_dir(current.sparkSession)
     cores = current.sparkSession.sparkContext.defaultParallelism
-    data = propensity_features(current, stats, as_of).repartition(cores).cache()
+    rows = propensity_features(current, stats, as_of).repartition(cores).checkpoint()
+    data = rows.where(~F.col("is_holdout")).cache()
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
@@ -162,8 +167,9 @@ def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = A
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(maxIter=100, tol=1e-4, regParam=0.001, elasticNetParam=0.0, standardization=True)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where(~F.col("is_holdout")))
-    scored = model.transform(data)
+    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data)
+    data.unpersist()
+    scored = model.transform(rows)
     return scored.select(
         "subscriber_id",
         "is_holdout",

@@ -97,10 +97,13 @@ def key_health(raw: DataFrame, table_name: str, key: str) -> DataFrame:
     """Rows, distinct and repeated keys, surplus verbatim copies and keys
     whose rows disagree, for one raw table.
 
-    Whole rows are counted first (verbatim copies collapse map-side), then
-    the distinct rows are counted per key.
+    Rows are counted by key and a 256-bit digest first (verbatim copies
+    collapse map-side, and no wide text is shuffled), which also spreads rows
+    without a key; then the distinct rows are counted per key.
     """
-    whole = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Each value with its length, so that no two different rows read alike.
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in raw.columns]
+    whole = raw.groupBy(key, F.sha2(F.concat(*parts), 256).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = whole.groupBy(key).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants")
     )

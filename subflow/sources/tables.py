@@ -79,17 +79,22 @@ def newest_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
     return max(versions(spark, path).items(), default=(0, None))
 
 
-def write_table(df: DataFrame, path: str) -> str:
+def write_table(df: DataFrame, path: str, folders: str | None = None) -> str:
     """Publish ``df`` as the newest version of the table at ``path``; returns
     the folder of that version.
 
     Readers see it once an empty file marks it complete, so a stopped write
     leaves the version before in force, and nothing is ever overwritten.
-    Earlier versions are kept; delete them when no reader needs them.
+    Earlier versions are kept; delete them when no reader needs them.  With
+    ``folders``, each value of that column gets a folder of its own, whose files
+    have all columns.
     """
     spark = df.sparkSession
     name = f"{newest_version(spark, path)[0] + 1}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{path}/version-{name}")
+    if folders:
+        df.withColumn("folder", F.col(folders)).repartition("folder").write.partitionBy("folder").parquet(f"{path}/version-{name}")
+    else:
+        df.write.parquet(f"{path}/version-{name}")
     mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/complete-{name}")
     mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, False).close()
     return f"{path}/version-{name}"
