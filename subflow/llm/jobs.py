@@ -7,6 +7,7 @@ Parquet tables, at any path that Spark can read.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ def tokenizer_file() -> str:
 
 def pseudonym_key() -> str:
     """The secret in ``PSEUDONYM_KEY``; without one pseudonyms only suit trials."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can undo these pseudonyms, so don't pass them on", stacklevel=2)
     return os.environ.get("PSEUDONYM_KEY", "trial")
 
 
