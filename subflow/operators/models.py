@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subflow.defaults import AS_OF
-from subflow.session import checkpoint_dir
 
 HAZARD_PLANS = ["monthly", "quarterly", "annual"]
 REFERENCE_CHANNEL = "organic_search"
@@ -152,12 +151,10 @@ def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = A
     """Logistic churn score for every population subscriber, fitted on the
     non-holdout ones (subscriber ids ending in 0 or 5 are held out)."""
     # Every optimiser iteration is a pass over the cached rows; one
-    # partition per core keeps each pass a single wave of tasks.  The checkpoint
-    # outlives the cache, so that scoring doesn't compute the features again.
-    checkpoint_dir(current.sparkSession)
+    # partition per core keeps each pass a single wave of tasks.  Scoring reads
+    # the cached rows too, so they are kept until the session ends.
     cores = current.sparkSession.sparkContext.defaultParallelism
-    rows = propensity_features(current, stats, as_of).repartition(cores).checkpoint()
-    data = rows.where(~F.col("is_holdout")).cache()
+    data = propensity_features(current, stats, as_of).repartition(cores).cache()
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
@@ -167,9 +164,8 @@ def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = A
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(maxIter=100, tol=1e-4, regParam=0.001, elasticNetParam=0.0, standardization=True)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data)
-    data.unpersist()
-    scored = model.transform(rows)
+    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where(~F.col("is_holdout")))
+    scored = model.transform(data)
     return scored.select(
         "subscriber_id",
         "is_holdout",
