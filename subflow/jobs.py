@@ -17,8 +17,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import approx, current, engagement, gold, history, kpis, lifecycle, models, partners, payments, quality, recurring, rules, silver
-from subflow.plans import incremental, refresh
+from subflow.operators import approx, current, engagement, gold, history, kpis, ledger, lifecycle, models, partners, payments, quality, recurring, rules, silver
+from subflow.plans import incremental, purge, refresh
 from subflow.session import output_root, qualified_path
 from subflow.sources import Run, read_catalog, read_raw, read_table, write_table
 from subflow.sources.tables import exports_state, read_text_columns
@@ -434,6 +434,31 @@ def net_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return payments.net_revenue_monthly(Inputs(spark, folder).transactions)
 
 
+def payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """One repaired row per transaction.  Settled ones are written as the silver
+    payment ledger, the raw rows of all others to a quarantine table; both
+    become visible together."""
+    raw = Inputs(spark, folder).needed("transactions_raw")
+    outcomes = _publish(spark, folder, "work", "payment_outcomes", ledger.payment_ledger(raw))
+    run = Run(spark, job_root(spark, folder, "payment_ledger"))
+    run.write("silver_payment_ledger", ledger.settled(outcomes).drop("issue"))
+    run.write("silver_payment_quarantine", ledger.quarantined(raw, outcomes))
+    run.publish()
+    return outcomes
+
+
+def payment_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Active subscribers with an unpaid failed charge and when to try again."""
+    src = Inputs(spark, folder)
+    return ledger.payment_retry_queue(ledger.payment_ledger(src.needed("transactions_raw")), src.current, AS_OF)
+
+
+def revenue_recognition_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected, earned and deferred revenue per month and partner."""
+    src = Inputs(spark, folder)
+    return ledger.revenue_recognition_monthly(ledger.payment_ledger(src.needed("transactions_raw")), src.catalog("plan_catalog"))
+
+
 def mrr_movement_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """New, expansion, contraction and churned recurring revenue per month."""
     src = Inputs(spark, folder)
@@ -464,6 +489,12 @@ def reengagement_targets(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.reengagement_targets(src.current, src.emails, AS_OF)
 
 
+def email_frequency_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement, unsubscribes and churn by how many e-mails came just before."""
+    src = Inputs(spark, folder)
+    return engagement.email_frequency_effect(src.emails, src.current, AS_OF)
+
+
 def email_engagement_by_type_month(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail performance per month and type."""
     return engagement.email_engagement_by_type_month(Inputs(spark, folder).emails)
@@ -525,6 +556,14 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(spark, _raws(src), job_root(spark, folder, "full_refresh"), src.ingested_at)
 
 
+def purge_stale_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all tables, then remove leads without a response for two years from
+    this run and the earlier ones; rows and leads removed per table."""
+    src, root = Inputs(spark, folder), job_root(spark, folder, "purge_stale_leads")
+    refresh.full_refresh(spark, _raws(src), root, src.ingested_at)
+    return purge.purge_stale_leads(spark, root, AS_OF)
+
+
 def refresh_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all tables from the CSV exports in ``folder`` and report the KPIs."""
     return refresh.refresh_from_csv(spark, folder, job_root(spark, folder, "refresh_from_csv"), RUN_STAMP)

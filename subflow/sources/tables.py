@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ def newest_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
     return max(versions(spark, path).items(), default=(0, None))
 
 
-def write_table(df: DataFrame, path: str, folders: str | None = None) -> str:
+def write_table(df: DataFrame, path: str, folders: str | None = None, replaces: int | None = None) -> str:
     """Publish ``df`` as the newest version of the table at ``path``; returns
     the folder of that version.
 
@@ -87,10 +88,13 @@ def write_table(df: DataFrame, path: str, folders: str | None = None) -> str:
     leaves the version before in force, and nothing is ever overwritten.
     Earlier versions are kept; delete them when no reader needs them.  With
     ``folders``, each value of that column gets a folder of its own, whose files
-    have all columns.
+    have all columns.  With ``replaces``, ``df`` takes the place of the version of
+    that number instead.
     """
     spark = df.sparkSession
-    name = f"{newest_version(spark, path)[0] + 1}-{uuid.uuid4().hex[:8]}"
+    # Of the folders with one number the last by name is in force; "r" sorts after hexadecimal digits.
+    number = f"{newest_version(spark, path)[0] + 1}" if replaces is None else f"{replaces}-r{time.time_ns()}"
+    name = f"{number}-{uuid.uuid4().hex[:8]}"
     if folders:
         df.withColumn("folder", F.col(folders)).repartition("folder").write.partitionBy("folder").parquet(f"{path}/version-{name}")
     else:
