@@ -9,3 +9,6 @@ from datetime import date
 
 RUN_STAMP = "2025-01-01T00:00:00+00:00"
 AS_OF = date(2025, 1, 1)
+
+# Churn is foretold for a day whose outcome the exports still show.
+WARNING_DAY = date(2024, 10, 1)

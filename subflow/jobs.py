@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subflow.defaults import AS_OF, RUN_STAMP
-from subflow.operators import approx, current, engagement, gold, history, kpis, ledger, lifecycle, models, partners, payments, quality, recurring, rules, silver
+from subflow.defaults import AS_OF, RUN_STAMP, WARNING_DAY
+from subflow.operators import approx, current, engagement, gold, history, kpis, ledger, lifecycle, models, partners, payments, quality, recurring, rules, silver, warning
 from subflow.plans import incremental, purge, refresh
 from subflow.session import output_root, qualified_path
 from subflow.sources import Run, read_catalog, read_raw, read_table, write_table
@@ -540,6 +540,15 @@ def churn_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_propensity_model(src.current, gold.email_stats(src.emails), AS_OF)
 
 
+def churn_early_warning(spark: SparkSession, folder: str, as_of: date = WARNING_DAY) -> DataFrame:
+    """Chance of each active subscriber to leave within 90 days of ``as_of``.  How
+    well the period before was foretold is written as gold_churn_warning_quality."""
+    src = Inputs(spark, folder)
+    snapshots = _publish(spark, folder, "work", "churn_snapshots", warning.churn_snapshots(src.current, src.emails, src.transactions, as_of))
+    _publish(spark, folder, "gold", "churn_warning_quality", warning.warning_quality(snapshots))
+    return warning.churn_early_warning(snapshots)
+
+
 # --- multi-table runs -----------------------------------------------------
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
