@@ -10,24 +10,38 @@ with Spark's distributed optimiser on every non-holdout subscriber.
 from __future__ import annotations
 
 import math
+import uuid
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subflow.defaults import AS_OF
+from subflow.session import checkpoint_dir
 
 HAZARD_PLANS = ["monthly", "quarterly", "annual"]
 REFERENCE_CHANNEL = "organic_search"
 HOME_COUNTRY = "FR"
 
 
+def stored_model(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """``model`` stored in the checkpoint folder and read back.
+
+    A freshly fitted regression holds on to its training summary and so to the
+    session, which Spark cannot send to tasks once the session has observed the
+    rows of a query.  The stored one holds its coefficients only.
+    """
+    path = f"{checkpoint_dir(spark)}/models/{uuid.uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def _exposure_cells(current: DataFrame, as_of: date) -> DataFrame:
     end = F.coalesce(F.col("churn_date"), F.lit(as_of))
     rows = (

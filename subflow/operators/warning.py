@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subflow.operators.models import stored_model
 from subflow.operators.rules import monthly_hazard
 
 PERIOD_DAYS = 90
@@ -90,7 +91,7 @@ def fit_warning(snapshots: DataFrame) -> PipelineModel:
     ]
     model = Pipeline(stages=stages).fit(cells)
     cells.unpersist()
-    return model
+    return stored_model(model, snapshots.sparkSession)
 
 
 def warning_scores(model: PipelineModel, snapshots: DataFrame) -> DataFrame:

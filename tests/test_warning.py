@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from subflow import jobs
@@ -38,6 +39,17 @@ def test_snapshots_rest_on_what_was_known(spark):
     ]
 
 
+def test_scores_after_rows_were_observed(spark):
+    """The snapshots are made up."""
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    known = spark.createDataFrame(
+        [(1.0, -3.0, "0", "none", "failed"), (0.0, -4.0, "1", "much", "paid")] * 5,
+        "label double, log_hazard double, tenure string, engagement string, payments string",
+    )
+    scores = [r.churn_score for r in warning.warning_scores(warning.fit_warning(known), known).orderBy("label").collect()]
+    assert scores[0] < 0.5 < scores[-1]
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, sf001):
     return jobs.Inputs(spark, sf001)
