@@ -179,7 +179,7 @@ def churn_propensity_model(current: DataFrame, stats: DataFrame, as_of: date = A
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(maxIter=100, tol=1e-4, regParam=0.001, elasticNetParam=0.0, standardization=True)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(data.where(~F.col("is_holdout")))
-    scored = model.transform(data)
+    scored = stored_model(model, data.sparkSession).transform(data)
     return scored.select(
         "subscriber_id",
         "is_holdout",

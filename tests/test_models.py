@@ -2,6 +2,8 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from subflow import jobs
 from subflow.operators import current
@@ -68,3 +70,9 @@ def test_propensity_beats_open_rate_on_holdout(spark, sf001):
     assert scored.subscriber_id.is_unique
     baseline = auc(1 - hold.open_rate.fillna(0), hold.label)
     assert auc(hold.churn_score, hold.label) >= baseline - 0.01
+
+
+def test_propensity_after_rows_were_observed(spark, odd):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    scores = jobs.churn_propensity_model(spark, odd).agg(F.min("churn_score"), F.max("churn_score")).first()
+    assert 0 <= scores[0] < scores[1] <= 1
