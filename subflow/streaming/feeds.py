@@ -24,6 +24,7 @@ from subflow.functions import pct
 from subflow.functions.sql import sql_pct
 from subflow.operators import gold, silver
 from subflow.operators.current import subscriber_states
+from subflow.operators.joins import dealt
 from subflow.operators.silver import SILVER_CTES
 from subflow.sources import RAW_TABLES, Run, read_raw, read_table, run_table, write_table
 from subflow.sources.runs import manifest, outdated_folders, runs
@@ -231,12 +232,34 @@ def subscriber_upsert_stream(spark: SparkSession, folder: str, root: str) -> Dat
 
 
 def dedup_email_events_stream(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Silver e-mail rows with each event_id emitted once, the first time it
-    arrives; the seen ids live in the state store."""
-    raw = raw_stream(spark, folder, "email_events_raw").dropDuplicates(["event_id"])
-    out = f"{root}/silver/email_events_dedup"
-    _append(silver.clean_email_events(raw), out, f"{root}/checkpoints/email_events_dedup")
-    return spark.read.parquet(out)
+    """Silver e-mail rows with each event_id emitted once, the first time it arrives.
+
+    The ids seen so far are those in the table itself, so they need no memory
+    between micro-batches.  Each micro-batch adds a part to the table; run again
+    after a stop, it replaces its own part.
+    """
+    root, name = f"{root}/email_events_once", "silver_email_events"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        part = f"{name}/{batch_id}"
+        arrived = dealt(batch, "event_id").dropDuplicates(["event_id"])
+        earlier = [r.path for r in manifest(spark, root).where(F.col("table_name") != part).collect()]
+        if earlier:
+            seen = batch.sparkSession.read.schema("event_id string").parquet(*earlier).select(F.col("event_id").alias("_seen"))
+            arrived = arrived.join(seen, F.col("event_id").eqNullSafe(F.col("_seen")), "left_anti")
+        run = Run(spark, root)
+        run.write(name, silver.clean_email_events(arrived), str(batch_id))
+        run.keep()
+        run.publish()
+
+    _run(
+        raw_stream(spark, folder, "email_events_raw").writeStream
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return run_table(spark, root, name)
 
 
 # --- Final states of the streamed tables as DuckDB SQL over the raw views.

@@ -81,3 +81,21 @@ def test_a_micro_batch_writes_only_buckets_with_changes(spark, odd, monkeypatch)
     assert len(before) == 9 and sum(after[name] != before[name] for name in before) == 1
     emails = silver.clean_email_events(read_raw(spark, folder, "email_events_raw"))
     assert rows(stats.toPandas()) == rows(gold.email_stats(emails).toPandas())
+
+
+def test_events_are_emitted_once_without_state(spark, odd, monkeypatch):
+    """A micro-batch whose end was not recorded before a stop is run again."""
+    folder, root = tempfile.mkdtemp(prefix="stream-once-"), tempfile.mkdtemp(prefix="stream-once-out-")
+    write_parts(odd, folder, "email_events_raw", 3, range(3))
+    shutil.copy(os.path.join(folder, "email_events_raw-0.parquet"), os.path.join(folder, "email_events_raw-3.parquet"))
+    stream = feeds.raw_stream
+    monkeypatch.setattr(feeds, "raw_stream", lambda *args: stream(*args, files_per_batch=1))
+    want = read_raw(spark, odd, "email_events_raw").select("event_id").distinct().count()
+    assert feeds.dedup_email_events_stream(spark, folder, root).count() == want
+    checkpoint = f"{root}/email_events_once/checkpoint"
+    assert not os.path.exists(f"{checkpoint}/state")
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    again = feeds.dedup_email_events_stream(spark, folder, root)
+    assert again.count() == again.select("event_id").distinct().count() == want
