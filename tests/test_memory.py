@@ -16,3 +16,11 @@ def test_keys_are_shuffled_once(spark):
     report = quality.key_health(raw, "email_events_raw", "event_id")
     assert tuple(report.first()) == ("email_events_raw", 8, 3, 2, 2, 1)
     assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_csv_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    path = f"{tempfile.mkdtemp(prefix='csv-small-')}/t"
+    write_raw_csv(spark.range(95).selectExpr("cast(id as string) as id", "'two\nlines' as x").coalesce(1), path)
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 10
+    assert read_raw_csv(spark, path).distinct().count() == 95
