@@ -24,3 +24,11 @@ def test_csv_files_stay_small(spark, monkeypatch):
     write_raw_csv(spark.range(95).selectExpr("cast(id as string) as id", "'two\nlines' as x").coalesce(1), path)
     assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 10
     assert read_raw_csv(spark, path).distinct().count() == 95
+
+
+def test_raw_export_has_small_files(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    root = tempfile.mkdtemp(prefix="csv-export-")
+    counted = refresh.export_raw_csv(spark, {"t": spark.range(25).selectExpr("cast(id as string) as id").coalesce(1)}, root)
+    assert [tuple(r) for r in counted.collect()] == [("t", 25)]
+    assert len([name for name in os.listdir(f"{root}/csv/t") if name.endswith(".csv")]) == 3
