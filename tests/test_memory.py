@@ -32,3 +32,13 @@ def test_raw_export_has_small_files(spark, monkeypatch):
     counted = refresh.export_raw_csv(spark, {"t": spark.range(25).selectExpr("cast(id as string) as id").coalesce(1)}, root)
     assert [tuple(r) for r in counted.collect()] == [("t", 25)]
     assert len([name for name in os.listdir(f"{root}/csv/t") if name.endswith(".csv")]) == 3
+
+
+def test_refresh_reads_exports_of_many_files(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    folder = tempfile.mkdtemp(prefix="csv-refresh-")
+    for name, separator in zip(RAW_TABLES, ";\t|"):
+        write_raw_csv(spark.range(25).selectExpr("cast(id as string) as id", "'a\n;b' as x").coalesce(1), f"{folder}/{name}", separator)
+        assert len([file for file in os.listdir(f"{folder}/{name}") if file.endswith(".csv")]) == 3
+    for raw in refresh.read_csv_exports(spark, folder).values():
+        assert raw.where("x = 'a\n;b'").select("id").distinct().count() == 25
