@@ -42,3 +42,11 @@ def test_refresh_reads_exports_of_many_files(spark, monkeypatch):
         assert len([file for file in os.listdir(f"{folder}/{name}") if file.endswith(".csv")]) == 3
     for raw in refresh.read_csv_exports(spark, folder).values():
         assert raw.where("x = 'a\n;b'").select("id").distinct().count() == 25
+
+
+def test_events_are_dealt_before_copies_are_dropped(spark):
+    people = states(spark, {"subscriber_id": "s"})
+    mails = spark.createDataFrame([], "subscriber_id string, event_id string, sent_date date, engagement_score int, unsubscribed boolean")
+    found = engagement.reengagement_targets(people, mails)._jdf.queryExecution().executedPlan().toString()
+    per_event = [line for line in found.splitlines() if "event_id" in line and ("Aggregate" in line or "Exchange" in line)]
+    assert "Exchange" in per_event[-1]
