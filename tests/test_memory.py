@@ -50,3 +50,10 @@ def test_events_are_dealt_before_copies_are_dropped(spark):
     found = engagement.reengagement_targets(people, mails)._jdf.queryExecution().executedPlan().toString()
     per_event = [line for line in found.splitlines() if "event_id" in line and ("Aggregate" in line or "Exchange" in line)]
     assert "Exchange" in per_event[-1]
+
+
+def test_dates_of_ten_characters(spark):
+    """The texts are made up to look like plain dates."""
+    texts = ["2024-02-29", "2023-02-29", "2024-01-1T", "2024-01-1 ", "2024-01-1\t", " 024-01-01", "2024-1 -01", "2024-01- 1", "2024-01-T1", "+024-01-01"]
+    rows = text_frame(spark, ["t"], [(t,) for t in texts]).select("t", parse_date("t").cast("string").alias("d")).collect()
+    assert {r.t: r.d for r in rows if r.d} == {"2024-02-29": "2024-02-29", "2024-01-1 ": "2024-01-01"}
