@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from subflow.defaults import AS_OF
 from subflow.operators.silver import SILVER_CTES
+from subflow.plans.concurrency import run_all
 from subflow.session import checkpoint_dir
 from subflow.sources import Run, run_table
 from subflow.sources.runs import manifest, runs
@@ -44,15 +45,18 @@ def stale_leads(subs: DataFrame, emails: DataFrame, tx: DataFrame, as_of: date =
 def purge_run(spark: SparkSession, root: str, number: int, leads: DataFrame) -> list[tuple[str, int, int, int]]:
     """Replace the tables of a run by ones without ``leads``; returns the name,
     rows, removed rows and removed leads of each."""
-    run, report = Run(spark, root), []
+    run = Run(spark, root)
     rows = {r.table_name: r.row_count for r in manifest(spark, root, number).collect()}
-    for name in [n for n in PURGED_TABLES if n in rows]:
+
+    def purge_table(name: str) -> tuple[str, int, int, int]:
         stored = run_table(spark, root, name, number)
         found = stored.select("subscriber_id").join(leads, "subscriber_id", "left_semi")
         removed = found.agg(F.count(F.lit(1)), F.count_distinct("subscriber_id")).first()
         if removed[0]:
             run.write(name, stored.join(leads, "subscriber_id", "left_anti").select(stored.columns))
-        report.append((name, rows[name], *removed))
+        return name, rows[name], *removed
+
+    report = list(run_all({name: (lambda name=name: purge_table(name)) for name in PURGED_TABLES if name in rows}).values())
     if run.tables:
         run.keep(number)
         run.publish(replaces=number)
