@@ -48,8 +48,10 @@ BLOCK = 256
 PERCENTILE = 0.98
 # Ids gathered before a file is written.
 FILE_IDS = 1 << 22
+# Blocks packed or unpacked at a time; their bits take 8 KB a block meanwhile.
+PART_BLOCKS = 512
 # Words whose token ids a task remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 # The letters that byte-level vocabularies write for the bytes 0 to 255: the
 # printable Latin-1 characters for themselves, letters from 256 up for others.
 PLAIN_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -61,7 +63,8 @@ class Words(dict):
     """Token ids of words, as little-endian uint32 bytes.
 
     The first words seen, among them the frequent ones, are remembered; when
-    the table is full, others are encoded each time.  ``by_word`` tells
+    the table is full, others are encoded each time.  Forms with a capital or a
+    comma come from the plain word and take no room.  ``by_word`` tells
     whether the tokenizer splits at blanks and at punctuation and ignores
     case, so that texts can be encoded word by word.
     """
@@ -69,25 +72,28 @@ class Words(dict):
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         parts = ("to", "be", ",", "or", "not", ".")
         self.by_word = self.ids("To be,\n or  Not.") == b"".join(map(self.ids, parts)) and not self.ids(" \n ")
         self.byte_level = all(self.ids(word) == self.model_ids(word) for word in PROBES)
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def model_ids(self, word: str) -> bytes:
         """Ids of lower-case letters, straight from a byte-level vocabulary."""
         letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+        ids = [token.id for token in self.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         # Lower case can end in a combining mark, which joins what follows.
         if word[-1:] in (",", ".") and word[:-1].lower().isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif "A" <= word[:1] <= "Z" and word.isalpha():
-            ids = self[word[0].lower() + word[1:]]
-        elif self.byte_level and word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            return self[word[:-1]] + self[word[-1]]
+        if "A" <= word[:1] <= "Z" and word.isalpha():
+            return self[word[0].lower() + word[1:]]
+        if self.byte_level and word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
             ids = self.model_ids(word)
         else:
             ids = self.ids(word)
@@ -119,8 +125,8 @@ def unpack(packed: np.ndarray, width: int) -> np.ndarray:
     return np.packbits(bits, axis=2, bitorder="little").view("<u4").reshape(len(packed), BLOCK)
 
 
-def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """Start of each block, and the blocks one after the other."""
+def encode_part(ids: np.ndarray) -> list[bytes]:
+    """The blocks of a part of a file's ids."""
     blocks = np.pad(ids, (0, -len(ids) % BLOCK), mode="edge" if len(ids) else "constant").reshape(-1, BLOCK)
     low = blocks.min(axis=1)
     rest = blocks - low[:, None]
@@ -128,32 +134,45 @@ def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     widths = np.frexp(np.partition(rest, at, axis=1)[:, at].astype(float))[1] if len(rest) else np.zeros(0, int)
     out: list[bytes] = [b""] * len(blocks)
     for width in np.unique(widths):
-        for rows in np.array_split(which := np.flatnonzero(widths == width), len(which) // 4096 + 1):
-            packed = pack(rest[rows], width)
-            for row, body in zip(rows, packed, strict=True):
-                over = np.flatnonzero(rest[row] >> np.uint32(width)) if width < 32 else np.zeros(0, int)
-                out[row] = b"".join((
-                    struct.pack("<IBB", low[row], width, len(over)), body.tobytes(),
-                    over.astype(np.uint8).tobytes(), rest[row][over].astype("<u4").tobytes(),
-                ))
+        rows = np.flatnonzero(widths == width)
+        for row, body in zip(rows, pack(rest[rows], width), strict=True):
+            over = np.flatnonzero(rest[row] >> np.uint32(width)) if width < 32 else np.zeros(0, int)
+            out[row] = b"".join((
+                struct.pack("<IBB", low[row], width, len(over)), body.tobytes(),
+                over.astype(np.uint8).tobytes(), rest[row][over].astype("<u4").tobytes(),
+            ))
+    return out
+
+
+def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Start of each block, and the blocks one after the other."""
+    size = PART_BLOCKS * BLOCK
+    out = [block for at in range(0, len(ids), size) for block in encode_part(ids[at : at + size])]
     return np.cumsum([0] + [len(b) for b in out])[:-1], b"".join(out)
 
 
-def decode_blocks(data: bytes, starts: np.ndarray, total: int) -> np.ndarray:
+def decode_part(data: bytes, starts: np.ndarray) -> np.ndarray:
+    """The ids of the blocks at ``starts``, one row each."""
     raw = np.frombuffer(data, np.uint8)
-    starts = starts.astype(np.int64)
     low = raw[starts[:, None] + np.arange(4)].copy().view("<u4").ravel()
     widths, counts = raw[starts + 4], raw[starts + 5]
     out = np.zeros((len(starts), BLOCK), np.uint32)
     for width in np.unique(widths):
-        for rows in np.array_split(which := np.flatnonzero(widths == width), len(which) // 4096 + 1):
-            size = BLOCK * int(width) // 8
-            out[rows] = unpack(raw[starts[rows, None] + 6 + np.arange(size)], int(width))
+        rows = np.flatnonzero(widths == width)
+        size = BLOCK * int(width) // 8
+        out[rows] = unpack(raw[starts[rows, None] + 6 + np.arange(size)], int(width))
     for row in np.flatnonzero(counts):
         at = starts[row] + 6 + BLOCK * int(widths[row]) // 8
         values = at + int(counts[row])
         out[row, raw[at:values]] = np.frombuffer(data, "<u4", int(counts[row]), values)
-    return (out + low[:, None]).ravel()[:total]
+    return out + low[:, None]
+
+
+def decode_blocks(data: bytes, starts: np.ndarray, total: int) -> np.ndarray:
+    starts, out = starts.astype(np.int64), np.zeros((len(starts), BLOCK), np.uint32)
+    for at in range(0, len(starts), PART_BLOCKS):
+        out[at : at + PART_BLOCKS] = decode_part(data, starts[at : at + PART_BLOCKS])
+    return out.ravel()[:total]
 
 
 def encode_file(partition: int, number: int, doc_ids: list[int | None], texts: list[bytes]) -> bytes:

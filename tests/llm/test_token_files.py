@@ -1,6 +1,7 @@
 """Token-id files: exact round trips, and ids equal to the tokenizer's own."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -38,6 +39,24 @@ def test_words_encode_like_the_whole_text(text):
     assert words.by_word and words.encode(text) == words.ids(text)
 
 
+def test_large_files_are_packed_in_parts():
+    ids = np.random.default_rng(1).integers(0, 49_000, 1 << 20).astype("<u4")
+    tracemalloc.start()
+    starts, data = token_files.encode_blocks(ids)
+    found = token_files.decode_blocks(data, starts, len(ids))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == ids).all()
+    assert peak < 6 * ids.nbytes
+
+
+def test_forms_of_a_word_take_no_room():
+    words = token_files.Words(SPLIT_BY_SPACE)
+    words.clear()
+    assert words.encode("River river, River. river") == words.ids("River river, River. river")
+    assert sorted(words) == [",", ".", "river"]
+
+
 def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_IDS", 500)
     rows = [(i * 7 % 101 - 20, t) for i, t in enumerate(ODD * 8)] + [(None, None), (3, "same id")]
