@@ -26,14 +26,18 @@ position: the block start gives its place, the width the rest.
 
 from __future__ import annotations
 
+import codecs
 import functools
+import itertools
 import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,10 +56,13 @@ FILE_IDS = 1 << 22
 PART_BLOCKS = 512
 # Words whose token ids a task remembers.
 KNOWN_WORDS = 500_000
+# Bytes of text that are split into words at a time.
+PART_BYTES = 4 << 20
 # The letters that byte-level vocabularies write for the bytes 0 to 255: the
 # printable Latin-1 characters for themselves, letters from 256 up for others.
 PLAIN_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_LETTERS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - PLAIN_BYTES))}
+BYTE_CODES = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - PLAIN_BYTES))}
+BYTE_LETTERS = "".join(chr(BYTE_CODES.get(b, b)) for b in range(256))
 PROBES = ("strengthening", "übergrößen", "наука", "中文字")
 
 
@@ -63,18 +70,21 @@ class Words(dict):
     """Token ids of words, as little-endian uint32 bytes.
 
     The first words seen, among them the frequent ones, are remembered; when
-    the table is full, others are encoded each time.  Forms with a capital or a
-    comma come from the plain word and take no room.  ``by_word`` tells
-    whether the tokenizer splits at blanks and at punctuation and ignores
-    case, so that texts can be encoded word by word.
+    the table is full, others are encoded each time.  Forms with capitals or
+    with punctuation behind them come from the plain word and take no room.
+    ``by_word`` tells whether the tokenizer splits at blanks and at punctuation
+    and ignores case, so that texts can be encoded word by word.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        parts = ("to", "be", ",", "or", "not", ".")
-        self.by_word = self.ids("To be,\n or  Not.") == b"".join(map(self.ids, parts)) and not self.ids(" \n ")
+        parts = ("to", "be", ",", "or", "not", ".", "über")
+        self.by_word = (
+            self.ids("To be,\n or  Not. ÜBER") == b"".join(map(self.ids, parts)) and not self.ids(" \n ")
+            and all(self.ids("to" + mark) == self.ids("to") + self.ids(mark) for mark in punctuation)
+        )
         self.byte_level = all(self.ids(word) == self.model_ids(word) for word in PROBES)
 
     def ids(self, text: str) -> bytes:
@@ -83,29 +93,48 @@ class Words(dict):
 
     def model_ids(self, word: str) -> bytes:
         """Ids of lower-case letters, straight from a byte-level vocabulary."""
-        letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = [token.id for token in self.model.tokenize(letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        letters = codecs.charmap_decode(word.encode(), "strict", BYTE_LETTERS)[0]
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
 
     def __missing__(self, word: str) -> bytes:
-        # Lower case can end in a combining mark, which joins what follows.
-        if word[-1:] in (",", ".") and word[:-1].lower().isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        if "A" <= word[:1] <= "Z" and word.isalpha():
-            return self[word[0].lower() + word[1:]]
-        if self.byte_level and word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
-            ids = self.model_ids(word)
-        else:
-            ids = self.ids(word)
+        plain, lower = word.rstrip(punctuation), word.lower()
+        # Normalized or lower-case letters can end in a combining mark, which joins what follows.
+        if plain != word and unicodedata.normalize("NFC", plain).lower().isalpha():
+            return self[plain] + self[word[len(plain) :]]
+        letters = word.isalpha() and lower.isalpha() and unicodedata.is_normalized("NFC", word)
+        if letters and lower != word:
+            # Letter by letter, since a tokenizer knows no final sigma.
+            return self["".join(map(str.lower, word))]
+        ids = self.model_ids(word) if letters and self.byte_level else self.ids(word)
         if len(self) < KNOWN_WORDS:
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """The same ids as the tokenizer gives for the whole text."""
+    def encode_texts(self, texts: pa.Array) -> list[bytes]:
+        """The same ids as the tokenizer gives for each whole text.
+
+        Each different word of the texts is looked up once.
+        """
         if not self.by_word:
-            return self.ids(text)
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+            return [self.ids(text) for text in texts.to_pylist()]
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        known = pa.array(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        found = known.take(words.indices)
+        _, starts, ids = found.buffers()
+        ends = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()].tolist()
+        return [ids[a:b].to_pybytes() for a, b in itertools.pairwise(ends)]
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_texts(pa.array([text]))[0]
+
+
+def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``PART_BYTES`` together, or a longer one."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // PART_BYTES, prepend=-1)).tolist()
+    for a, b in itertools.pairwise([*starts, len(texts)]):
+        yield texts[a:b]
 
 
 @functools.lru_cache(maxsize=1)
@@ -220,9 +249,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         words, partition, number = word_table(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                doc_ids.append(doc_id.as_py())
-                texts.append(words.encode(text.as_py() or "") + end)
+            encoded = itertools.chain.from_iterable(map(words.encode_texts, in_parts(batch["text"].fill_null(""))))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                doc_ids.append(doc_id)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= FILE_IDS:
                     yield pa.record_batch([pa.array([encode_file(partition, number, doc_ids, texts)])], ["content"])

@@ -5,6 +5,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +58,38 @@ def test_forms_of_a_word_take_no_room():
     assert sorted(words) == [",", ".", "river"]
 
 
+def test_capitals_and_punctuation_take_no_room():
+    words = token_files.Words(SPLIT_BY_SPACE)
+    words.clear()
+    text = "river$$$ RIVER!! (River) Über über.$$$ ΟΔΟΣ, οδοσ"
+    assert words.encode(text) == words.ids(text)
+    assert sorted(words) == ["!!", "$$$", "(River)", ",", ".$$$", "river", "über", "οδοσ"]
+
+
+@pytest.mark.parametrize("text", ["a\u0958, b", "a\u0958$$$", "\ufb2a.", "İ, İ!", "J̌, ǰ!"])
+def test_letters_that_end_in_a_mark_join_punctuation(text):
+    words = token_files.Words(SPLIT_BY_SPACE)
+    assert words.encode(text) == words.ids(text)
+
+
+def test_words_beyond_the_table_are_encoded_once_for_many_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 0)
+    words = token_files.Words(SPLIT_BY_SPACE)
+    texts = ["river bank river", "", "bank\nriver"] * 50
+    expected, encoded, model_ids = [words.ids(text) for text in texts], [], words.model_ids
+    monkeypatch.setattr(words, "model_ids", lambda word: encoded.append(word) or model_ids(word))
+    assert words.encode_texts(pa.array(texts)) == expected
+    assert sorted(encoded) == ["bank", "river"]
+
+
+def test_parts_hold_all_texts_in_order(monkeypatch):
+    monkeypatch.setattr(token_files, "PART_BYTES", 10)
+    texts = ["", "abc", "a" * 35, "", "defgh", "ijklmn", "", "é"]
+    parts = [part.to_pylist() for part in token_files.in_parts(pa.array(["before", *texts])[1:])]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert not list(token_files.in_parts(pa.array([], pa.string())))
+
+
 def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_IDS", 500)
     rows = [(i * 7 % 101 - 20, t) for i, t in enumerate(ODD * 8)] + [(None, None), (3, "same id")]
